@@ -31,10 +31,21 @@ INPUT_TABLES = (
 _ROW_BITS = 40
 
 
+def scan_path(uri: str) -> str:
+    """A file URI as ``_metadata.file_path`` spells it: the listing writes
+    local files as ``file:///x``, the scan as ``file:/x``."""
+    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """The dataset's files, sorted, spelled as the scan reports them."""
+    return sorted(scan_path(f) for f in df.inputFiles())
+
+
 def _file_rank(spark: SparkSession, files: list[str]) -> DataFrame:
     """Small table ranking the dataset's files by path. Its size is the
     number of files, not rows, so it is always broadcast."""
-    ranked = [(path, i) for i, path in enumerate(sorted(files))]
+    ranked = [(path, i) for i, path in enumerate(files)]
     return spark.createDataFrame(ranked, "_file string, _file_rank long")
 
 
@@ -46,7 +57,7 @@ def with_stored_order(spark: SparkSession, df: DataFrame) -> DataFrame:
     the rank fills the high bits. The row index is a scan metadata column,
     so filters still reach the Parquet reader.
     """
-    files = df.inputFiles()
+    files = input_files(df)
     row_index = F.col("_metadata.row_index")
     if len(files) <= 1:
         return df.withColumn(ORDINAL, row_index)

@@ -33,13 +33,17 @@ def parse_date(c: Column | str, first_year: int = RULES.first_year,
                last_year: int = RULES.last_year) -> Column:
     """Parse ``yyyy-M-d`` text to a date; other text, impossible days and
     years outside ``[first_year, last_year]`` give NULL. Blanks are not
-    trimmed."""
+    trimmed.
+
+    The pattern guard admits only the documented layout; Spark's own
+    string-to-date cast then does the calendar check. Both are cheap, and
+    the year range is compared on the four-digit text, so the expression
+    stays small wherever Catalyst copies it into a filter."""
     text = _col(c)
-    parsed = F.try_to_date(text, "yyyy-M-d")
-    return F.when(
-        text.rlike(DATE_PATTERN) & F.year(parsed).between(first_year, last_year),
-        parsed,
-    )
+    year = F.substring(text, 1, 4)
+    valid = (text.rlike(DATE_PATTERN) & (year >= F.lit(f"{first_year:04d}"))
+             & (year <= F.lit(f"{last_year:04d}")))
+    return F.when(valid, text.try_cast("date"))
 
 
 def parse_update_time(c: Column | str) -> Column:

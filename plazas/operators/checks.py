@@ -51,6 +51,26 @@ def require_unique(df: DataFrame, keys: Sequence[str], name: str) -> int:
     return rows
 
 
+def lookup_sizes(lookups: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, int]:
+    """Check several lookup tables in one Spark job: raise
+    ``LookupKeyError`` if any repeats its key (NULL included), else return
+    each table's row count by name."""
+    parts = [
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.lit(name).alias("name"), F.sum("n").alias("rows"), F.max("n").alias("most"))
+        for name, (df, keys) in lookups.items()
+    ]
+    stats = parts[0]
+    for p in parts[1:]:
+        stats = stats.unionByName(p)
+    found = {r["name"]: (int(r["rows"] or 0), int(r["most"] or 0)) for r in stats.collect()}
+    for name, (df, keys) in lookups.items():
+        if found[name][1] > 1:
+            raise LookupKeyError(
+                f"lookup table {name} repeats key ({', '.join(keys)}): {_describe(df, keys)}")
+    return {name: rows for name, (rows, _) in found.items()}
+
+
 def require_unique_output(df: DataFrame, keys: Sequence[str], name: str) -> None:
     """Raise ``OutputKeyError`` when an output repeats its key, before it is
     written."""

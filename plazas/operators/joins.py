@@ -48,28 +48,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str] | KeyPai
 
 
 def checked_lookup(left: DataFrame, lookup: DataFrame, on: Sequence[str] | KeyPairs,
-                   name: str, how: str = "inner",
+                   name: str, how: str = "inner", rows: int | None = None,
                    max_rows: int = RULES.broadcast_max_rows) -> DataFrame:
     """Many-to-one join of ``left`` with ``lookup`` (NULL equal to NULL).
 
-    Runs one small job on the lookup side first: it raises
+    Unless the caller has already checked the lookup (passing its ``rows``
+    from ``lookup_sizes``), one small job runs first: it raises
     ``LookupKeyError`` if any key, NULL included, is held by two rows (even
     one no left row uses), and its row count decides the broadcast.
     """
     pairs = _pairs(on)
-    rows = require_unique(lookup, [r for _, r in pairs], name)
+    if rows is None:
+        rows = require_unique(lookup, [r for _, r in pairs], name)
     return null_safe_join(left, sized_broadcast(lookup, rows, max_rows), pairs, how)
 
 
-def semi_join_sized(left: DataFrame, right: DataFrame, on: Sequence[str] | KeyPairs,
-                    how: str = "left_semi", null_safe: bool = False,
-                    max_rows: int = RULES.broadcast_max_rows) -> DataFrame:
-    """Semi or anti join against the distinct keys of ``right``; the keys are
-    counted first and broadcast only within bound."""
+def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str] | KeyPairs,
+              how: str = "left_semi", null_safe: bool = False) -> DataFrame:
+    """Semi or anti join against the distinct keys of ``right``. No hint:
+    Catalyst broadcasts the keys when their estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+    re-plans with the measured size; otherwise both sides shuffle."""
     pairs = _pairs(on)
     keys = right.select(*[r for _, r in pairs]).distinct()
-    rows = keys.count()
-    keys = sized_broadcast(keys, rows, max_rows)
     if null_safe:
         return null_safe_join(left, keys, pairs, how)
     cond = reduce(lambda a, b: a & b, [left[lc] == keys[rc] for lc, rc in pairs])

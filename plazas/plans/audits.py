@@ -21,7 +21,7 @@ from plazas.functions import (
     specialty_code,
 )
 from plazas.operators import count_duplicates, ranked_counts, repeated_keys, table_shape
-from plazas.operators.joins import null_safe_join, sized_broadcast
+from plazas.operators.joins import null_safe_join, semi_join
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES
@@ -171,9 +171,7 @@ def unmatched_catalogue_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = offer_plan.with_campus(lines, t.table("anexo_sede"))
     lines = offer_plan.with_specialty(offer_plan.positive_seats(lines))
     cat = offer_plan.catalogue_keys(t.table("admi_curso")).drop("cod_curso", "cod_nivel").distinct()
-    rows = cat.count()
-    missing = null_safe_join(lines, sized_broadcast(cat, rows), offer_plan.CATALOGUE_MATCH,
-                             "left_anti")
+    missing = null_safe_join(lines, cat, offer_plan.CATALOGUE_MATCH, "left_anti")
     keys = [lc for lc, _ in offer_plan.CATALOGUE_MATCH]
     return missing.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
 
@@ -184,20 +182,16 @@ def unknown_grade_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     active = roster_plan.active_regular(
         t.table("matricula").select("cod_ens", "cod_gra", "fecha_retiro"))
     grades = t.table("codigos_nivel").select("cod_ens", "cod_gra").distinct()
-    rows = grades.count()
-    missing = null_safe_join(active, sized_broadcast(grades, rows), ["cod_ens", "cod_gra"],
-                             "left_anti")
+    missing = null_safe_join(active, grades, ["cod_ens", "cod_gra"], "left_anti")
     return missing.groupBy("cod_ens", "cod_gra").agg(F.count(F.lit(1)).alias("n"))
 
 
 def orphan_declaration_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Course lines whose declaration id never appears in the log."""
     t = _t(spark, folder)
-    from plazas.operators.joins import semi_join_sized
-
     lines = t.table("ficha_cupo").where(F.col("id_log_cupo").isNotNull())
     ids = t.table("log_cupo").where(F.col("id_log_cupo").isNotNull()).select("id_log_cupo")
-    orphans = semi_join_sized(lines, ids, ["id_log_cupo"], how="left_anti")
+    orphans = semi_join(lines, ids, ["id_log_cupo"], how="left_anti")
     return orphans.groupBy("rbd", "id_log_cupo").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -210,9 +204,8 @@ def declaration_history(spark: SparkSession, folder: str) -> DataFrame:
     and course lines."""
     t = _t(spark, folder)
     pub = offer_plan.published_ids(t.table("log_cupo")).withColumn("_pub", F.lit(True))
-    rows = pub.count()
     lines = t.table("ficha_cupo").select("rbd", "id_log_cupo")
-    flagged = lines.join(sized_broadcast(pub, rows), "id_log_cupo", "left")
+    flagged = lines.join(pub, "id_log_cupo", "left")
     pub_id = F.when(F.col("_pub"), F.col("id_log_cupo"))
     return flagged.groupBy("rbd").agg(
         F.count_distinct("id_log_cupo").alias("declaraciones"),
@@ -239,8 +232,7 @@ def enrolment_by_school(spark: SparkSession, folder: str) -> DataFrame:
     per = mat.groupBy("rbd").agg(F.count(F.lit(1)).alias("registros"),
                                  F.count_distinct("sal_run").alias("estudiantes"))
     schools = t.table("coles").select("rbd").distinct().withColumn("participa", F.lit(True))
-    rows = schools.count()
-    joined = per.join(sized_broadcast(schools, rows), "rbd", "left")
+    joined = per.join(schools, "rbd", "left")
     return joined.select(
         "rbd", "registros", "estudiantes",
         F.coalesce(F.col("participa"), F.lit(False)).alias("participa"),

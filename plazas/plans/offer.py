@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from plazas.functions import catalogue_specialty, parse_number, specialty_code, strict_long
 from plazas.operators import checked_lookup, first_per_key, null_safe_join, require_unique
-from plazas.operators.joins import semi_join_sized, sized_broadcast
+from plazas.operators.checks import lookup_sizes
+from plazas.operators.joins import semi_join, sized_broadcast
 from plazas.rules import RULES, Rules
 from plazas.sources.tables import ORDINAL, TableFolder
 
@@ -49,20 +50,20 @@ def published_ids(log: DataFrame, rules: Rules = RULES) -> DataFrame:
 def published_lines(ficha: DataFrame, log: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Course lines whose declaration id is published, matched on the id
     alone. Repeated lines are kept."""
-    return semi_join_sized(ficha, published_ids(log, rules), ["id_log_cupo"],
-                           max_rows=rules.broadcast_max_rows)
+    return semi_join(ficha, published_ids(log, rules), ["id_log_cupo"])
 
 
 def annex_lookup(anexo: DataFrame) -> DataFrame:
     return anexo.select(F.col("id_anexo").alias("id_sede_anexo"), "n_correlativo")
 
 
-def with_campus(lines: DataFrame, anexo: DataFrame, rules: Rules = RULES) -> DataFrame:
+def with_campus(lines: DataFrame, anexo: DataFrame, rules: Rules = RULES,
+                rows: int | None = None) -> DataFrame:
     """Add ``cod_sede``: the campus number of the line's annex (NULL annex
     matching a NULL annex id), or the main campus when none is found or
     its number is NULL. Fails if an annex id repeats."""
     joined = checked_lookup(lines, annex_lookup(anexo), ["id_sede_anexo"], "anexo_sede",
-                            how="left", max_rows=rules.broadcast_max_rows)
+                            how="left", rows=rows, max_rows=rules.broadcast_max_rows)
     return joined.withColumn(
         "cod_sede", F.coalesce(F.col("n_correlativo"), F.lit(rules.default_campus)).cast("long")
     ).drop("n_correlativo")
@@ -91,38 +92,53 @@ def catalogue_keys(admi: DataFrame) -> DataFrame:
 
 
 def match_catalogue(lines: DataFrame, admi: DataFrame, how: str = "inner",
-                    rules: Rules = RULES) -> DataFrame:
+                    rules: Rules = RULES, rows: int | None = None) -> DataFrame:
     """Match cleaned lines to the catalogue on the six keys (NULL equal to
     NULL), adding ``cod_curso`` and ``cod_nivel``. Fails if cleaning makes
     two catalogue courses share their keys."""
     return checked_lookup(lines, catalogue_keys(admi), CATALOGUE_MATCH, "admi_curso",
-                          how=how, max_rows=rules.broadcast_max_rows)
+                          how=how, rows=rows, max_rows=rules.broadcast_max_rows)
 
 
-def participating(lines: DataFrame, coles: DataFrame, rules: Rules = RULES) -> DataFrame:
+def participating(lines: DataFrame, coles: DataFrame, rules: Rules = RULES,
+                  rows: int | None = None) -> DataFrame:
     """Lines of schools taking part in the admission process. Fails if the
     school list repeats a school."""
     schools = coles.select("rbd")
-    rows = require_unique(schools, ["rbd"], "coles")
+    if rows is None:
+        rows = require_unique(schools, ["rbd"], "coles")
     return null_safe_join(lines, sized_broadcast(schools, rows, rules.broadcast_max_rows),
                           ["rbd"], "left_semi")
 
 
+def offer_lookup_sizes(anexo: DataFrame, admi: DataFrame, coles: DataFrame | None = None) -> dict[str, int]:
+    """Check the offer's lookup tables for repeated keys in one job and
+    return their row counts."""
+    lookups = {"anexo_sede": (annex_lookup(anexo), ["id_sede_anexo"]),
+               "admi_curso": (catalogue_keys(admi), list(CATALOGUE_KEY))}
+    if coles is not None:
+        lookups["coles"] = (coles.select("rbd"), ["rbd"])
+    return lookup_sizes(lookups)
+
+
 def matched_lines(log: DataFrame, ficha: DataFrame, anexo: DataFrame, admi: DataFrame,
-                  rules: Rules = RULES) -> DataFrame:
+                  rules: Rules = RULES, sizes: dict[str, int] | None = None) -> DataFrame:
     """Published positive-seat lines with campus and specialty cleaned,
     matched to the catalogue; unmatched lines vanish."""
+    sizes = sizes or offer_lookup_sizes(anexo, admi)
     lines = published_lines(ficha, log, rules)
-    lines = with_campus(lines, anexo, rules)
+    lines = with_campus(lines, anexo, rules, rows=sizes["anexo_sede"])
     lines = with_specialty(positive_seats(lines), rules)
-    return match_catalogue(lines, admi, rules=rules)
+    return match_catalogue(lines, admi, rules=rules, rows=sizes["admi_curso"])
 
 
 def candidate_offer_lines(log: DataFrame, ficha: DataFrame, anexo: DataFrame, admi: DataFrame,
                           coles: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Catalogue-matched lines of participating schools: the lines the
     survivor step chooses from. ``ficha`` must carry the stored ordinal."""
-    return participating(matched_lines(log, ficha, anexo, admi, rules), coles, rules)
+    sizes = offer_lookup_sizes(anexo, admi, coles)
+    lines = matched_lines(log, ficha, anexo, admi, rules, sizes)
+    return participating(lines, coles, rules, rows=sizes["coles"])
 
 
 def survivor_order() -> list:

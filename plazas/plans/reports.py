@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from plazas.functions import administration_label, format_count, region_label
 from plazas.operators import null_safe_join, ranked_counts
-from plazas.operators.joins import sized_broadcast
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES
@@ -189,8 +188,7 @@ def offer_by_region(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     offer = _built_offer(tables)
     schools = tables.table("coles").select("rbd", "cod_region")
-    rows = schools.count()
-    joined = null_safe_join(offer, sized_broadcast(schools, rows), ["rbd"], "inner")
+    joined = null_safe_join(offer, schools, ["rbd"], "inner")
     return joined.groupBy("cod_region").agg(
         F.count_distinct("rbd").alias("colegios"),
         F.count(F.lit(1)).alias("cursos"),
@@ -242,8 +240,7 @@ def exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
     passing = staged.where(F.col("_stage") == 3)
     moved = roster_plan.with_target_school(passing, tables.table("fusiones"))
     pairs = roster_plan.offer_pairs_of(tables.table("oferta_test")).withColumn("_offered", F.lit(1))
-    rows = pairs.count()
-    offered = moved.join(sized_broadcast(pairs, rows), [SCHOOL, LEVEL], "left").select(
+    offered = moved.join(pairs, [SCHOOL, LEVEL], "left").select(
         "sal_run", (F.col("_stage") + F.coalesce(F.col("_offered"), F.lit(0))).alias("_stage"))
     everything = staged.where(F.col("_stage") < 3).select("sal_run", "_stage").unionByName(offered)
     best = (everything.where(F.col("sal_run").isNotNull())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plazas.functions import age_at, parse_date, strict_long
 from plazas.operators import checked_lookup, first_per_key, null_safe_join
-from plazas.operators.joins import semi_join_sized, sized_broadcast
+from plazas.operators.joins import semi_join
 from plazas.rules import RULES, Rules
 from plazas.sources.tables import ORDINAL, TableFolder
 
@@ -84,10 +84,7 @@ def with_target_school(mat: DataFrame, fusiones: DataFrame, rules: Rules = RULES
     one row with its successor (the own school when the successor is NULL);
     no merger row keeps the school. One hop only; repeated merger rows repeat
     the record. A record without any school raises."""
-    m = merger_lookup(fusiones)
-    rows = m.count()
-    joined = null_safe_join(mat, sized_broadcast(m, rows, rules.broadcast_max_rows),
-                            ["rbd"], "left")
+    joined = null_safe_join(mat, merger_lookup(fusiones), ["rbd"], "left")
     return joined.withColumn(
         rules.school_column,
         strict_long(F.coalesce(F.col("_successor"), F.col("rbd")),
@@ -105,8 +102,7 @@ def offered(cands: DataFrame, offer: DataFrame, rules: Rules = RULES) -> DataFra
     """Candidates whose (target school, next level) is offered, each once
     however many courses offer the pair."""
     pairs = [rules.school_column, rules.level_column]
-    return semi_join_sized(cands, offer_pairs_of(offer, rules), pairs,
-                           max_rows=rules.broadcast_max_rows)
+    return semi_join(cands, offer_pairs_of(offer, rules), pairs)
 
 
 def candidate_places(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame,

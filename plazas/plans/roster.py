@@ -60,6 +60,13 @@ def level_lookup(codigos: DataFrame) -> DataFrame:
     return codigos.select("cod_ens", "cod_gra", "cod_nivel")
 
 
+def require_level_lookup(codigos: DataFrame) -> int:
+    """Fail if the grade-to-level table repeats a grade; return its rows."""
+    from plazas.operators import require_unique
+
+    return require_unique(level_lookup(codigos), ["cod_ens", "cod_gra"], "codigos_nivel")
+
+
 def with_level(mat: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Join the grade-to-level table (fails if it repeats a grade), keep
     levels from the minimum up, and add next year's level."""

@@ -1,0 +1,51 @@
+"""A table kept current by key from micro-batches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plazas.operators.survivors import first_per_key
+
+BATCH = "_batch"
+
+
+class KeyedTable:
+    """Rows kept by key under ``path``, written one micro-batch at a time.
+
+    ``write(df, batch_id)`` stores the batch's rows in partition
+    ``_batch=<id>`` with dynamic overwrite, so replaying a batch after a
+    failure replaces its rows instead of adding them again. ``read`` returns
+    one row per key: the one from the latest batch, or the first under a
+    caller's ``order``. NULL key values form their own key.
+    """
+
+    def __init__(self, path: str, key: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.key = list(key)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.path))
+
+    def exists(self, spark: SparkSession) -> bool:
+        try:
+            spark.read.parquet(self.path).schema
+            return True
+        except Exception:
+            return False
+
+    def history(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every stored row with its batch id, optionally only batches
+        before ``before``."""
+        df = spark.read.parquet(self.path)
+        return df if before is None else df.where(F.col(BATCH) < before)
+
+    def read(self, spark: SparkSession, order: Sequence[Column] | None = None,
+             before: int | None = None) -> DataFrame:
+        rows = self.history(spark, before)
+        best = first_per_key(rows, self.key, list(order) if order else [F.col(BATCH).desc()])
+        return best.drop(BATCH)

@@ -15,9 +15,10 @@ BATCH = "_batch"
 class KeyedTable:
     """Rows kept by key under ``path``, written one micro-batch at a time.
 
-    ``write(df, batch_id)`` stores the batch's rows in partition
-    ``_batch=<id>`` with dynamic overwrite, so replaying a batch after a
-    failure replaces its rows instead of adding them again. ``read`` returns
+    ``write(df, batch_id)`` stores the batch's rows in the partition folder
+    ``_batch=<id>``, overwriting it, so replaying a batch after a failure
+    replaces its rows instead of adding them again. An empty batch still
+    writes a file carrying the schema. ``read`` returns
     one row per key: the one from the latest batch, or the first under a
     caller's ``order``. NULL key values form their own key.
     """
@@ -27,9 +28,7 @@ class KeyedTable:
         self.key = list(key)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path))
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def exists(self, spark: SparkSession) -> bool:
         try:

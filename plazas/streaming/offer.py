@@ -78,12 +78,11 @@ def start_offer_stream(spark: SparkSession, log_folder: str, log_schema: StructT
 def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_id: int,
                  anexo: DataFrame, admi: DataFrame, coles: DataFrame, sizes: dict[str, int],
                  rules: Rules) -> None:
-    first = not store.published.exists(spark)
     published_now = offer_plan.published_ids(rows.where(F.col("_kind") == "log"), rules)
-    if first:
-        earlier_ids = spark.createDataFrame([], "id_log_cupo long")
-    else:
+    if store.published.exists(spark):
         earlier_ids = store.published.history(spark, before=batch_id).select("id_log_cupo")
+    else:
+        earlier_ids = spark.createDataFrame([], "id_log_cupo long")
     fresh = published_now.join(earlier_ids, "id_log_cupo", "left_anti")
     store.published.write(fresh, batch_id)
 
@@ -94,7 +93,7 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
 
     known = earlier_ids.unionByName(fresh)
     candidates = new_lines.join(known, "id_log_cupo", "left_semi")
-    if not first and store.lines.exists(spark):
+    if store.lines.exists(spark):
         old_lines = store.lines.history(spark, before=batch_id).drop(BATCH)
         candidates = candidates.unionByName(old_lines.join(fresh, "id_log_cupo", "left_semi"))
 

@@ -220,13 +220,16 @@ def catalogue_matched_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def superseded_course_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue-matched lines of participating schools that lose to
-    another line of the same course, with the winner's declaration id."""
-    from pyspark.sql import Window
+    another line of the same course, with the winner's declaration id.
 
+    The winner of each course comes from a partial aggregation (one row
+    per course and task before the shuffle), and every line is then joined
+    to its course's winner, so a course holding a huge number of lines is
+    never gathered into one task."""
     lines = candidate_offer_lines(**offer_inputs(TableFolder(spark, folder)))
-    w = Window.partitionBy(*OFFER_KEY).orderBy(*survivor_order())
-    ranked = lines.select(
+    rank = F.struct(F.col("id_log_cupo"), F.col(ORDINAL))
+    winners = lines.groupBy(*OFFER_KEY).agg(F.max(rank).alias("_win"))
+    joined = lines.join(winners, list(OFFER_KEY))
+    return joined.where(rank != F.col("_win")).select(
         *OFFER_KEY, "id_log_cupo", F.col("cupos").cast("long").alias("cupos"),
-        F.row_number().over(w).alias("_pos"),
-        F.first("id_log_cupo").over(w).alias("winning_id_log_cupo"))
-    return ranked.where(F.col("_pos") > 1).drop("_pos")
+        F.col("_win.id_log_cupo").alias("winning_id_log_cupo"))

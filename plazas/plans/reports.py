@@ -68,15 +68,14 @@ def funnel(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame, offer: DataF
         F.count(F.when(roster_plan.is_active_regular(), 1)).alias("s2"))
     cands = roster_plan.candidate_places(mat, codigos, fusiones, offer)
     last = cands.agg(F.count(F.lit(1)).alias("s3"), student_groups().alias("s4"))
-    rows = [
-        first.select(F.lit(1).alias("stage"), F.col("s1").alias("registros")),
-        first.select(F.lit(2).alias("stage"), F.col("s2").alias("registros")),
-        last.select(F.lit(3).alias("stage"), F.col("s3").alias("registros")),
-        last.select(F.lit(4).alias("stage"), F.col("s4").alias("registros")),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+
+    def stages(agg: DataFrame, numbers: tuple[int, int]) -> DataFrame:
+        # Each one-row aggregate is computed once and unpivoted into rows.
+        return agg.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("stage"), F.col(f"s{i}").cast("long").alias("registros"))
+            for i in numbers])))
+
+    out = stages(first, (1, 2)).unionByName(stages(last, (3, 4)))
     labels = F.create_map(*[x for i, lab in enumerate(FUNNEL_LABELS, 1)
                             for x in (F.lit(i), F.lit(lab))])
     return out.select(F.col("stage").cast("int"), F.element_at(labels, F.col("stage")).alias("filtro"),
@@ -171,9 +170,10 @@ def seat_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Guaranteed students (against the built offer) next to offered seats,
     per school and level."""
     tables = TableFolder(spark, folder)
-    offer = _built_offer(tables)
+    offer, pair_rows = roster_plan.materialised_offer(tables)
     seats = offer.groupBy("rbd", "cod_nivel").agg(F.sum("total_cupos").alias("cupos"))
-    roster = roster_plan.build_roster(**roster_plan.roster_inputs(tables, offer=offer))
+    roster = roster_plan.build_roster(**roster_plan.roster_inputs(tables, offer=offer),
+                                      pair_rows=pair_rows)
     students = roster.groupBy(F.col(SCHOOL).alias("rbd"), F.col(LEVEL).alias("cod_nivel")).agg(
         F.count(F.lit(1)).alias("estudiantes"))
     joined = seats.join(students, ["rbd", "cod_nivel"], "full_outer")

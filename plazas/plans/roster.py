@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plazas.functions import age_at, parse_date, strict_long
 from plazas.operators import checked_lookup, first_per_key, null_safe_join
-from plazas.operators.joins import semi_join
+from plazas.operators.joins import semi_join, sized_broadcast
 from plazas.rules import RULES, Rules
 from plazas.sources.tables import ORDINAL, TableFolder
 
@@ -105,19 +105,27 @@ def offer_pairs_of(offer: DataFrame, rules: Rules = RULES) -> DataFrame:
                         F.col("cod_nivel").alias(rules.level_column)).distinct()
 
 
-def offered(cands: DataFrame, offer: DataFrame, rules: Rules = RULES) -> DataFrame:
+def offered(cands: DataFrame, offer: DataFrame, rules: Rules = RULES,
+            pair_rows: int | None = None) -> DataFrame:
     """Candidates whose (target school, next level) is offered, each once
-    however many courses offer the pair."""
-    pairs = [rules.school_column, rules.level_column]
-    return semi_join(cands, offer_pairs_of(offer, rules), pairs)
+    however many courses offer the pair. With ``pair_rows`` (a count of the
+    offer's distinct pairs) the pairs are broadcast when within bound;
+    otherwise Catalyst's size statistics decide."""
+    keys = [rules.school_column, rules.level_column]
+    pairs = offer_pairs_of(offer, rules)
+    if pair_rows is not None:
+        return cands.join(sized_broadcast(pairs, pair_rows, rules.broadcast_max_rows), keys,
+                          "left_semi")
+    return semi_join(cands, pairs, keys)
 
 
 def candidate_places(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame,
-                     offer: DataFrame, rules: Rules = RULES) -> DataFrame:
+                     offer: DataFrame, rules: Rules = RULES,
+                     pair_rows: int | None = None) -> DataFrame:
     """Eligible, merger-mapped records whose target school offers the next
     level: one row per record and merger row."""
     cands = with_target_school(eligible(mat, codigos, rules), fusiones, rules)
-    return offered(cands, offer, rules)
+    return offered(cands, offer, rules, pair_rows)
 
 
 def roster_order(rules: Rules = RULES) -> list[Column]:
@@ -138,11 +146,12 @@ def roster_columns(rules: Rules = RULES) -> list[str]:
 
 
 def build_roster(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
-                 rules: Rules = RULES, extra: tuple[str, ...] = ()) -> DataFrame:
+                 rules: Rules = RULES, extra: tuple[str, ...] = (),
+                 pair_rows: int | None = None) -> DataFrame:
     """The guaranteed roster: one row per student with target school and
     next level, plus any ``extra`` columns of the winning record. ``mat``
     must carry the stored ordinal ``_ord``."""
-    best = best_places(candidate_places(mat, codigos, fusiones, offer, rules), rules)
+    best = best_places(candidate_places(mat, codigos, fusiones, offer, rules, pair_rows), rules)
     return best.select(*roster_columns(rules), *extra)
 
 
@@ -171,13 +180,23 @@ def guaranteed_roster(spark: SparkSession, folder: str) -> DataFrame:
     return build_roster(**roster_inputs(TableFolder(spark, folder)))
 
 
-def chained_roster(spark: SparkSession, folder: str) -> DataFrame:
-    """The guaranteed roster against the offer the job builds itself."""
+def materialised_offer(tables: TableFolder) -> tuple[DataFrame, int]:
+    """The offer the job builds, written once to the checkpoint folder, and
+    the number of its distinct (school, level) pairs. The offer is small
+    next to the enrolment table (bounded by schools times courses), so the
+    counted pairs can be broadcast into the roster's scan stage."""
     from plazas.plans.offer import build_offer, offer_inputs
+    from plazas.session import materialise
+
+    offer = materialise(build_offer(**offer_inputs(tables)))
+    return offer, offer_pairs_of(offer).count()
 
+
+def chained_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """The guaranteed roster against the offer the job builds itself."""
     tables = TableFolder(spark, folder)
-    offer = build_offer(**offer_inputs(tables))
-    return build_roster(**roster_inputs(tables, offer=offer))
+    offer, pair_rows = materialised_offer(tables)
+    return build_roster(**roster_inputs(tables, offer=offer), pair_rows=pair_rows)
 
 
 def roster_sorted(spark: SparkSession, folder: str) -> DataFrame:

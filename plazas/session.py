@@ -31,6 +31,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def materialise(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from
+    there afterwards: later actions reuse it, and a lost executor costs a
+    re-read instead of a recomputation."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "plazas") -> SparkSession:
     """A local session for development and tests (no web UI)."""

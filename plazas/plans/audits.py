@@ -269,3 +269,39 @@ def latest_versions(log: DataFrame) -> DataFrame:
                       F.when(F.col("_untimed") == 0, F.col("_latest"))
                       .alias("fecha_ultima_actualizacion"))
 
+
+
+def published_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Declaration log rows of published versions (repeats kept)."""
+    log = _t(spark, folder).table("log_cupo")
+    return log.where(F.col("cargado_vitrina") == RULES.published_flag)
+
+
+LOOKUP_KEYS = (
+    ("anexo_sede", ("id_anexo",)),
+    ("admi_curso", offer_plan.CATALOGUE_KEY),
+    ("coles", ("rbd",)),
+    ("codigos_nivel", ("cod_ens", "cod_gra")),
+)
+
+
+def lookup_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each lookup table of the jobs: its key, its rows, and how many
+    key values (NULL included, catalogue specialty cleaned) are held by two
+    or more rows. A lookup is valid when that number is 0."""
+    t = _t(spark, folder)
+    parts = []
+    for name, keys in LOOKUP_KEYS:
+        df = t.table(name)
+        if name == "admi_curso":
+            df = offer_plan.catalogue_keys(df)
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counts.agg(
+            F.sum("n").cast("long").alias("n_rows"),
+            F.count(F.when(F.col("n") > 1, 1)).cast("long").alias("repeated_keys"),
+        ).select(F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+                 "n_rows", "repeated_keys"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -233,3 +233,10 @@ def superseded_course_lines(spark: SparkSession, folder: str) -> DataFrame:
     return joined.where(rank != F.col("_win")).select(
         *OFFER_KEY, "id_log_cupo", F.col("cupos").cast("long").alias("cupos"),
         F.col("_win.id_log_cupo").alias("winning_id_log_cupo"))
+
+
+def participating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue-matched lines of schools taking part in the admission
+    process: the lines the survivor step chooses from."""
+    lines = candidate_offer_lines(**offer_inputs(TableFolder(spark, folder)))
+    return lines.select("rbd", "id_log_cupo", "cod_curso", "cod_nivel", "cupos")

@@ -258,3 +258,17 @@ def candidate_places_query(spark: SparkSession, folder: str) -> DataFrame:
 def offer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (school, level) pairs of the supplied offer file."""
     return offer_pairs_of(TableFolder(spark, folder).table("oferta_test"))
+
+
+def records_without_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment records whose withdrawal text is no date (the student is
+    still active), with the raw text."""
+    mat = TableFolder(spark, folder).table("matricula")
+    return mat.where(parse_date("fecha_retiro").isNull()).select("sal_run", "rbd", "fecha_retiro")
+
+
+def regular_education_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment records of the regular education types."""
+    mat = TableFolder(spark, folder).table("matricula")
+    return mat.where(F.col("cod_ens").isin(list(RULES.regular_education))).select(
+        "sal_run", "rbd", "cod_ens", "cod_gra")

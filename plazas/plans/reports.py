@@ -216,8 +216,13 @@ EXCLUSION_REASONS = ("inactivo_o_no_regular", "edad", "nivel", "sin_oferta")
 
 def exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """For each student without a guaranteed place, the furthest rule any
-    of their records passed. Each record gets the number of rules it passes
-    in order; the student's best record decides, in one aggregation."""
+    of their records passed.
+
+    One pass over the enrolment table: each record gets the number of rules
+    it passes in order (the fourth only through a merger target whose level
+    is offered), and one aggregation per student keeps the best record."""
+    from plazas.operators import checked_lookup
+
     tables = TableFolder(spark, folder)
     rules = RULES
     mat = roster_plan.with_parsed_dates(tables.table("matricula").select(
@@ -225,26 +230,22 @@ def exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
     mat = roster_plan.with_age(mat)
     levels = roster_plan.level_lookup(tables.table("codigos_nivel")).withColumnRenamed(
         "cod_nivel", "_lvl")
-    from plazas.operators import checked_lookup
-
     withlvl = checked_lookup(mat, levels, ["cod_ens", "cod_gra"], "codigos_nivel", how="left")
     s1 = roster_plan.is_active_regular(rules)
     s2 = s1 & (F.col(rules.age_column) >= rules.min_age)
     s3 = s2 & (F.col("_lvl") >= rules.min_level)
     staged = withlvl.select(
         "sal_run", "rbd", (F.col("_lvl") + rules.promotion).alias(LEVEL),
-        (F.coalesce(s1, F.lit(False)).cast("int") + F.coalesce(s2, F.lit(False)).cast("int")
-         + F.coalesce(s3, F.lit(False)).cast("int")).alias("_stage"))
-    # Only records passing the first three rules go through mergers and the
-    # offer check; the rest keep their stage.
-    passing = staged.where(F.col("_stage") == 3)
-    moved = roster_plan.with_target_school(passing, tables.table("fusiones"))
+        sum(F.coalesce(s, F.lit(False)).cast("int") for s in (s1, s2, s3)).alias("_stage"))
+    # Merger rows fan a record out (one row per successor, own school when
+    # NULL); the maximum per student makes the repeats harmless.
+    moved = null_safe_join(staged, roster_plan.merger_lookup(tables.table("fusiones")), ["rbd"],
+                           "left").withColumn(SCHOOL, F.coalesce(F.col("_successor"), F.col("rbd")))
     pairs = roster_plan.offer_pairs_of(tables.table("oferta_test")).withColumn("_offered", F.lit(1))
-    offered = moved.join(pairs, [SCHOOL, LEVEL], "left").select(
-        "sal_run", (F.col("_stage") + F.coalesce(F.col("_offered"), F.lit(0))).alias("_stage"))
-    everything = staged.where(F.col("_stage") < 3).select("sal_run", "_stage").unionByName(offered)
-    best = (everything.where(F.col("sal_run").isNotNull())
-            .groupBy("sal_run").agg(F.max("_stage").alias("_stage")))
+    offered = moved.join(pairs, [SCHOOL, LEVEL], "left")
+    stage = F.col("_stage") + F.when((F.col("_stage") == 3) & F.col("_offered").isNotNull(), 1).otherwise(0)
+    best = (offered.where(F.col("sal_run").isNotNull())
+            .groupBy("sal_run").agg(F.max(stage).alias("_stage")))
     reasons = F.create_map(*[x for i, r in enumerate(EXCLUSION_REASONS)
                              for x in (F.lit(i), F.lit(r))])
     return best.where(F.col("_stage") < 4).select(

@@ -98,6 +98,37 @@ def run_files(spark: SparkSession, inputs: Mapping[str, str], out_dir: str,
     return spark.createDataFrame(steps, "step string, n_rows long")
 
 
+def run_offer(spark: SparkSession, folder: str, out_path: str, rules: Rules = RULES) -> int:
+    """Build the offer from the tables in ``folder``, check its key, write
+    it to ``out_path`` as pipe-separated UTF-8 text and return its rows."""
+    from plazas.sources.tables import TableFolder
+
+    log.info("course offer from %s", folder)
+    offer = _materialise(offer_plan.build_offer(**offer_plan.offer_inputs(TableFolder(spark, folder)),
+                                                rules=rules))
+    return write_output(offer, offer_plan.OFFER_KEY, out_path, "offer", rules)
+
+
+def run_roster(spark: SparkSession, folder: str, out_path: str, offer: DataFrame | None = None,
+               rules: Rules = RULES) -> dict[str, int]:
+    """Build the roster from the tables in ``folder`` (against ``offer``, or
+    the supplied offer table), write it to ``out_path`` and return the raw,
+    candidate and final row counts it logs."""
+    from plazas.sources.tables import TableFolder
+
+    inputs = roster_plan.roster_inputs(TableFolder(spark, folder), offer=offer)
+    n_raw = inputs["mat"].count()
+    log.info("[enrolment_raw] -> %d rows", n_raw)
+    cands = roster_plan.candidate_places(inputs["mat"], inputs["codigos"], inputs["fusiones"],
+                                         inputs["offer"], rules)
+    n_cands = cands.count()
+    log.info("[enrolment_candidates] -> %d rows", n_cands)
+    roster = _materialise(roster_plan.best_places(cands, rules).select(
+        *roster_plan.roster_columns(rules)))
+    n_roster = write_output(roster, ["sal_run"], out_path, "roster", rules)
+    return {"enrolment_raw": n_raw, "enrolment_candidates": n_cands, "roster": n_roster}
+
+
 # ---------------------------------------------------------------------------
 # Reports on delimited files.
 

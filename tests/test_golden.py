@@ -71,3 +71,30 @@ def test_null_student_ids_form_one_group(spark):
     frames["mat"] = mat.unionByName(nulls.withColumn("_ord", F.col("_ord") + 100))
     got = roster_plan.build_roster(**frames)
     assert got.where(F.col("sal_run").isNull()).count() == 1
+
+
+def test_jobs_write_their_outputs(spark, tmp_path):
+    """Offer and roster jobs over a folder of Parquet tables: key check,
+    pipe-separated UTF-8 output with header, counts."""
+    from plazas.plans import files
+    from plazas.sources.delimited import read_written
+
+    folder = tmp_path / "tables"
+    frames = {**golden.offer_frames(spark), **golden.roster_frames(spark)}
+    names = {"log": "log_cupo", "ficha": "ficha_cupo", "anexo": "anexo_sede", "admi": "admi_curso",
+             "coles": "coles", "mat": "matricula", "codigos": "codigos_nivel",
+             "fusiones": "fusiones", "offer": "oferta_test"}
+    for key, name in names.items():
+        df = frames[key]
+        if "_ord" in df.columns:
+            df = df.orderBy("_ord").drop("_ord").coalesce(1)
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    out = tmp_path / "out"
+    assert files.run_offer(spark, str(folder), str(out / "offer")) == 6
+    counts = files.run_roster(spark, str(folder), str(out / "roster"))
+    assert counts == {"enrolment_raw": 23, "enrolment_candidates": 15, "roster": 10}
+    back = read_written(spark, str(out / "roster"))
+    assert back.columns == ["sal_run", "rbd_2019", "cod_nivel_2019"]
+    assert sorted(tuple(int(v) for v in r) for r in back.collect()) == sorted(golden.EXPECTED_ROSTER)
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted((out / "offer").glob("part-*")))
+    assert text.splitlines()[0] == "rbd|cod_nivel|cod_curso|total_cupos"

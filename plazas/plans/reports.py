@@ -272,3 +272,19 @@ def roster_supplied_vs_built(spark: SparkSession, folder: str) -> DataFrame:
         F.when(in_s, F.col("sal_run")).otherwise(F.col("_run")).alias("sal_run"),
         "rbd_2019_supplied", "cod_nivel_2019_supplied", "rbd_2019_built", "cod_nivel_2019_built",
         status.alias("status")).where(F.col("status").isNotNull())
+
+
+def roster_by_commune(spark: SparkSession, folder: str) -> DataFrame:
+    """Guaranteed students per commune of their winning enrolment record
+    (NULL kept as a value), for planning places below the region level."""
+    r = _roster_with(TableFolder(spark, folder), ("cod_region", "cod_com_rbd"))
+    return r.groupBy("cod_region", "cod_com_rbd").agg(F.count(F.lit(1)).alias("estudiantes"))
+
+
+def offer_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Offered courses, schools and seats per level of the built offer."""
+    offer = _built_offer(TableFolder(spark, folder))
+    return offer.groupBy("cod_nivel").agg(
+        F.count_distinct("rbd").alias("colegios"),
+        F.count(F.lit(1)).alias("cursos"),
+        F.sum("total_cupos").cast("long").alias("cupos"))

@@ -4,8 +4,8 @@ The raw extracts use NULL as a real key value ("main campus", "no shift"),
 and the rules expect NULL to match NULL. ``null_safe_join`` compares keys with
 ``<=>``, which Spark still executes as a hash join. ``checked_lookup`` adds
 the many-to-one guarantee: it fails when the lookup side repeats a key, and
-broadcasts that side only when the same check has counted its rows under the
-configured bound. Larger lookups fall back to a shuffle join, where adaptive
+broadcasts that side only when the rows the same check has counted, times the
+row width, fit the configured byte bound. Larger lookups fall back to a shuffle join, where adaptive
 execution splits skewed partitions.
 """
 
@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plazas.operators.checks import require_unique
 from plazas.rules import RULES
@@ -27,9 +28,26 @@ def _pairs(on: Sequence[str] | KeyPairs) -> list[tuple[str, str]]:
     return [(k, k) if isinstance(k, str) else (k[0], k[1]) for k in on]
 
 
-def sized_broadcast(df: DataFrame, rows: int, max_rows: int = RULES.broadcast_max_rows) -> DataFrame:
-    """Mark ``df`` for broadcast when its counted ``rows`` are within bound."""
-    return F.broadcast(df) if rows <= max_rows else df
+# Bytes assumed for the variable part of a value that is not fixed-width
+# (Spark's own default size for strings and binaries).
+_VARIABLE_BYTES = 20
+_FIXED = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+          T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def row_width(df: DataFrame) -> int:
+    """Bytes per row in Spark's binary row format: an 8-byte slot per
+    column plus an estimate for the variable part of non-fixed types."""
+    width = 8
+    for f in df.schema.fields:
+        width += 8 + (0 if isinstance(f.dataType, _FIXED) else _VARIABLE_BYTES)
+    return width
+
+
+def sized_broadcast(df: DataFrame, rows: int, max_bytes: int = RULES.broadcast_max_bytes) -> DataFrame:
+    """Mark ``df`` for broadcast when its counted ``rows`` times its row
+    width fit in ``max_bytes``; otherwise leave the join to a shuffle."""
+    return F.broadcast(df) if rows * row_width(df) <= max_bytes else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str] | KeyPairs,
@@ -49,7 +67,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str] | KeyPai
 
 def checked_lookup(left: DataFrame, lookup: DataFrame, on: Sequence[str] | KeyPairs,
                    name: str, how: str = "inner", rows: int | None = None,
-                   max_rows: int = RULES.broadcast_max_rows) -> DataFrame:
+                   max_bytes: int = RULES.broadcast_max_bytes) -> DataFrame:
     """Many-to-one join of ``left`` with ``lookup`` (NULL equal to NULL).
 
     Unless the caller has already checked the lookup (passing its ``rows``
@@ -60,7 +78,7 @@ def checked_lookup(left: DataFrame, lookup: DataFrame, on: Sequence[str] | KeyPa
     pairs = _pairs(on)
     if rows is None:
         rows = require_unique(lookup, [r for _, r in pairs], name)
-    return null_safe_join(left, sized_broadcast(lookup, rows, max_rows), pairs, how)
+    return null_safe_join(left, sized_broadcast(lookup, rows, max_bytes), pairs, how)
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str] | KeyPairs,

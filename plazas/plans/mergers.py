@@ -57,7 +57,7 @@ def with_final_school(mat: DataFrame, fusiones: DataFrame, rules: Rules = RULES)
     that only reaches a cycle, keeps its own id."""
     finals = chain_resolution(fusiones).select("rbd", F.col("final_rbd").alias("_final"))
     rows = finals.count()
-    joined = null_safe_join(mat, sized_broadcast(finals, rows, rules.broadcast_max_rows),
+    joined = null_safe_join(mat, sized_broadcast(finals, rows, rules.broadcast_max_bytes),
                             ["rbd"], "left")
     return joined.withColumn(
         rules.school_column,

@@ -63,7 +63,7 @@ def with_campus(lines: DataFrame, anexo: DataFrame, rules: Rules = RULES,
     matching a NULL annex id), or the main campus when none is found or
     its number is NULL. Fails if an annex id repeats."""
     joined = checked_lookup(lines, annex_lookup(anexo), ["id_sede_anexo"], "anexo_sede",
-                            how="left", rows=rows, max_rows=rules.broadcast_max_rows)
+                            how="left", rows=rows, max_bytes=rules.broadcast_max_bytes)
     return joined.withColumn(
         "cod_sede", F.coalesce(F.col("n_correlativo"), F.lit(rules.default_campus)).cast("long")
     ).drop("n_correlativo")
@@ -97,7 +97,7 @@ def match_catalogue(lines: DataFrame, admi: DataFrame, how: str = "inner",
     NULL), adding ``cod_curso`` and ``cod_nivel``. Fails if cleaning makes
     two catalogue courses share their keys."""
     return checked_lookup(lines, catalogue_keys(admi), CATALOGUE_MATCH, "admi_curso",
-                          how=how, rows=rows, max_rows=rules.broadcast_max_rows)
+                          how=how, rows=rows, max_bytes=rules.broadcast_max_bytes)
 
 
 def participating(lines: DataFrame, coles: DataFrame, rules: Rules = RULES,
@@ -107,7 +107,7 @@ def participating(lines: DataFrame, coles: DataFrame, rules: Rules = RULES,
     schools = coles.select("rbd")
     if rows is None:
         rows = require_unique(schools, ["rbd"], "coles")
-    return null_safe_join(lines, sized_broadcast(schools, rows, rules.broadcast_max_rows),
+    return null_safe_join(lines, sized_broadcast(schools, rows, rules.broadcast_max_bytes),
                           ["rbd"], "left_semi")
 
 

@@ -71,7 +71,7 @@ def with_level(mat: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> Data
     """Join the grade-to-level table (fails if it repeats a grade), keep
     levels from the minimum up, and add next year's level."""
     joined = checked_lookup(mat, level_lookup(codigos), ["cod_ens", "cod_gra"],
-                            "codigos_nivel", max_rows=rules.broadcast_max_rows)
+                            "codigos_nivel", max_bytes=rules.broadcast_max_bytes)
     return (joined.where(F.col("cod_nivel") >= rules.min_level)
             .withColumn(rules.level_column, F.col("cod_nivel") + rules.promotion))
 
@@ -114,7 +114,7 @@ def offered(cands: DataFrame, offer: DataFrame, rules: Rules = RULES,
     keys = [rules.school_column, rules.level_column]
     pairs = offer_pairs_of(offer, rules)
     if pair_rows is not None:
-        return cands.join(sized_broadcast(pairs, pair_rows, rules.broadcast_max_rows), keys,
+        return cands.join(sized_broadcast(pairs, pair_rows, rules.broadcast_max_bytes), keys,
                           "left_semi")
     return semi_join(cands, pairs, keys)
 

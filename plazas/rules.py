@@ -37,9 +37,9 @@ class Rules:
     input_encoding: str = "ISO-8859-1"
     output_separator: str = "|"
 
-    # A lookup table is broadcast only when a count shows it has at most
-    # this many rows; larger ones are joined with a shuffle.
-    broadcast_max_rows: int = 2_000_000
+    # A lookup table is broadcast only when its counted rows times its row
+    # width stay within this many bytes; larger ones are joined with a shuffle.
+    broadcast_max_bytes: int = 128 * 1024 * 1024
 
     @property
     def school_column(self) -> str:

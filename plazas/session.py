@@ -21,15 +21,17 @@ JOB_SETTINGS = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables, as the
-    cluster names it in ``spark.checkpoint.dir``. Only when it is unset (a
-    local session) is a fresh temporary folder set."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and intermediate tables.
+
+    A cluster names it in ``spark.checkpoint.dir``, which Spark applies when
+    the session starts. Only when no folder is set at all (a local session)
+    is a fresh temporary folder used."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="plazas-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plazas-checkpoint-"))
+        current = sc.getCheckpointDir()
     return current
 
 

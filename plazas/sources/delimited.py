@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.rules import RULES, Rules
-from plazas.sources.tables import ORDINAL, input_files
+from plazas.sources.tables import ORDINAL, input_files, with_file_rank
 
 # Field values read as missing, the standard set of the common data tools.
 NULL_TOKENS = (
@@ -123,10 +123,14 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
         raise DelimitedFileError(f"header of {path} has {len(names)} names, scan found {len(raw.columns)}")
     df = raw.toDF(*names)
     if ordered:
-        df = df.withColumn(ORDINAL, F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line")))
+        # Position of the line: its file's rank, the start of its split, and
+        # its place in the task that read the split (the id's low bits count
+        # rows within the task, in file order).
+        df = df.withColumns({"_split": F.col("_metadata.file_block_start"),
+                             "_line": F.monotonically_increasing_id()})
+        df = with_file_rank(spark, df, input_files(raw)).withColumn(ORDINAL, F.struct(
+            F.col("_file_rank").alias("file"), F.col("_split").alias("split"),
+            F.col("_line").alias("line"))).drop("_file_rank", "_split", "_line")
     wanted = list(columns) if columns is not None else names
     missing = [c for c in wanted if c not in names]
     if missing:

@@ -49,6 +49,15 @@ def _file_rank(spark: SparkSession, files: list[str]) -> DataFrame:
     return spark.createDataFrame(ranked, "_file string, _file_rank long")
 
 
+def with_file_rank(spark: SparkSession, df: DataFrame, files: list[str],
+                   name: str = "_file_rank") -> DataFrame:
+    """Add ``name``, the rank of each row's file among ``files`` (sorted
+    paths), through a broadcast of the file list."""
+    tagged = df.withColumn("_file", F.col("_metadata.file_path"))
+    return tagged.join(F.broadcast(_file_rank(spark, files).withColumnRenamed("_file_rank", name)),
+                       "_file").drop("_file")
+
+
 def with_stored_order(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Add ``_ord``, the stored position of each row of a Parquet scan.
 
@@ -61,11 +70,10 @@ def with_stored_order(spark: SparkSession, df: DataFrame) -> DataFrame:
     row_index = F.col("_metadata.row_index")
     if len(files) <= 1:
         return df.withColumn(ORDINAL, row_index)
-    tagged = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": row_index})
-    ranked = tagged.join(F.broadcast(_file_rank(spark, files)), "_file")
+    ranked = with_file_rank(spark, df.withColumn("_row", row_index), files)
     return ranked.withColumn(
         ORDINAL, F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_row")
-    ).drop("_file", "_row", "_file_rank")
+    ).drop("_row", "_file_rank")
 
 
 class TableFolder:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from plazas.plans import reports
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
+from plazas.streaming.files import start, stream_files
 from plazas.streaming.keyed import BATCH, KeyedTable
 
 
@@ -47,13 +48,9 @@ def start_funnel_stream(spark: SparkSession, records_folder: str, schema: Struct
         finally:
             records.unpersist()
 
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = reader.parquet(records_folder).select(*roster_plan.ROSTER_INPUT_COLUMNS)
-    writer = records.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    records = stream_files(spark, records_folder, schema, files_per_batch).select(
+        *roster_plan.ROSTER_INPUT_COLUMNS)
+    return start(records.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def read_funnel(spark: SparkSession, store_path: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from plazas.operators import first_per_key
 from plazas.plans import offer as offer_plan
 from plazas.rules import RULES, Rules
+from plazas.streaming.files import start, stream_files
 from plazas.streaming.keyed import BATCH, KeyedTable
 from plazas.streaming.roster import arrival_order
 
@@ -42,13 +43,6 @@ class OfferStore:
         self.offer = KeyedTable(f"{base}/offer", list(offer_plan.OFFER_KEY))
 
 
-def _stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None):
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def start_offer_stream(spark: SparkSession, log_folder: str, log_schema: StructType,
                        lines_folder: str, lines_schema: StructType, anexo: DataFrame,
                        admi: DataFrame, coles: DataFrame, store_path: str, checkpoint: str,
@@ -57,9 +51,9 @@ def start_offer_stream(spark: SparkSession, log_folder: str, log_schema: StructT
     sizes = offer_plan.offer_lookup_sizes(anexo, admi, coles)  # fails before any batch
     store = OfferStore(store_path)
 
-    log = _stream(spark, log_folder, log_schema, files_per_batch).select(
+    log = stream_files(spark, log_folder, log_schema, files_per_batch).select(
         F.lit("log").alias("_kind"), "id_log_cupo", "cargado_vitrina")
-    lines = _stream(spark, lines_folder, lines_schema, files_per_batch).select(
+    lines = stream_files(spark, lines_folder, lines_schema, files_per_batch).select(
         F.lit("line").alias("_kind"), *LINE_COLUMNS, arrival_order().alias("_arrival"))
     both = lines.unionByName(log, allowMissingColumns=True)
 
@@ -70,9 +64,7 @@ def start_offer_stream(spark: SparkSession, log_folder: str, log_schema: StructT
         finally:
             rows.unpersist()
 
-    writer = both.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(both.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_id: int,
@@ -83,7 +75,7 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
         earlier_ids = store.published.history(spark, before=batch_id).select("id_log_cupo")
     else:
         earlier_ids = spark.createDataFrame([], "id_log_cupo long")
-    fresh = published_now.join(earlier_ids, "id_log_cupo", "left_anti")
+    fresh = published_now.join(earlier_ids, "id_log_cupo", "left_anti").persist()
     store.published.write(fresh, batch_id)
 
     new_lines = rows.where(F.col("_kind") == "line").select(
@@ -93,7 +85,8 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
 
     known = earlier_ids.unionByName(fresh)
     candidates = new_lines.join(known, "id_log_cupo", "left_semi")
-    if store.lines.exists(spark):
+    # Stored lines only matter for ids this batch publishes for the first time.
+    if store.lines.exists(spark) and not fresh.isEmpty():
         old_lines = store.lines.history(spark, before=batch_id).drop(BATCH)
         candidates = candidates.unionByName(old_lines.join(fresh, "id_log_cupo", "left_semi"))
 
@@ -110,6 +103,7 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
         best_new = first_per_key(best_new.unionByName(current), offer_plan.OFFER_KEY,
                                  offer_plan.survivor_order())
     store.offer.write(best_new, batch_id)
+    fresh.unpersist()
 
 
 def read_offer(spark: SparkSession, store_path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
+from plazas.streaming.files import start, stream_files
 from plazas.streaming.keyed import KeyedTable
 
 ARRIVAL = "_arrival"
@@ -34,10 +35,7 @@ def read_records(spark: SparkSession, folder: str, schema: StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of ``folder`` (declared schema), each row tagged with
     its arrival order in ``_ord``."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).withColumn("_ord", arrival_order())
+    return stream_files(spark, folder, schema, files_per_batch).withColumn("_ord", arrival_order())
 
 
 def best_place_updates(records: DataFrame, codigos: DataFrame, fusiones: DataFrame,
@@ -66,10 +64,8 @@ def start_roster_stream(spark: SparkSession, records_folder: str, schema: Struct
     updates = best_place_updates(records, codigos, fusiones, offer, rules).select(
         "sal_run", f"_best.{rules.school_column}", f"_best.{rules.level_column}")
     writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+              .foreachBatch(lambda df, batch_id: table.write(df, batch_id)))
+    return start(writer, checkpoint, available_now)
 
 
 def read_roster(spark: SparkSession, table_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from plazas.functions import parse_update_time
 from plazas.rules import RULES
+from plazas.streaming.files import start, stream_files
 from plazas.streaming.keyed import KeyedTable
 
 KEY = ["rbd", "id_log_cupo"]
@@ -22,20 +23,15 @@ def start_version_stream(spark: SparkSession, log_folder: str, schema: StructTyp
     """Aggregate published log rows per declaration: the latest parsed time
     and whether any version has no time. Changed declarations are written
     to the table at ``table_path``."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    log = reader.parquet(log_folder)
+    log = stream_files(spark, log_folder, schema, files_per_batch)
     pub = log.where(F.col("cargado_vitrina") == RULES.published_flag).select(
         *KEY, parse_update_time("fecha_ultima_actualizacion").alias("t"))
     agg = pub.groupBy(*KEY).agg(F.max("t").alias("_latest"),
                                 F.max(F.col("t").isNull().cast("int")).alias("_untimed"))
     table = KeyedTable(table_path, KEY)
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+              .foreachBatch(lambda df, batch_id: table.write(df, batch_id)))
+    return start(writer, checkpoint, available_now)
 
 
 def read_versions(spark: SparkSession, table_path: str) -> DataFrame:

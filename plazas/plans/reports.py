@@ -51,7 +51,7 @@ def student_groups(col: str = "sal_run") -> F.Column:
     """Number of student groups among rows: distinct ids, plus one when
     some row has a NULL id (all NULL ids form one student)."""
     return (F.count_distinct(F.col(col))
-            + F.max(F.col(col).isNull().cast("int"))).cast("long")
+            + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))).cast("long")
 
 
 def funnel(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame, offer: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of each input table."""
     t = _t(spark, folder)
-    return table_shape(spark, {name: t.table(name) for name in INPUT_TABLES})
+    return table_shape(spark, {name: t.table(name, declared=False) for name in INPUT_TABLES})
 
 
 # ---------------------------------------------------------------------------

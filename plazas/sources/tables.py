@@ -81,6 +81,8 @@ class TableFolder:
 
     ``folder/<name>.parquet`` holds table ``name``. Reads are lazy: nothing
     is scanned until a query runs, and only the columns a query uses are read.
+    The nine input tables are read with their declared schemas, which spares
+    Spark a footer-reading job per table and pins the column types.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,9 +92,15 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str, ordered: bool = False) -> DataFrame:
-        """Table ``name``; with ``ordered`` it carries the ``_ord`` column."""
-        df = self.spark.read.parquet(self.path(name))
+    def table(self, name: str, ordered: bool = False, declared: bool = True) -> DataFrame:
+        """Table ``name``; with ``ordered`` it carries the ``_ord`` column.
+        ``declared=False`` reads the schema stored in the files instead."""
+        from plazas.schemas import SCHEMAS
+
+        reader = self.spark.read
+        if declared and name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        df = reader.parquet(self.path(name))
         return with_stored_order(self.spark, df) if ordered else df
 
     def __getitem__(self, name: str) -> DataFrame:

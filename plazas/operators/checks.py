@@ -51,14 +51,20 @@ def require_unique(df: DataFrame, keys: Sequence[str], name: str) -> int:
     return rows
 
 
-def lookup_sizes(lookups: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, int]:
+def lookup_sizes(lookups: dict[str, tuple[DataFrame, Sequence[str]]],
+                 counted: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Check several lookup tables in one Spark job: raise
-    ``LookupKeyError`` if any repeats its key (NULL included), else return
-    each table's row count by name."""
+    ``LookupKeyError`` if any of ``lookups`` repeats its key (NULL
+    included), else return each table's row count by name, together with
+    the row counts of the ``counted`` tables (which may repeat keys)."""
     parts = [
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         .agg(F.lit(name).alias("name"), F.sum("n").alias("rows"), F.max("n").alias("most"))
         for name, (df, keys) in lookups.items()
+    ] + [
+        df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows"),
+               F.lit(1).cast("long").alias("most"))
+        for name, df in (counted or {}).items()
     ]
     stats = parts[0]
     for p in parts[1:]:

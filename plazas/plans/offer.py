@@ -47,10 +47,15 @@ def published_ids(log: DataFrame, rules: Rules = RULES) -> DataFrame:
             .select("id_log_cupo").distinct())
 
 
-def published_lines(ficha: DataFrame, log: DataFrame, rules: Rules = RULES) -> DataFrame:
+def published_lines(ficha: DataFrame, log: DataFrame, rules: Rules = RULES,
+                    rows: int | None = None) -> DataFrame:
     """Course lines whose declaration id is published, matched on the id
-    alone. Repeated lines are kept."""
-    return semi_join(ficha, published_ids(log, rules), ["id_log_cupo"])
+    alone. Repeated lines are kept. With ``rows`` (the counted published
+    ids) the ids are broadcast when within bound."""
+    ids = published_ids(log, rules)
+    if rows is None:
+        return semi_join(ficha, ids, ["id_log_cupo"])
+    return ficha.join(sized_broadcast(ids, rows, rules.broadcast_max_bytes), "id_log_cupo", "left_semi")
 
 
 def annex_lookup(anexo: DataFrame) -> DataFrame:
@@ -111,22 +116,24 @@ def participating(lines: DataFrame, coles: DataFrame, rules: Rules = RULES,
                           ["rbd"], "left_semi")
 
 
-def offer_lookup_sizes(anexo: DataFrame, admi: DataFrame, coles: DataFrame | None = None) -> dict[str, int]:
-    """Check the offer's lookup tables for repeated keys in one job and
-    return their row counts."""
+def offer_lookup_sizes(anexo: DataFrame, admi: DataFrame, coles: DataFrame | None = None,
+                       log: DataFrame | None = None, rules: Rules = RULES) -> dict[str, int]:
+    """Check the offer's lookup tables for repeated keys and count them,
+    and the published ids of ``log``, all in one job."""
     lookups = {"anexo_sede": (annex_lookup(anexo), ["id_sede_anexo"]),
                "admi_curso": (catalogue_keys(admi), list(CATALOGUE_KEY))}
     if coles is not None:
         lookups["coles"] = (coles.select("rbd"), ["rbd"])
-    return lookup_sizes(lookups)
+    counted = {"published_ids": published_ids(log, rules)} if log is not None else None
+    return lookup_sizes(lookups, counted)
 
 
 def matched_lines(log: DataFrame, ficha: DataFrame, anexo: DataFrame, admi: DataFrame,
                   rules: Rules = RULES, sizes: dict[str, int] | None = None) -> DataFrame:
     """Published positive-seat lines with campus and specialty cleaned,
     matched to the catalogue; unmatched lines vanish."""
-    sizes = sizes or offer_lookup_sizes(anexo, admi)
-    lines = published_lines(ficha, log, rules)
+    sizes = sizes or offer_lookup_sizes(anexo, admi, log=log, rules=rules)
+    lines = published_lines(ficha, log, rules, rows=sizes.get("published_ids"))
     lines = with_campus(lines, anexo, rules, rows=sizes["anexo_sede"])
     lines = with_specialty(positive_seats(lines), rules)
     return match_catalogue(lines, admi, rules=rules, rows=sizes["admi_curso"])
@@ -136,7 +143,7 @@ def candidate_offer_lines(log: DataFrame, ficha: DataFrame, anexo: DataFrame, ad
                           coles: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Catalogue-matched lines of participating schools: the lines the
     survivor step chooses from. ``ficha`` must carry the stored ordinal."""
-    sizes = offer_lookup_sizes(anexo, admi, coles)
+    sizes = offer_lookup_sizes(anexo, admi, coles, log, rules)
     lines = matched_lines(log, ficha, anexo, admi, rules, sizes)
     return participating(lines, coles, rules, rows=sizes["coles"])
 

@@ -170,10 +170,9 @@ def seat_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Guaranteed students (against the built offer) next to offered seats,
     per school and level."""
     tables = TableFolder(spark, folder)
-    offer, pair_rows = roster_plan.materialised_offer(tables)
+    offer = roster_plan.materialised_offer(tables)
     seats = offer.groupBy("rbd", "cod_nivel").agg(F.sum("total_cupos").alias("cupos"))
-    roster = roster_plan.build_roster(**roster_plan.roster_inputs(tables, offer=offer),
-                                      pair_rows=pair_rows)
+    roster = roster_plan.build_roster(**roster_plan.roster_inputs(tables, offer=offer))
     students = roster.groupBy(F.col(SCHOOL).alias("rbd"), F.col(LEVEL).alias("cod_nivel")).agg(
         F.count(F.lit(1)).alias("estudiantes"))
     joined = seats.join(students, ["rbd", "cod_nivel"], "full_outer")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plazas.functions import age_at, parse_date, strict_long
 from plazas.operators import checked_lookup, first_per_key, null_safe_join
+from plazas.operators.checks import lookup_sizes
 from plazas.operators.joins import semi_join, sized_broadcast
 from plazas.rules import RULES, Rules
 from plazas.sources.tables import ORDINAL, TableFolder
@@ -67,31 +68,37 @@ def require_level_lookup(codigos: DataFrame) -> int:
     return require_unique(level_lookup(codigos), ["cod_ens", "cod_gra"], "codigos_nivel")
 
 
-def with_level(mat: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
+def with_level(mat: DataFrame, codigos: DataFrame, rules: Rules = RULES,
+               rows: int | None = None) -> DataFrame:
     """Join the grade-to-level table (fails if it repeats a grade), keep
     levels from the minimum up, and add next year's level."""
     joined = checked_lookup(mat, level_lookup(codigos), ["cod_ens", "cod_gra"],
-                            "codigos_nivel", max_bytes=rules.broadcast_max_bytes)
+                            "codigos_nivel", rows=rows, max_bytes=rules.broadcast_max_bytes)
     return (joined.where(F.col("cod_nivel") >= rules.min_level)
             .withColumn(rules.level_column, F.col("cod_nivel") + rules.promotion))
 
 
-def eligible(mat: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
+def eligible(mat: DataFrame, codigos: DataFrame, rules: Rules = RULES,
+             rows: int | None = None) -> DataFrame:
     """Active regular records of students old enough, with current and next
     level."""
-    return with_level(old_enough(active_regular(mat, rules), rules), codigos, rules)
+    return with_level(old_enough(active_regular(mat, rules), rules), codigos, rules, rows)
 
 
 def merger_lookup(fusiones: DataFrame) -> DataFrame:
     return fusiones.select("rbd", F.col("rbd_principal").alias("_successor"))
 
 
-def with_target_school(mat: DataFrame, fusiones: DataFrame, rules: Rules = RULES) -> DataFrame:
+def with_target_school(mat: DataFrame, fusiones: DataFrame, rules: Rules = RULES,
+                       rows: int | None = None) -> DataFrame:
     """Add the target school: each merger row of the record's school yields
     one row with its successor (the own school when the successor is NULL);
     no merger row keeps the school. One hop only; repeated merger rows repeat
     the record. A record without any school raises."""
-    joined = null_safe_join(mat, merger_lookup(fusiones), ["rbd"], "left")
+    mergers = merger_lookup(fusiones)
+    if rows is not None:
+        mergers = sized_broadcast(mergers, rows, rules.broadcast_max_bytes)
+    joined = null_safe_join(mat, mergers, ["rbd"], "left")
     return joined.withColumn(
         rules.school_column,
         strict_long(F.coalesce(F.col("_successor"), F.col("rbd")),
@@ -119,13 +126,24 @@ def offered(cands: DataFrame, offer: DataFrame, rules: Rules = RULES,
     return semi_join(cands, pairs, keys)
 
 
+def roster_lookup_sizes(codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
+                        rules: Rules = RULES) -> dict[str, int]:
+    """One job before the roster runs: fail if the grade-to-level table
+    repeats a grade, and count it, the merger rows and the offer's distinct
+    (school, level) pairs, so each can be broadcast behind its count."""
+    return lookup_sizes({"codigos_nivel": (level_lookup(codigos), ["cod_ens", "cod_gra"])},
+                        {"fusiones": merger_lookup(fusiones),
+                         "offer_pairs": offer_pairs_of(offer, rules)})
+
+
 def candidate_places(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame,
-                     offer: DataFrame, rules: Rules = RULES,
-                     pair_rows: int | None = None) -> DataFrame:
+                     offer: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Eligible, merger-mapped records whose target school offers the next
     level: one row per record and merger row."""
-    cands = with_target_school(eligible(mat, codigos, rules), fusiones, rules)
-    return offered(cands, offer, rules, pair_rows)
+    sizes = roster_lookup_sizes(codigos, fusiones, offer, rules)
+    cands = with_target_school(eligible(mat, codigos, rules, sizes["codigos_nivel"]), fusiones,
+                               rules, sizes["fusiones"])
+    return offered(cands, offer, rules, sizes["offer_pairs"])
 
 
 def roster_order(rules: Rules = RULES) -> list[Column]:
@@ -146,12 +164,11 @@ def roster_columns(rules: Rules = RULES) -> list[str]:
 
 
 def build_roster(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
-                 rules: Rules = RULES, extra: tuple[str, ...] = (),
-                 pair_rows: int | None = None) -> DataFrame:
+                 rules: Rules = RULES, extra: tuple[str, ...] = ()) -> DataFrame:
     """The guaranteed roster: one row per student with target school and
     next level, plus any ``extra`` columns of the winning record. ``mat``
     must carry the stored ordinal ``_ord``."""
-    best = best_places(candidate_places(mat, codigos, fusiones, offer, rules, pair_rows), rules)
+    best = best_places(candidate_places(mat, codigos, fusiones, offer, rules), rules)
     return best.select(*roster_columns(rules), *extra)
 
 
@@ -180,23 +197,21 @@ def guaranteed_roster(spark: SparkSession, folder: str) -> DataFrame:
     return build_roster(**roster_inputs(TableFolder(spark, folder)))
 
 
-def materialised_offer(tables: TableFolder) -> tuple[DataFrame, int]:
-    """The offer the job builds, written once to the checkpoint folder, and
-    the number of its distinct (school, level) pairs. The offer is small
-    next to the enrolment table (bounded by schools times courses), so the
-    counted pairs can be broadcast into the roster's scan stage."""
+def materialised_offer(tables: TableFolder) -> DataFrame:
+    """The offer the job builds, written once to the checkpoint folder. The
+    offer is small next to the enrolment table (bounded by schools times
+    courses); reading it back, the roster counts its pairs cheaply and
+    broadcasts them into its scan stage instead of rebuilding the offer."""
     from plazas.plans.offer import build_offer, offer_inputs
     from plazas.session import materialise
 
-    offer = materialise(build_offer(**offer_inputs(tables)))
-    return offer, offer_pairs_of(offer).count()
+    return materialise(build_offer(**offer_inputs(tables)))
 
 
 def chained_roster(spark: SparkSession, folder: str) -> DataFrame:
     """The guaranteed roster against the offer the job builds itself."""
     tables = TableFolder(spark, folder)
-    offer, pair_rows = materialised_offer(tables)
-    return build_roster(**roster_inputs(tables, offer=offer), pair_rows=pair_rows)
+    return build_roster(**roster_inputs(tables, offer=materialised_offer(tables)))
 
 
 def roster_sorted(spark: SparkSession, folder: str) -> DataFrame:

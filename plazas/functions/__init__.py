@@ -4,7 +4,7 @@ Every function returns a ``Column`` made of Spark's built-in expressions, so
 it runs inside whole-stage code generation with no Python in the data path.
 """
 
-from plazas.functions.age import age_at
+from plazas.functions.age import age_at, latest_birth_for_age
 from plazas.functions.labels import (
     ADMINISTRATION_LABELS,
     REGION_LABELS,
@@ -30,6 +30,7 @@ __all__ = [
     "catalogue_specialty",
     "format_count",
     "is_present_text",
+    "latest_birth_for_age",
     "parse_date",
     "parse_number",
     "parse_update_time",

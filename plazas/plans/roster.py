@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.functions import age_at, parse_date, strict_long
+from plazas.functions import age_at, latest_birth_for_age, parse_date, strict_long
 from plazas.operators import checked_lookup, first_per_key, null_safe_join
 from plazas.operators.checks import lookup_sizes
 from plazas.operators.joins import semi_join, sized_broadcast
@@ -38,8 +38,8 @@ def with_parsed_dates(mat: DataFrame, rules: Rules = RULES) -> DataFrame:
 def is_active_regular(rules: Rules = RULES) -> Column:
     """No parsable withdrawal date, and a regular education type. Over
     *text* dates this parses the withdrawal date itself."""
-    retiro = F.col("fecha_retiro")
-    return retiro.isNull() & F.col("cod_ens").isin(list(rules.regular_education))
+    regular = F.col("cod_ens").isin(list(rules.regular_education))
+    return regular & F.col("fecha_retiro").isNull()
 
 
 def active_regular(mat: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -53,8 +53,11 @@ def with_age(mat: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def old_enough(mat: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Records whose student reaches the minimum age; no birth date drops."""
-    return with_age(mat, rules).where(F.col(rules.age_column) >= rules.min_age)
+    """Records whose student reaches the minimum age at the cutoff, with
+    the age added; no birth date drops the record. The filter compares the
+    birth date with one constant, so the date is parsed once per row."""
+    latest = latest_birth_for_age(rules.cutoff, rules.min_age)
+    return with_age(mat.where(F.col("sal_fec_nac") <= F.lit(latest)), rules)
 
 
 def level_lookup(codigos: DataFrame) -> DataFrame:

@@ -73,3 +73,21 @@ def test_labels_and_counts(spark):
         None, None]
     assert one_col(spark, [2525539, 999, 1000, 0], format_count, "long") == [
         "2.525.539", "999", "1.000", "0"]
+
+
+def test_birth_bound_equals_age_rule():
+    """The constant birth-date bound agrees with the age rule on every day
+    around leap years, for several cutoffs and ages."""
+    from plazas.functions.age import latest_birth_for_age
+
+    def age(b, c):
+        return c.year - b.year - ((b.month, b.day) > (c.month, c.day))
+
+    cutoffs = [dt.date(2019, 3, 31), dt.date(2020, 2, 29), dt.date(2019, 2, 28), dt.date(2021, 1, 1)]
+    for c in cutoffs:
+        for k in (0, 1, 4, 5):
+            bound = latest_birth_for_age(c, k)
+            day = dt.date(c.year - k - 2, 1, 1)
+            while day <= dt.date(c.year - k + 1, 12, 31):
+                assert (day <= bound) == (age(day, c) >= k), (c, k, day)
+                day += dt.timedelta(days=1)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plazas.rules import RULES
+
 ORDINAL = "_ord"
 
 # Names of the nine raw extracts the jobs read.
@@ -43,16 +45,24 @@ def input_files(df: DataFrame) -> list[str]:
 
 
 def _file_rank(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Small table ranking the dataset's files by path. Its size is the
-    number of files, not rows, so it is always broadcast."""
+    """Small table ranking the dataset's files by path."""
     ranked = [(path, i) for i, path in enumerate(files)]
     return spark.createDataFrame(ranked, "_file string, _file_rank long")
 
 
+def file_list_fits(files: list[str], max_bytes: int = RULES.broadcast_max_bytes) -> bool:
+    """Whether a table of the file paths (with their ranks) is small enough
+    to broadcast: its size is counted from the listing itself."""
+    return sum(len(f) + 32 for f in files) <= max_bytes
+
+
 def with_file_rank(spark: SparkSession, df: DataFrame, files: list[str],
                    name: str = "_file_rank") -> DataFrame:
-    """Add ``name``, the rank of each row's file among ``files`` (sorted
-    paths), through a broadcast of the file list."""
+    """Add ``name``, which orders each row's file among ``files`` (sorted
+    paths): the file's rank (bigint) through a broadcast of the file list
+    when the listing fits the broadcast bound, else the path itself."""
+    if not file_list_fits(files):
+        return df.withColumn(name, F.col("_metadata.file_path"))
     tagged = df.withColumn("_file", F.col("_metadata.file_path"))
     return tagged.join(F.broadcast(_file_rank(spark, files).withColumnRenamed("_file_rank", name)),
                        "_file").drop("_file")
@@ -63,17 +73,20 @@ def with_stored_order(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     With one file the ordinal is the row index within it. With several, the
     files are ranked by path (the order of Spark's ``part-NNNNN`` names) and
-    the rank fills the high bits. The row index is a scan metadata column,
-    so filters still reach the Parquet reader.
+    the rank fills the high bits of one bigint; for a listing too large to
+    broadcast, the ordinal is the pair (path, row index) instead. The row
+    index is a scan metadata column, so filters still reach the reader.
     """
     files = input_files(df)
     row_index = F.col("_metadata.row_index")
     if len(files) <= 1:
         return df.withColumn(ORDINAL, row_index)
     ranked = with_file_rank(spark, df.withColumn("_row", row_index), files)
-    return ranked.withColumn(
-        ORDINAL, F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_row")
-    ).drop("_row", "_file_rank")
+    if file_list_fits(files):
+        ordinal = F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_row")
+    else:
+        ordinal = F.struct(F.col("_file_rank").alias("file"), F.col("_row").alias("row"))
+    return ranked.withColumn(ORDINAL, ordinal).drop("_row", "_file_rank")
 
 
 class TableFolder:

@@ -140,3 +140,25 @@ def test_full_run_from_files(spark, folder):
     roster = read_written(spark, f"{out}/roster")
     assert sorted(tuple(int(v) for v in r) for r in roster.collect()) == sorted(golden.EXPECTED_ROSTER)
     assert roster.columns == roster_plan.roster_columns()
+
+
+def test_sink_roundtrip_random_text(spark, folder):
+    """Made-up text with separators, quotes, blanks, accents and line breaks
+    comes back unchanged; NULL and the empty string stay distinct."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list('aZ09 |;,"\\\'ñÑáé\n\t#'))
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12)), min_size=1, max_size=15)
+    counter = iter(range(10**6))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(texts)
+    def check(values):
+        rows = [(i, v) for i, v in enumerate(values)]
+        out = os.path.join(folder, f"rt{next(counter)}")
+        write_delimited(spark.createDataFrame(rows, "rbd long, nom string"), out)
+        back = {int(r["rbd"]): r["nom"] for r in read_written(spark, out).collect()}
+        assert back == dict(rows)
+
+    check()

@@ -98,3 +98,28 @@ def test_jobs_write_their_outputs(spark, tmp_path):
     assert sorted(tuple(int(v) for v in r) for r in back.collect()) == sorted(golden.EXPECTED_ROSTER)
     text = "".join(p.read_text(encoding="utf-8") for p in sorted((out / "offer").glob("part-*")))
     assert text.splitlines()[0] == "rbd|cod_nivel|cod_curso|total_cupos"
+
+
+def test_command_line(spark, tmp_path):
+    """The command-line entry writes the offer and both rosters."""
+    from plazas.__main__ import main
+    from plazas.sources.delimited import read_written
+
+    folder = tmp_path / "tables"
+    frames = {**golden.offer_frames(spark), **golden.roster_frames(spark)}
+    names = {"log": "log_cupo", "ficha": "ficha_cupo", "anexo": "anexo_sede", "admi": "admi_curso",
+             "coles": "coles", "mat": "matricula", "codigos": "codigos_nivel",
+             "fusiones": "fusiones", "offer": "oferta_test"}
+    for key, name in names.items():
+        df = frames[key]
+        if "_ord" in df.columns:
+            df = df.orderBy("_ord").drop("_ord").coalesce(1)
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    assert main(["offer", "--tables", str(folder), "--out", str(tmp_path / "offer")], spark) == 0
+    assert main(["roster", "--tables", str(folder), "--out", str(tmp_path / "r1")], spark) == 0
+    assert main(["roster", "--tables", str(folder), "--out", str(tmp_path / "r2"), "--built-offer"],
+                spark) == 0
+    assert read_written(spark, str(tmp_path / "offer")).count() == 6
+    for out in ("r1", "r2"):
+        got = sorted(tuple(int(v) for v in r) for r in read_written(spark, str(tmp_path / out)).collect())
+        assert got == sorted(golden.EXPECTED_ROSTER)

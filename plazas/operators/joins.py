@@ -1,4 +1,4 @@
-"""Joins with pandas-style NULL matching and checked broadcasting.
+"""Joins where NULL keys match each other, and checked broadcasting.
 
 The raw extracts use NULL as a real key value ("main campus", "no shift"),
 and the rules expect NULL to match NULL. ``null_safe_join`` compares keys with

@@ -60,7 +60,7 @@ def approx_top_schools(spark: SparkSession, folder: str) -> DataFrame:
 
 def lenient_guessed_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Parse update times with one layout guessed from the first stored
-    non-empty value, as a prototype parser would: values in any other
+    non-empty value, as a quick exploratory parse would: values in any other
     layout become NULL. Shows how much a guessed layout loses against the
     explicit layout list of ``parse_update_times``."""
     t = TableFolder(spark, folder)

@@ -27,8 +27,8 @@ class Rules:
     default_campus: int = 1
     specialty_sentinels: tuple[int, ...] = (99, 999, 9999, 99999)
 
-    # Dates outside these years are treated as missing: the range of
-    # nanosecond-precision timestamps, which the administrative systems use.
+    # Dates outside these years are treated as missing (the span of
+    # nanosecond-precision timestamps), so sentinels like 9999-12-31 are no date.
     first_year: int = 1677
     last_year: int = 2262
 

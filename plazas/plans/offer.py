@@ -22,7 +22,7 @@ from plazas.operators import checked_lookup, first_per_key, null_safe_join, requ
 from plazas.operators.checks import lookup_sizes
 from plazas.operators.joins import semi_join, sized_broadcast
 from plazas.rules import RULES, Rules
-from plazas.sources.tables import ORDINAL, TableFolder
+from plazas.sources.tables import ORDINAL, TableFolder, require_ordinal
 
 OFFER_KEY = ("rbd", "cod_nivel", "cod_curso")
 OFFER_COLUMNS = ("rbd", "cod_nivel", "cod_curso", "total_cupos")
@@ -158,6 +158,7 @@ def build_offer(log: DataFrame, ficha: DataFrame, anexo: DataFrame, admi: DataFr
     """The valid offer: one row per (rbd, cod_nivel, cod_curso) with the
     seats of its winning line truncated toward zero. ``ficha`` must carry
     the stored ordinal ``_ord``."""
+    require_ordinal(ficha, "course lines (ficha_cupo)")
     lines = candidate_offer_lines(log, ficha, anexo, admi, coles, rules)
     best = first_per_key(lines, OFFER_KEY, survivor_order())
     return best.select(

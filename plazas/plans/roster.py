@@ -24,7 +24,7 @@ from plazas.operators import checked_lookup, first_per_key, null_safe_join
 from plazas.operators.checks import lookup_sizes
 from plazas.operators.joins import semi_join, sized_broadcast
 from plazas.rules import RULES, Rules
-from plazas.sources.tables import ORDINAL, TableFolder
+from plazas.sources.tables import ORDINAL, TableFolder, require_ordinal
 
 ENROLMENT_DATES = ("fecha_incorporacion", "fecha_retiro", "sal_fec_nac")
 
@@ -171,6 +171,7 @@ def build_roster(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame, offer:
     """The guaranteed roster: one row per student with target school and
     next level, plus any ``extra`` columns of the winning record. ``mat``
     must carry the stored ordinal ``_ord``."""
+    require_ordinal(mat, "enrolment records (matricula)")
     best = best_places(candidate_places(mat, codigos, fusiones, offer, rules), rules)
     return best.select(*roster_columns(rules), *extra)
 

@@ -120,5 +120,8 @@ class TableFolder:
         return self.table(name)
 
 
-def ordinal() -> Column:
-    return F.col(ORDINAL)
+def require_ordinal(df: DataFrame, name: str) -> None:
+    """Fail early when rows that must be ordered by storage lack ``_ord``."""
+    if ORDINAL not in df.columns:
+        raise ValueError(f"{name} needs the stored-order column {ORDINAL}: read it with "
+                         f"TableFolder.table(..., ordered=True) or read_delimited(..., ordered=True)")

@@ -6,5 +6,5 @@ All jobs use Structured Streaming file sources with declared schemas and
 a checkpoint folder, so a restart resumes exactly where it stopped. Results
 are kept in ``KeyedTable`` folders: each micro-batch writes its rows into its
 own partition, replaced if the batch is replayed, and readers take the
-current row of each key.
+current row of each key, starting from the newest periodic snapshot.
 """

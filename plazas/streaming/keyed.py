@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,41 +11,78 @@ from pyspark.sql import functions as F
 from plazas.operators.survivors import first_per_key
 
 BATCH = "_batch"
+SNAPSHOT = "_snapshot"
 
 
 class KeyedTable:
     """Rows kept by key under ``path``, written one micro-batch at a time.
 
-    ``write(df, batch_id)`` stores the batch's rows in the partition folder
-    ``_batch=<id>``, overwriting it, so replaying a batch after a failure
-    replaces its rows instead of adding them again. An empty batch still
-    writes a file carrying the schema. ``read`` returns
-    one row per key: the one from the latest batch, or the first under a
-    caller's ``order``. NULL key values form their own key.
+    ``write(df, batch_id)`` stores the batch's rows in the folder
+    ``batches/_batch=<id>``, overwriting it, so replaying a batch after a
+    failure replaces its rows instead of adding them again. An empty batch
+    still writes a file carrying the schema.
+
+    ``read`` returns one row per key: the one from the latest batch, or the
+    first under a caller's ``order``; NULL key values form their own key.
+    Every ``compact_every`` batches the current rows are also written as a
+    snapshot (``snapshots/_snapshot=<id>``); reads start from the newest
+    snapshot and scan only the batches after it, so their cost does not
+    grow with the age of the stream. ``history`` returns every batch's rows.
     """
 
-    def __init__(self, path: str, key: Sequence[str]):
+    def __init__(self, path: str, key: Sequence[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.compact_every = compact_every
+
+    @property
+    def batches(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        df.write.mode("overwrite").parquet(f"{self.batches}/{BATCH}={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
 
-    def exists(self, spark: SparkSession) -> bool:
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the current rows as of ``batch_id`` as a snapshot."""
+        current = self.read(spark, before=batch_id + 1)
+        current.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT}={batch_id}")
+
+    @staticmethod
+    def _listing(spark: SparkSession, folder: str) -> list[str]:
+        # A text reader lists files without reading them or their schema.
         try:
-            spark.read.parquet(self.path).schema
-            return True
+            return spark.read.format("text").load(folder).inputFiles()
         except Exception:
-            return False
+            return []
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._listing(spark, self.batches))
+
+    def latest_snapshot(self, spark: SparkSession, before: int | None = None) -> int | None:
+        ids = {int(m.group(1)) for f in self._listing(spark, self.snapshots)
+               if (m := re.search(rf"{SNAPSHOT}=(\d+)", f))}
+        ids = {i for i in ids if before is None or i < before}
+        return max(ids) if ids else None
 
     def history(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Every stored row with its batch id, optionally only batches
+        """Every stored batch row with its batch id, optionally only batches
         before ``before``."""
-        df = spark.read.parquet(self.path)
+        df = spark.read.parquet(self.batches)
         return df if before is None else df.where(F.col(BATCH) < before)
 
     def read(self, spark: SparkSession, order: Sequence[Column] | None = None,
              before: int | None = None) -> DataFrame:
-        rows = self.history(spark, before)
+        rows = self.history(spark, before).withColumn(BATCH, F.col(BATCH).cast("long"))
+        snapshot = self.latest_snapshot(spark, before)
+        if snapshot is not None:
+            base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT}={snapshot}")
+            rows = rows.where(F.col(BATCH) > snapshot).unionByName(
+                base.withColumn(BATCH, F.lit(snapshot).cast("long")))
         best = first_per_key(rows, self.key, list(order) if order else [F.col(BATCH).desc()])
         return best.drop(BATCH)

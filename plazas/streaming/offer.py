@@ -36,20 +36,20 @@ LINE_COLUMNS = ("rbd", "id_log_cupo", "id_sede_anexo", "cod_ens", "cod_gra", "co
 
 
 class OfferStore:
-    def __init__(self, path: str):
+    def __init__(self, path: str, compact_every: int | None = None):
         base = path.rstrip("/")
         self.published = KeyedTable(f"{base}/published", ["id_log_cupo"])
         self.lines = KeyedTable(f"{base}/lines", [])
-        self.offer = KeyedTable(f"{base}/offer", list(offer_plan.OFFER_KEY))
+        self.offer = KeyedTable(f"{base}/offer", list(offer_plan.OFFER_KEY), compact_every)
 
 
 def start_offer_stream(spark: SparkSession, log_folder: str, log_schema: StructType,
                        lines_folder: str, lines_schema: StructType, anexo: DataFrame,
                        admi: DataFrame, coles: DataFrame, store_path: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int | None = None,
-                       rules: Rules = RULES) -> StreamingQuery:
+                       rules: Rules = RULES, compact_every: int = 50) -> StreamingQuery:
     sizes = offer_plan.offer_lookup_sizes(anexo, admi, coles)  # fails before any batch
-    store = OfferStore(store_path)
+    store = OfferStore(store_path, compact_every)
 
     log = stream_files(spark, log_folder, log_schema, files_per_batch).select(
         F.lit("log").alias("_kind"), "id_log_cupo", "cargado_vitrina")

@@ -55,10 +55,11 @@ def best_place_updates(records: DataFrame, codigos: DataFrame, fusiones: DataFra
 def start_roster_stream(spark: SparkSession, records_folder: str, schema: StructType,
                         codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
                         table_path: str, checkpoint: str, available_now: bool = True,
-                        files_per_batch: int | None = None, rules: Rules = RULES) -> StreamingQuery:
+                        files_per_batch: int | None = None, rules: Rules = RULES,
+                        compact_every: int = 50) -> StreamingQuery:
     """Start maintaining the roster table at ``table_path`` from the
     enrolment files arriving in ``records_folder``."""
-    table = KeyedTable(table_path, ["sal_run"])
+    table = KeyedTable(table_path, ["sal_run"], compact_every)
     records = read_records(spark, records_folder, schema, files_per_batch).select(
         *roster_plan.ROSTER_INPUT_COLUMNS, "_ord")
     updates = best_place_updates(records, codigos, fusiones, offer, rules).select(

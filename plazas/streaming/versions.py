@@ -19,7 +19,7 @@ KEY = ["rbd", "id_log_cupo"]
 
 def start_version_stream(spark: SparkSession, log_folder: str, schema: StructType,
                          table_path: str, checkpoint: str, available_now: bool = True,
-                         files_per_batch: int | None = None) -> StreamingQuery:
+                         files_per_batch: int | None = None, compact_every: int = 50) -> StreamingQuery:
     """Aggregate published log rows per declaration: the latest parsed time
     and whether any version has no time. Changed declarations are written
     to the table at ``table_path``."""
@@ -28,7 +28,7 @@ def start_version_stream(spark: SparkSession, log_folder: str, schema: StructTyp
         *KEY, parse_update_time("fecha_ultima_actualizacion").alias("t"))
     agg = pub.groupBy(*KEY).agg(F.max("t").alias("_latest"),
                                 F.max(F.col("t").isNull().cast("int")).alias("_untimed"))
-    table = KeyedTable(table_path, KEY)
+    table = KeyedTable(table_path, KEY, compact_every)
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: table.write(df, batch_id)))
     return start(writer, checkpoint, available_now)

@@ -43,12 +43,15 @@ def test_roster_stream_with_restart(spark):
             f"{base}/roster", f"{base}/ck")
     # Second half first: arrival order differs from stored order.
     land(as_table(spark, mat[12:], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
-    start_roster_stream(spark, f"{base}/in", *args, files_per_batch=1).awaitTermination()
+    start_roster_stream(spark, f"{base}/in", *args, files_per_batch=1, compact_every=2).awaitTermination()
     land(as_table(spark, mat[:6], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
     land(as_table(spark, mat[6:12], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
-    start_roster_stream(spark, f"{base}/in", *args, files_per_batch=1).awaitTermination()
+    start_roster_stream(spark, f"{base}/in", *args, files_per_batch=1, compact_every=2).awaitTermination()
     start_roster_stream(spark, f"{base}/in", *args).awaitTermination()  # nothing new
     assert rows(read_roster(spark, f"{base}/roster")) == expected(golden.EXPECTED_ROSTER)
+    # Snapshots were written, and reads start from the newest one.
+    from plazas.streaming.keyed import KeyedTable
+    assert KeyedTable(f"{base}/roster", ["sal_run"]).latest_snapshot(spark) is not None
 
 
 def test_funnel_stream_counts_once(spark):
@@ -72,9 +75,9 @@ def test_version_stream_keeps_late_rows(spark):
                         (None, 9, "2018-07-01", 1), (300, 5, None, 1)]
     args = (schemas.LOG_CUPO, f"{base}/versions", f"{base}/ck")
     land(as_table(spark, log[5:], golden.LOG_SCHEMA, "log_cupo"), f"{base}/in")
-    start_version_stream(spark, f"{base}/in", *args).awaitTermination()
+    start_version_stream(spark, f"{base}/in", *args, compact_every=1).awaitTermination()
     land(as_table(spark, log[:5], golden.LOG_SCHEMA, "log_cupo"), f"{base}/in")
-    start_version_stream(spark, f"{base}/in", *args).awaitTermination()
+    start_version_stream(spark, f"{base}/in", *args, compact_every=1).awaitTermination()
     got = {(r["rbd"], r["id_log_cupo"]): r["fecha_ultima_actualizacion"]
            for r in read_versions(spark, f"{base}/versions").collect()}
     import datetime as dt
@@ -92,11 +95,11 @@ def test_offer_stream_lines_before_publication(spark):
     # All lines arrive first, in two files; the log arrives later.
     land(as_table(spark, golden.FICHA[:6], golden.FICHA_SCHEMA, "ficha_cupo"), f"{base}/lines")
     land(as_table(spark, golden.FICHA[6:], golden.FICHA_SCHEMA, "ficha_cupo"), f"{base}/lines")
-    start_offer_stream(spark, f"{base}/log", *args, files_per_batch=1).awaitTermination()
+    start_offer_stream(spark, f"{base}/log", *args, files_per_batch=1, compact_every=2).awaitTermination()
     assert read_offer(spark, f"{base}/store").count() == 0
     land(as_table(spark, golden.LOG[3:], golden.LOG_SCHEMA, "log_cupo"), f"{base}/log")
     land(as_table(spark, golden.LOG[:3], golden.LOG_SCHEMA, "log_cupo"), f"{base}/log")
-    start_offer_stream(spark, f"{base}/log", *args, files_per_batch=1).awaitTermination()
+    start_offer_stream(spark, f"{base}/log", *args, files_per_batch=1, compact_every=2).awaitTermination()
     assert rows(read_offer(spark, f"{base}/store")) == expected(golden.EXPECTED_OFFER)
     batch = offer_plan.build_offer(**frames)
     assert rows(read_offer(spark, f"{base}/store")) == rows(batch)

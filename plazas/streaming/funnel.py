@@ -1,7 +1,9 @@
 """Running attrition counts of the roster rules while enrolment records
-arrive. Each micro-batch adds its stage counts and the students it found
-candidates for; the funnel sums the counts and counts distinct students,
-so replayed batches (which replace their own partition) never count twice.
+arrive. Each micro-batch writes the running totals of stages 1 to 3 (the
+previous totals plus its own counts) and the students it found candidates
+for; the funnel reads the latest totals and counts the distinct students.
+Replayed batches replace their own partition and read only earlier
+batches, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -15,20 +17,21 @@ from plazas.plans import reports
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
 from plazas.streaming.files import start, stream_files
-from plazas.streaming.keyed import BATCH, KeyedTable
+from plazas.streaming.keyed import KeyedTable
 
 
 class FunnelStore:
-    def __init__(self, path: str):
-        self.counts = KeyedTable(f"{path.rstrip('/')}/counts", ["stage"])
-        self.students = KeyedTable(f"{path.rstrip('/')}/students", ["sal_run"])
+    def __init__(self, path: str, compact_every: int | None = None):
+        self.totals = KeyedTable(f"{path.rstrip('/')}/totals", ["stage"])
+        self.students = KeyedTable(f"{path.rstrip('/')}/students", ["sal_run"], compact_every)
 
 
 def start_funnel_stream(spark: SparkSession, records_folder: str, schema: StructType,
                         codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
                         store_path: str, checkpoint: str, available_now: bool = True,
-                        files_per_batch: int | None = None, rules: Rules = RULES) -> StreamingQuery:
-    store = FunnelStore(store_path)
+                        files_per_batch: int | None = None, rules: Rules = RULES,
+                        compact_every: int = 50) -> StreamingQuery:
+    store = FunnelStore(store_path, compact_every)
     roster_plan.require_level_lookup(codigos)  # validate before the first batch
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -37,14 +40,20 @@ def start_funnel_stream(spark: SparkSession, records_folder: str, schema: Struct
             parsed = roster_plan.with_parsed_dates(records.select("fecha_retiro", "cod_ens"), rules)
             first = parsed.agg(F.count(F.lit(1)).alias("s1"),
                                F.count(F.when(roster_plan.is_active_regular(rules), 1)).alias("s2"))
-            cands = roster_plan.candidate_places(records, codigos, fusiones, offer, rules)
+            cands = roster_plan.candidate_places(records, codigos, fusiones, offer, rules).select(
+                "sal_run").persist()
             n3 = cands.agg(F.count(F.lit(1)).alias("s3"))
             stages = first.select(F.inline(F.array(
                 F.struct(F.lit(1).alias("stage"), F.col("s1").alias("n")),
                 F.struct(F.lit(2).alias("stage"), F.col("s2").alias("n")))))
             stages = stages.unionByName(n3.select(F.lit(3).alias("stage"), F.col("s3").alias("n")))
-            store.counts.write(stages, batch_id)
-            store.students.write(cands.select("sal_run").distinct(), batch_id)
+            if store.totals.exists(spark):
+                earlier = store.totals.read(spark, before=batch_id).withColumnRenamed("n", "_before")
+                stages = stages.join(earlier, "stage", "left").select(
+                    "stage", (F.col("n") + F.coalesce(F.col("_before"), F.lit(0))).alias("n"))
+            store.totals.write(stages.select("stage", F.col("n").cast("long")), batch_id)
+            store.students.write(cands.distinct(), batch_id)
+            cands.unpersist()
         finally:
             records.unpersist()
 
@@ -56,9 +65,8 @@ def start_funnel_stream(spark: SparkSession, records_folder: str, schema: Struct
 def read_funnel(spark: SparkSession, store_path: str) -> DataFrame:
     """The four funnel rows over everything processed so far."""
     store = FunnelStore(store_path)
-    counts = (store.counts.history(spark).groupBy("stage")
-              .agg(F.sum("n").cast("long").alias("registros")))
-    students = store.students.history(spark).drop(BATCH)
+    counts = store.totals.read(spark).select("stage", F.col("n").alias("registros"))
+    students = store.students.read(spark)
     last = students.agg(reports.student_groups().alias("registros")).select(
         F.lit(4).alias("stage"), "registros")
     out = counts.unionByName(last)

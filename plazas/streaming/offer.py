@@ -38,7 +38,7 @@ LINE_COLUMNS = ("rbd", "id_log_cupo", "id_sede_anexo", "cod_ens", "cod_gra", "co
 class OfferStore:
     def __init__(self, path: str, compact_every: int | None = None):
         base = path.rstrip("/")
-        self.published = KeyedTable(f"{base}/published", ["id_log_cupo"])
+        self.published = KeyedTable(f"{base}/published", ["id_log_cupo"], compact_every)
         self.lines = KeyedTable(f"{base}/lines", [])
         self.offer = KeyedTable(f"{base}/offer", list(offer_plan.OFFER_KEY), compact_every)
 
@@ -72,7 +72,7 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
                  rules: Rules) -> None:
     published_now = offer_plan.published_ids(rows.where(F.col("_kind") == "log"), rules)
     if store.published.exists(spark):
-        earlier_ids = store.published.history(spark, before=batch_id).select("id_log_cupo")
+        earlier_ids = store.published.read(spark, before=batch_id).select("id_log_cupo")
     else:
         earlier_ids = spark.createDataFrame([], "id_log_cupo long")
     fresh = published_now.join(earlier_ids, "id_log_cupo", "left_anti").persist()

@@ -60,9 +60,10 @@ def test_funnel_stream_counts_once(spark):
     args = (schemas.MATRICULA, frames["codigos"], frames["fusiones"], frames["offer"],
             f"{base}/funnel", f"{base}/ck")
     land(as_table(spark, golden.MATRICULA[:10], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
-    start_funnel_stream(spark, f"{base}/in", *args).awaitTermination()
-    land(as_table(spark, golden.MATRICULA[10:], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
-    start_funnel_stream(spark, f"{base}/in", *args).awaitTermination()
+    start_funnel_stream(spark, f"{base}/in", *args, compact_every=1).awaitTermination()
+    land(as_table(spark, golden.MATRICULA[10:16], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
+    land(as_table(spark, golden.MATRICULA[16:], golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
+    start_funnel_stream(spark, f"{base}/in", *args, files_per_batch=1, compact_every=1).awaitTermination()
     start_funnel_stream(spark, f"{base}/in", *args).awaitTermination()
     got = [r["registros"] for r in read_funnel(spark, f"{base}/funnel").orderBy("stage").collect()]
     assert got == golden.EXPECTED_FUNNEL

@@ -50,8 +50,21 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the current rows as of ``batch_id`` as a snapshot."""
-        current = self.read(spark, before=batch_id + 1)
-        current.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT}={batch_id}")
+        self.write_snapshot(self.read(spark, before=batch_id + 1), batch_id)
+
+    def write_snapshot(self, df: DataFrame, batch_id: int) -> None:
+        """Store ``df`` as the table's rows as of ``batch_id``."""
+        df.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT}={batch_id}")
+
+    def since_snapshot(self, spark: SparkSession, before: int) -> DataFrame:
+        """The newest snapshot before ``before`` and every batch row after it
+        (all batches when there is no snapshot), without the batch id."""
+        rows = self.history(spark, before)
+        snapshot = self.latest_snapshot(spark, before)
+        if snapshot is None:
+            return rows.drop(BATCH)
+        base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT}={snapshot}")
+        return rows.where(F.col(BATCH) > snapshot).drop(BATCH).unionByName(base)
 
     @staticmethod
     def _listing(spark: SparkSession, folder: str) -> list[str]:

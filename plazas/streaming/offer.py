@@ -28,7 +28,7 @@ from plazas.operators import first_per_key
 from plazas.plans import offer as offer_plan
 from plazas.rules import RULES, Rules
 from plazas.streaming.files import start, stream_files
-from plazas.streaming.keyed import BATCH, KeyedTable
+from plazas.streaming.keyed import KeyedTable
 from plazas.streaming.roster import arrival_order
 
 LINE_COLUMNS = ("rbd", "id_log_cupo", "id_sede_anexo", "cod_ens", "cod_gra", "cod_esp",
@@ -40,6 +40,7 @@ class OfferStore:
         base = path.rstrip("/")
         self.published = KeyedTable(f"{base}/published", ["id_log_cupo"], compact_every)
         self.lines = KeyedTable(f"{base}/lines", [])
+        self.compact_every = compact_every
         self.offer = KeyedTable(f"{base}/offer", list(offer_plan.OFFER_KEY), compact_every)
 
 
@@ -87,7 +88,7 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
     candidates = new_lines.join(known, "id_log_cupo", "left_semi")
     # Stored lines only matter for ids this batch publishes for the first time.
     if store.lines.exists(spark) and not fresh.isEmpty():
-        old_lines = store.lines.history(spark, before=batch_id).drop(BATCH)
+        old_lines = store.lines.since_snapshot(spark, before=batch_id)
         candidates = candidates.unionByName(old_lines.join(fresh, "id_log_cupo", "left_semi"))
 
     lines = offer_plan.with_campus(candidates, anexo, rules, rows=sizes["anexo_sede"])
@@ -104,6 +105,12 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
                                  offer_plan.survivor_order())
     store.offer.write(best_new, batch_id)
     fresh.unpersist()
+    if store.compact_every and (batch_id + 1) % store.compact_every == 0:
+        # Lines whose id is already published can never be candidates again;
+        # the snapshot keeps only the others.
+        waiting = store.lines.since_snapshot(spark, before=batch_id + 1).join(
+            store.published.read(spark, before=batch_id + 1), "id_log_cupo", "left_anti")
+        store.lines.write_snapshot(waiting, batch_id)
 
 
 def read_offer(spark: SparkSession, store_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.functions import administration_label, format_count, region_label
-from plazas.operators import null_safe_join, ranked_counts
+from plazas.operators import null_safe_join, ranked_counts, sized_broadcast
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES
@@ -287,3 +287,24 @@ def offer_by_level(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("rbd").alias("colegios"),
         F.count(F.lit(1)).alias("cursos"),
         F.sum("total_cupos").cast("long").alias("cupos"))
+
+
+def unplaced_by_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin school, its eligible continuing students (active, regular,
+    old enough, known level) and how many of them find no offered place at
+    their next level through that school (its own offer or its successor's).
+    Shows where next year's offer falls short of continuing students."""
+    tables = TableFolder(spark, folder)
+    i = roster_plan.roster_inputs(tables)
+    sizes = roster_plan.roster_lookup_sizes(i["codigos"], i["fusiones"], i["offer"])
+    eligible = roster_plan.eligible(i["mat"], i["codigos"], rows=sizes["codigos_nivel"])
+    moved = roster_plan.with_target_school(eligible.where(F.col("sal_run").isNotNull()),
+                                           i["fusiones"], rows=sizes["fusiones"])
+    pairs = roster_plan.offer_pairs_of(i["offer"]).withColumn("_offered", F.lit(1))
+    flagged = moved.join(sized_broadcast(pairs, sizes["offer_pairs"]), [SCHOOL, LEVEL], "left")
+    per_student = flagged.groupBy("rbd", "sal_run").agg(
+        F.max(F.coalesce(F.col("_offered"), F.lit(0))).alias("_placed"))
+    return per_student.groupBy("rbd").agg(
+        F.count(F.lit(1)).alias("estudiantes"),
+        F.count(F.when(F.col("_placed") == 0, 1)).alias("sin_oferta"),
+    ).withColumn("tasa_sin_oferta", F.col("sin_oferta").cast("double") / F.col("estudiantes"))

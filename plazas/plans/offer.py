@@ -14,7 +14,7 @@ the course key, for the survivor step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plazas.functions import catalogue_specialty, parse_number, specialty_code, strict_long
@@ -248,3 +248,31 @@ def participating_lines(spark: SparkSession, folder: str) -> DataFrame:
     process: the lines the survivor step chooses from."""
     lines = candidate_offer_lines(**offer_inputs(TableFolder(spark, folder)))
     return lines.select("rbd", "id_log_cupo", "cod_curso", "cod_nivel", "cupos")
+
+
+def seat_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How declared seats of each course change from one published
+    declaration to the next.
+
+    Lines of published declarations with a seat number (any value, zero
+    included), campus and specialty cleaned and matched to the catalogue,
+    of participating schools. Per course and declaration the line stored
+    last counts; each declaration after the first is listed with the
+    previous declaration's id and seats, when the seats differ."""
+    i = offer_inputs(TableFolder(spark, folder))
+    sizes = offer_lookup_sizes(i["anexo"], i["admi"], i["coles"], i["log"])
+    lines = published_lines(i["ficha"], i["log"], rows=sizes["published_ids"])
+    lines = with_campus(lines, i["anexo"], rows=sizes["anexo_sede"])
+    lines = with_specialty(with_seats(lines).where(F.col("cupos").isNotNull()))
+    lines = match_catalogue(lines, i["admi"], rows=sizes["admi_curso"])
+    lines = participating(lines, i["coles"], rows=sizes["coles"])
+    per_declaration = first_per_key(lines, (*OFFER_KEY, "id_log_cupo"), [F.col(ORDINAL).desc()])
+    w = Window.partitionBy(*OFFER_KEY).orderBy("id_log_cupo")
+    seq = per_declaration.select(
+        *OFFER_KEY, "id_log_cupo", F.col("cupos").alias("cupos"),
+        F.lag("id_log_cupo").over(w).alias("id_log_cupo_anterior"),
+        F.lag("cupos").over(w).alias("cupos_anteriores"))
+    return seq.where(F.col("id_log_cupo_anterior").isNotNull()
+                     & (F.col("cupos") != F.col("cupos_anteriores"))).select(
+        *OFFER_KEY, "id_log_cupo_anterior", "cupos_anteriores", "id_log_cupo", "cupos",
+        (F.col("cupos") - F.col("cupos_anteriores")).alias("cambio"))

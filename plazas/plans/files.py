@@ -23,6 +23,7 @@ from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
 from plazas.session import checkpoint_dir
 from plazas.sources.delimited import read_delimited, write_delimited
+from plazas.sources.tables import ORDINAL
 
 log = logging.getLogger("plazas")
 
@@ -45,6 +46,10 @@ TEXT_COLUMNS = {"fecha_ultima_actualizacion", "cod_esp", "total_cupos", "fecha_i
                 "fecha_retiro", "sal_fec_nac"}
 ORDERED_FILES = {"ficha_cupo", "matricula"}
 
+# What the survivor step needs from each candidate place.
+CANDIDATE_COLUMNS = ("sal_run", RULES.school_column, RULES.level_column, "fecha_incorporacion",
+                     ORDINAL)
+
 
 def read_extract(spark: SparkSession, name: str, path: str, rules: Rules = RULES) -> DataFrame:
     """One extract with the columns the run needs, integers typed."""
@@ -86,8 +91,10 @@ def run_files(spark: SparkSession, inputs: Mapping[str, str], out_dir: str,
     mat = t["matricula"]
     n_raw = mat.count()
     log.info("[enrolment_raw] -> %d rows", n_raw)
-    cands = roster_plan.candidate_places(mat, t["codigos_nivel"], t["fusiones"], t["oferta_test"],
-                                         rules)
+    # Candidate places are written once (a few narrow columns) so their count
+    # and the survivor step read that copy instead of parsing the file again.
+    cands = _materialise(roster_plan.candidate_places(
+        mat, t["codigos_nivel"], t["fusiones"], t["oferta_test"], rules).select(*CANDIDATE_COLUMNS))
     n_cands = cands.count()
     log.info("[enrolment_candidates] -> %d rows", n_cands)
     roster = _materialise(roster_plan.best_places(cands, rules).select(
@@ -119,8 +126,9 @@ def run_roster(spark: SparkSession, folder: str, out_path: str, offer: DataFrame
     inputs = roster_plan.roster_inputs(TableFolder(spark, folder), offer=offer)
     n_raw = inputs["mat"].count()
     log.info("[enrolment_raw] -> %d rows", n_raw)
-    cands = roster_plan.candidate_places(inputs["mat"], inputs["codigos"], inputs["fusiones"],
-                                         inputs["offer"], rules)
+    cands = _materialise(roster_plan.candidate_places(
+        inputs["mat"], inputs["codigos"], inputs["fusiones"], inputs["offer"], rules
+    ).select(*CANDIDATE_COLUMNS))
     n_cands = cands.count()
     log.info("[enrolment_candidates] -> %d rows", n_cands)
     roster = _materialise(roster_plan.best_places(cands, rules).select(

@@ -162,3 +162,10 @@ def test_sink_roundtrip_random_text(spark, folder):
         assert back == dict(rows)
 
     check()
+
+
+def test_file_ordinal_is_compact(spark, folder):
+    """The stored-order column carries numbers only, so it is cheap to shuffle."""
+    path = write(folder, "o.csv", "a|b\n1|x\n2|y\n")
+    df = read_delimited(spark, path, ordered=True)
+    assert dict(df.dtypes)[ORDINAL] == "struct<file:bigint,split:bigint,line:bigint>"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.functions import administration_label, format_count, region_label
-from plazas.operators import null_safe_join, ranked_counts, sized_broadcast
+from plazas.operators import first_per_key, null_safe_join, ranked_counts, sized_broadcast
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES
@@ -253,24 +253,48 @@ def exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_supplied_vs_built(spark: SparkSession, folder: str) -> DataFrame:
     """Students whose guaranteed place differs between the supplied offer
-    file and the job's own offer."""
-    supplied = roster_plan.guaranteed_roster(spark, folder).select(
-        "sal_run", F.col(SCHOOL).alias("rbd_2019_supplied"),
-        F.col(LEVEL).alias("cod_nivel_2019_supplied"))
-    built = roster_plan.chained_roster(spark, folder).select(
-        F.col("sal_run").alias("_run"), F.col(SCHOOL).alias("rbd_2019_built"),
-        F.col(LEVEL).alias("cod_nivel_2019_built"))
-    j = supplied.join(built, supplied["sal_run"].eqNullSafe(built["_run"]), "full_outer")
+    file and the job's own offer.
+
+    Both rosters come from one pass over the enrolment table: each eligible,
+    merger-mapped record is flagged for the supplied and the built offer,
+    fanned out once per offer that has its place, reduced to one survivor
+    per (offer, student), and one aggregation per student (NULL ids as one
+    student) sets the two results side by side."""
+    tables = TableFolder(spark, folder)
+    inputs = roster_plan.roster_inputs(tables)
+    built = roster_plan.materialised_offer(tables)
+    sizes = roster_plan.roster_lookup_sizes(inputs["codigos"], inputs["fusiones"], inputs["offer"])
+    moved = roster_plan.with_target_school(
+        roster_plan.eligible(inputs["mat"], inputs["codigos"], rows=sizes["codigos_nivel"]),
+        inputs["fusiones"], rows=sizes["fusiones"])
+    keys = [SCHOOL, LEVEL]
+    supplied_pairs = roster_plan.offer_pairs_of(inputs["offer"]).withColumn("_supplied", F.lit(True))
+    built_pairs = roster_plan.offer_pairs_of(built).withColumn("_built", F.lit(True))
+    flagged = (moved.join(sized_broadcast(supplied_pairs, sizes["offer_pairs"]), keys, "left")
+               .join(sized_broadcast(built_pairs, roster_plan.offer_pairs_of(built).count()), keys,
+                     "left"))
+    sides = flagged.withColumn("_side", F.explode(F.array(
+        F.when(F.col("_supplied"), F.lit("supplied")), F.when(F.col("_built"), F.lit("built"))
+    ))).where(F.col("_side").isNotNull())
+    best = first_per_key(sides, ["_side", "sal_run"], roster_plan.roster_order())
+
+    def side(name: str, col: str):
+        return F.max(F.when(F.col("_side") == name, F.col(col)))
+
+    both = best.groupBy("sal_run").agg(
+        side("supplied", SCHOOL).alias("rbd_2019_supplied"),
+        side("supplied", LEVEL).alias("cod_nivel_2019_supplied"),
+        side("built", SCHOOL).alias("rbd_2019_built"),
+        side("built", LEVEL).alias("cod_nivel_2019_built"))
     in_s = F.col("rbd_2019_supplied").isNotNull()
     in_b = F.col("rbd_2019_built").isNotNull()
     status = (F.when(in_s & ~in_b, "only_supplied").when(in_b & ~in_s, "only_built")
               .when(~F.col("rbd_2019_supplied").eqNullSafe(F.col("rbd_2019_built"))
                     | ~F.col("cod_nivel_2019_supplied").eqNullSafe(F.col("cod_nivel_2019_built")),
                     "changed"))
-    return j.select(
-        F.when(in_s, F.col("sal_run")).otherwise(F.col("_run")).alias("sal_run"),
-        "rbd_2019_supplied", "cod_nivel_2019_supplied", "rbd_2019_built", "cod_nivel_2019_built",
-        status.alias("status")).where(F.col("status").isNotNull())
+    return both.select("sal_run", "rbd_2019_supplied", "cod_nivel_2019_supplied",
+                       "rbd_2019_built", "cod_nivel_2019_built",
+                       status.alias("status")).where(F.col("status").isNotNull())
 
 
 def roster_by_commune(spark: SparkSession, folder: str) -> DataFrame:

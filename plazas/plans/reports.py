@@ -13,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.functions import administration_label, format_count, region_label
-from plazas.operators import first_per_key, null_safe_join, ranked_counts, sized_broadcast
+from plazas.functions import administration_label, format_count, latest_birth_for_age, region_label
+from plazas.operators import (
+    checked_lookup,
+    first_per_key,
+    null_safe_join,
+    ranked_counts,
+    sized_broadcast,
+)
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES
@@ -195,17 +201,46 @@ def offer_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def school_continuity_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of each school's active regular students that keep a place."""
+    """Share of each school's active regular students that keep a place.
+
+    A student keeps a place when any of their records is a candidate place,
+    so no roster is built: each record is flagged (active at its school,
+    candidate anywhere), one aggregation per student id gathers the flag and
+    the few schools where the student is active, and a second one counts per
+    school. Schools whose only active records lack a student id keep a row
+    with no students."""
     tables = TableFolder(spark, folder)
-    mat = tables.table("matricula").select("sal_run", "rbd", "fecha_retiro", "cod_ens")
-    active = roster_plan.active_regular(mat).select("rbd", "sal_run").distinct()
-    kept = roster_plan.guaranteed_roster(spark, folder).where(
-        F.col("sal_run").isNotNull()).select("sal_run", F.lit(1).alias("_kept"))
-    flagged = active.join(kept, "sal_run", "left")
-    agg = flagged.groupBy("rbd").agg(
-        F.count("sal_run").alias("estudiantes"),
-        F.count(F.when(F.col("sal_run").isNotNull() & F.col("_kept").isNotNull(), 1)).alias("con_cupo"))
-    return agg.withColumn(
+    rules = RULES
+    i = roster_plan.roster_inputs(tables)
+    sizes = roster_plan.roster_lookup_sizes(i["codigos"], i["fusiones"], i["offer"])
+    mat = roster_plan.with_parsed_dates(i["mat"].select(
+        "sal_run", "rbd", "fecha_retiro", "cod_ens", "cod_gra", "sal_fec_nac"))
+    levels = roster_plan.level_lookup(i["codigos"]).withColumnRenamed("cod_nivel", "_lvl")
+    withlvl = checked_lookup(mat, levels, ["cod_ens", "cod_gra"], "codigos_nivel", how="left",
+                             rows=sizes["codigos_nivel"])
+    active = roster_plan.is_active_regular(rules)
+    latest = latest_birth_for_age(rules.cutoff, rules.min_age)
+    eligible = active & (F.col("sal_fec_nac") <= F.lit(latest)) & (F.col("_lvl") >= rules.min_level)
+    staged = withlvl.select("sal_run", "rbd", F.coalesce(active, F.lit(False)).alias("_active"),
+                            F.coalesce(eligible, F.lit(False)).alias("_eligible"),
+                            (F.col("_lvl") + rules.promotion).alias(LEVEL))
+    moved = null_safe_join(staged, sized_broadcast(roster_plan.merger_lookup(i["fusiones"]),
+                                                   sizes["fusiones"]), ["rbd"], "left")
+    moved = moved.withColumn(SCHOOL, F.coalesce(F.col("_successor"), F.col("rbd")))
+    pairs = roster_plan.offer_pairs_of(i["offer"]).withColumn("_offered", F.lit(True))
+    flagged = moved.join(sized_broadcast(pairs, sizes["offer_pairs"]), [SCHOOL, LEVEL], "left")
+    candidate = F.col("_eligible") & F.col("_offered").isNotNull()
+    students = (flagged.where(F.col("sal_run").isNotNull()).groupBy("sal_run").agg(
+        F.max(candidate).alias("_placed"),
+        F.collect_set(F.when(F.col("_active"), F.col("rbd"))).alias("_schools")))
+    per_school = students.select(F.explode("_schools").alias("rbd"), "_placed").groupBy("rbd").agg(
+        F.count(F.lit(1)).alias("estudiantes"),
+        F.count(F.when(F.col("_placed"), 1)).alias("con_cupo"))
+    schools = staged.where(F.col("_active")).select("rbd").distinct()
+    out = schools.join(per_school, "rbd", "left").select(
+        "rbd", F.coalesce(F.col("estudiantes"), F.lit(0)).cast("long").alias("estudiantes"),
+        F.coalesce(F.col("con_cupo"), F.lit(0)).cast("long").alias("con_cupo"))
+    return out.withColumn(
         "tasa", F.when(F.col("estudiantes") > 0,
                        F.col("con_cupo").cast("double") / F.col("estudiantes")))
 
@@ -220,8 +255,6 @@ def exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
     One pass over the enrolment table: each record gets the number of rules
     it passes in order (the fourth only through a merger target whose level
     is offered), and one aggregation per student keeps the best record."""
-    from plazas.operators import checked_lookup
-
     tables = TableFolder(spark, folder)
     rules = RULES
     mat = roster_plan.with_parsed_dates(tables.table("matricula").select(

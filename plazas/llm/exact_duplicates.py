@@ -51,12 +51,6 @@ def exact_duplicates(documents: DataFrame, salts: int = 32,
         "digest")
 
 
-def without_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of every distinct text, all columns kept."""
-    kept = exact_duplicates(documents).filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-
-
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one exactly, and which row stays."""
     return exact_duplicates(TableFolder(spark, folder)["documents"]).withColumnRenamed(

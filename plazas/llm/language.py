@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.llm.samples import fold, labelled_sample
-from plazas.llm.words import chunks
+from plazas.llm.words import chunks, plain_texts
 from plazas.sources.tables import TableFolder
 
 # ISO 639-1 codes by language family; a code not listed is a family of its own.
@@ -42,7 +42,7 @@ def family_of(language: str) -> str:
 def letter_profile(texts: pa.Array) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs and triples, per text."""
     rows = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for i, text in enumerate(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))):
+    for i, text in enumerate(pc.utf8_lower(plain_texts(texts))):
         raw = _LETTER[np.frombuffer(text.as_buffer(), np.uint8)]
         pairs = (raw[1:] << 8) + raw[:-1]
         triples = (pairs[1:] << 8) + raw[:-2]

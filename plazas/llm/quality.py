@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plazas.llm.boosting import Trees, fit_trees
 from plazas.llm.samples import fold, labelled_sample
-from plazas.llm.words import chunks, split_words
+from plazas.llm.words import chunks, plain_texts, split_words
 from plazas.sources.tables import TableFolder
 
 # Kinds of bytes that are counted; the last is everything else, non-ASCII text above all.
@@ -26,7 +26,7 @@ for _i, _bytes in enumerate(BYTE_KINDS):
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row of statistics per text: its size, the shares of byte kinds, and
     how varied its words, word pairs and lines are. NULL counts as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = plain_texts(texts)
     words = split_words(texts, lower=False)
     length = pc.binary_length(words.vocabulary).to_numpy()[words.codes].astype(np.float32)
     kinds = len(BYTE_KINDS) + 1

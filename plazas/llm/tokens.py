@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from plazas.llm.words import split_words
+from plazas.llm.words import Words, split_words
 
 CACHED_WORDS = 1_000_000
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -60,7 +60,10 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (one more entry
         than texts). NULL has none."""
-        words = split_words(texts, lower=False)
+        return self.encode_words(split_words(texts, lower=False))
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for texts that are already split."""
         vocabulary = words.vocabulary.to_pylist()
         missing = [w for w in vocabulary if w not in self.known]
         if missing:

@@ -30,10 +30,18 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
 
 
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """Large strings without NULLs in buffers of their own: Arrow's case
+    functions misread the offsets of a slice."""
+    if texts.offset:
+        texts = texts.take(pa.array(np.arange(len(texts))))
+    return pc.fill_null(texts.cast(pa.large_string()), "")
+
+
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
     """Split at ASCII white space (space and U+0009 to U+000D); NULL has no
     words. ``lower`` folds A-Z only."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = plain_texts(texts)
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -62,3 +70,40 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum ``values`` over each text's range; 0 for a text without any."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly (the SplitMix64 output function)."""
+    x = (x + np.uint64(0x9E3779B97F4A7C15)).astype(np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+_BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """64-bit hashes of large strings; the same string hashes alike everywhere."""
+    offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset:strings.offset + len(strings) + 1]
+    if not len(strings) or offsets[-1] == offsets[0]:
+        return np.zeros(len(strings), np.uint64)
+    raw = np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    starts = offsets - offsets[0]
+    place = np.arange(len(raw), dtype=np.uint64) - np.repeat(starts[:-1], np.diff(starts)).astype(np.uint64)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[raw] * mix(place), dtype=np.uint64)])
+    return mix(total[starts[1:]] - total[starts[:-1]])
+
+
+def runs_of_words(hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words that stay within one text, and the
+    index of each run's first word."""
+    count = len(hashes) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    run = np.zeros(count, np.uint64)
+    for k in range(size):
+        run = mix(run ^ hashes[k:k + count])
+    last = np.repeat(starts[1:], np.diff(starts))[:count] - size
+    first = np.flatnonzero(np.arange(count) <= last)
+    return run[first], first

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,15 +25,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``, which Spark applies when
-    the session starts. Only when no folder is set at all (a local session)
-    is a fresh temporary folder used."""
+    the session starts. A local session without one gets a fresh temporary
+    folder; on a cluster that would be a folder of one machine, so there the
+    setting is required."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plazas-checkpoint-"))
-        current = sc.getCheckpointDir()
-    return current
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="plazas-checkpoint-")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def materialise(df):

@@ -26,6 +26,7 @@ from plazas.sources.tables import TableFolder
 
 MEETINGS = 16
 BITS = 4096
+CHUNK = 4 << 20
 FANOUT = 16
 # Documents of one component in a meeting before they are dealt over several tasks.
 SLICE = 2048
@@ -61,7 +62,7 @@ def profiles(documents: DataFrame, size: int) -> DataFrame:
     """Of each text: the number of shingles, a key that equal sets share, the
     minimum hashes and a bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CHUNK):
             sets = shingle_sets(batch["text"], size)
             keys = [np.array([len(s), mix(s).sum(), mix(~s).sum()], np.uint64).tobytes() for s in sets]
             mins = [(s * _FACTORS[:, None]).min(axis=1).astype(np.int64) if len(s) else [] for s in sets]
@@ -117,25 +118,18 @@ def linked(documents: DataFrame, pairs: DataFrame, size: int, threshold: float)
     ids = materialise(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CHUNK):
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(
-                [s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())], ["id", "words"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(both >= threshold * (len(x) + len(y) - both) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                [s.view(np.int64) for s in shingle_sets(batch["text"], size)], pa.list_(pa.int64()))], ["id", "words"])
 
     found = (documents.select(F.col("doc_id").cast("long"), "text")
              .join(sized_broadcast(ids, ids.count()), "doc_id", "left_semi")
-             .select(F.col("doc_id").alias("id"), "text").mapInArrow(sets, "id long, words binary"))
+             .select(F.col("doc_id").alias("id"), "text").mapInArrow(sets, "id long, words array<long>"))
+    both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(found.select(F.col("id").alias("a"), F.col("words").alias("x")), "a")
             .join(found.select(F.col("id").alias("b"), F.col("words").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+            .filter(both + 1e-9 >= threshold * (F.size("x") + F.size("y") - both))
+            .select("a", "b"))
 
 
 def hub_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:

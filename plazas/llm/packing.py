@@ -130,7 +130,7 @@ def _packed(doc_ids: pa.Array, ids: np.ndarray, starts: np.ndarray, size: int,
 
 
 def pack_documents(documents: DataFrame, size: int = 4096, end_id: int = 2,
-                   tokenizer: str | None = None, buffer_tokens: int = 8_000_000) -> DataFrame:
+                   tokenizer: str | None = None, buffer_tokens: int = 4_000_000) -> DataFrame:
     """Lay the tokens of all ``documents`` (``doc_id``, ``text``) out in
     sequences of at most ``size`` tokens.
 

@@ -49,8 +49,8 @@ def matches(text: Column, pattern: str, kind: int, keep=lambda found: F.lit(True
 def fit_randomness(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, random against ordinary.
 
-    ``samples`` has ``value`` and ``random`` (boolean). Pairs that a sample
-    lacks count once, so without samples every ratio is 0."""
+    ``samples`` has ``value`` and ``random`` (boolean). Every character counts
+    once more than seen, so without samples every ratio is 0."""
     size = len(ALPHABET)
     pairs = (samples.filter(F.length("value") > 1)
              .select("random", F.explode(F.transform(
@@ -58,12 +58,18 @@ def fit_randomness(samples: DataFrame) -> list[float]:
                  lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
              .filter(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$"))
              .groupBy("random", "pair").count().collect())
-    count = {True: [1] * size ** 2, False: [1] * size ** 2}
+    count = {True: [0] * size ** 2, False: [0] * size ** 2}
     for random, pair, n in pairs:
         count[random][ALPHABET.index(pair[0]) * size + ALPHABET.index(pair[1])] += n
-    total = {k: [sum(c[i * size:(i + 1) * size]) for i in range(size)] for k, c in count.items()}
-    share = lambda k, i: math.log(count[k][i] / total[k][i // size])
-    return [share(True, i) - share(False, i) for i in range(size ** 2)]
+
+    def logs(own: list[int]) -> list[float]:
+        """Log of each character's share after each other one; where little is
+        known of a character, its successors are as common as they are overall."""
+        after = [sum(own[i:i + size]) for i in range(0, size ** 2, size)]
+        overall = [(sum(own[i::size]) + 1) / (sum(after) + size) for i in range(size)]
+        return [math.log((n + 10 * overall[i % size]) / (after[i // size] + 10)) for i, n in enumerate(own)]
+
+    return [r - o for r, o in zip(logs(count[True]), logs(count[False]), strict=True)]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from plazas.rules import RULES
 
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 # Date, optionally followed by a time after a blank or a 'T'.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?\z"
 
 # Optionally signed decimal with optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,9 +67,12 @@ def parse_update_time(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Text to double when it is a plain decimal or exponent number, else
-    NULL. 'NaN', '5d', blanks and words are no number."""
+    NULL. 'NaN', '5d', blanks and words are no number, nor is one too large
+    for a bigint: no count or code of the extracts is that large, and callers
+    cast the result to one."""
     text = _col(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < F.lit(2.0 ** 63)), number)
 
 
 def is_present_text(c: Column | str) -> Column:

@@ -51,12 +51,13 @@ CANDIDATE_COLUMNS = ("sal_run", RULES.school_column, RULES.level_column, "fecha_
                      ORDINAL)
 
 
-def read_extract(spark: SparkSession, name: str, path: str, rules: Rules = RULES) -> DataFrame:
+def read_extract(spark: SparkSession, name: str, path: str, rules: Rules = RULES,
+                 multiline: bool = False) -> DataFrame:
     """One extract with the columns the run needs, integers typed."""
     cols = FILE_COLUMNS[name]
     return read_delimited(spark, path, columns=cols,
                           integers=[c for c in cols if c not in TEXT_COLUMNS],
-                          rules=rules, ordered=name in ORDERED_FILES)
+                          rules=rules, ordered=name in ORDERED_FILES, multiline=multiline)
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -66,21 +67,24 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 def write_output(df: DataFrame, key: tuple[str, ...] | list[str], path: str, name: str,
                  rules: Rules = RULES) -> int:
-    """Check the output key, write the output, log and return its rows."""
+    """Check the output key, write the output sorted by it, and return its rows."""
     require_unique_output(df, key, name)
-    write_delimited(df, path, sep=rules.output_separator)
+    write_delimited(df, path, sep=rules.output_separator,
+                    order=[F.col(c).asc_nulls_last() for c in key])
     rows = df.count()
-    log.info("[%s] -> %d rows | %d columns written to %s", name, rows, len(df.columns), path)
+    log.info("%s: %d rows, one per %s, in %s", name, rows, ", ".join(key), path)
     return rows
 
 
 def run_files(spark: SparkSession, inputs: Mapping[str, str], out_dir: str,
-              rules: Rules = RULES) -> DataFrame:
+              rules: Rules = RULES, multiline: bool = False) -> DataFrame:
     """Run offer then roster from delimited files named by table in
-    ``inputs``; write ``out_dir/offer`` and ``out_dir/roster``. Returns one
+    ``inputs``; write ``out_dir/offer`` and ``out_dir/roster``, each sorted by
+    its key. Without an ``oferta_test`` file the roster uses the offer just
+    built. ``multiline`` reads files whose fields hold line breaks. Returns one
     row per logged step: offer, enrolment_raw, enrolment_candidates, roster.
     """
-    t = {name: read_extract(spark, name, path, rules) for name, path in inputs.items()}
+    t = {name: read_extract(spark, name, path, rules, multiline) for name, path in inputs.items()}
     log.info("step 1: course offer")
     offer = _materialise(offer_plan.build_offer(
         log=t["log_cupo"], ficha=t["ficha_cupo"], anexo=t["anexo_sede"],
@@ -94,7 +98,8 @@ def run_files(spark: SparkSession, inputs: Mapping[str, str], out_dir: str,
     # Candidate places are written once (a few narrow columns) so their count
     # and the survivor step read that copy instead of parsing the file again.
     cands = _materialise(roster_plan.candidate_places(
-        mat, t["codigos_nivel"], t["fusiones"], t["oferta_test"], rules).select(*CANDIDATE_COLUMNS))
+        mat, t["codigos_nivel"], t["fusiones"], t.get("oferta_test", offer), rules
+    ).select(*CANDIDATE_COLUMNS))
     n_cands = cands.count()
     log.info("[enrolment_candidates] -> %d rows", n_cands)
     roster = _materialise(roster_plan.best_places(cands, rules).select(

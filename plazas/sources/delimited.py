@@ -113,12 +113,15 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     keep the raw text, where only empty fields are NULL). ``integers`` are
     typed as bigint, failing on other text. With ``ordered`` the result
     carries ``_ord``, the stored position (file, split, line) of each row.
-    ``multiline`` allows quoted line breaks at the cost of splitting each
-    file into one task.
+    ``multiline`` allows quoted line breaks, at the cost of one task per file;
+    without it, a row that such a break cuts in two fails.
     """
     sep = detect_separator(spark, path, rules, multiline)
     names = normalize_names(header_fields(spark, path, sep, rules, multiline), path)
-    raw = _reader(spark, sep, rules.input_encoding, True, multiline).csv(path)
+    # A row with more or fewer fields than the header fails and names its file;
+    # whole rows must be parsed for that.
+    raw = (_reader(spark, sep, rules.input_encoding, True, multiline)
+           .option("mode", "FAILFAST").option("columnPruning", False).csv(path))
     if len(raw.columns) != len(names):
         raise DelimitedFileError(f"header of {path} has {len(names)} names, scan found {len(raw.columns)}")
     df = raw.toDF(*names)
@@ -166,13 +169,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = RULES.output_separator,
     """Write ``df`` as UTF-8 text with a header line, overwriting ``path``.
     Blanks around values are kept; NULL is an empty field and the empty
     string a quoted empty field. Spark writes a folder of part files;
-    ``single_file`` (for small outputs) writes one part, sorted by
-    ``order``."""
-    out = df
-    if single_file:
-        out = out.repartition(1)
-        if order:
-            out = out.sortWithinPartitions(*order)
+    ``single_file`` (for small outputs) writes one part. With ``order``, the
+    part files, read by name, hold the rows in that order."""
+    out = df.repartition(1) if single_file else df
+    if order:
+        out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

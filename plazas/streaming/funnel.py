@@ -22,7 +22,7 @@ from plazas.streaming.keyed import KeyedTable
 
 class FunnelStore:
     def __init__(self, path: str, compact_every: int | None = None):
-        self.totals = KeyedTable(f"{path.rstrip('/')}/totals", ["stage"])
+        self.totals = KeyedTable(f"{path.rstrip('/')}/totals", ["stage"], compact_every)
         self.students = KeyedTable(f"{path.rstrip('/')}/students", ["sal_run"], compact_every)
 
 

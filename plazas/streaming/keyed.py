@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from plazas.operators.survivors import first_per_key
 
 BATCH = "_batch"
-SNAPSHOT = "_snapshot"
 
 
 class KeyedTable:
@@ -25,9 +24,12 @@ class KeyedTable:
     ``read`` returns one row per key: the one from the latest batch, or the
     first under a caller's ``order``; NULL key values form their own key.
     Every ``compact_every`` batches the current rows are also written as a
-    snapshot (``snapshots/_snapshot=<id>``); reads start from the newest
-    snapshot and scan only the batches after it, so their cost does not
-    grow with the age of the stream. ``history`` returns every batch's rows.
+    snapshot, each in a folder of its own; reads start from the newest whole
+    one and scan only the batches after it, so their cost does not grow with
+    the age of the stream. A snapshot counts once its success marker is
+    there: one cut short by a failure is passed over, and a replayed batch
+    builds its snapshot from an older one. ``history`` returns every batch's
+    rows.
     """
 
     def __init__(self, path: str, key: Sequence[str], compact_every: int | None = None):
@@ -50,38 +52,46 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the current rows as of ``batch_id`` as a snapshot."""
-        self.write_snapshot(self.read(spark, before=batch_id + 1), batch_id)
+        self.write_snapshot(self.read(spark, before=batch_id + 1, base_before=batch_id), batch_id)
 
     def write_snapshot(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as the table's rows as of ``batch_id``."""
-        df.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT}={batch_id}")
+        df.write.parquet(f"{self.snapshots}/{batch_id}-{uuid4().hex}")
 
-    def since_snapshot(self, spark: SparkSession, before: int) -> DataFrame:
-        """The newest snapshot before ``before`` and every batch row after it
-        (all batches when there is no snapshot), without the batch id."""
+    def since_snapshot(self, spark: SparkSession, before: int, base_before: int | None = None) -> DataFrame:
+        """The newest snapshot before ``base_before`` (or ``before``) and every
+        batch row from there to ``before``, without the batch id."""
         rows = self.history(spark, before)
-        snapshot = self.latest_snapshot(spark, before)
+        snapshot = self.latest_snapshot(spark, before if base_before is None else base_before)
         if snapshot is None:
             return rows.drop(BATCH)
-        base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT}={snapshot}")
-        return rows.where(F.col(BATCH) > snapshot).drop(BATCH).unionByName(base)
+        batch_id, path = snapshot
+        return rows.where(F.col(BATCH) > batch_id).drop(BATCH).unionByName(spark.read.parquet(path))
 
     @staticmethod
-    def _listing(spark: SparkSession, folder: str) -> list[str]:
-        # A text reader lists files without reading them or their schema.
-        try:
-            return spark.read.format("text").load(folder).inputFiles()
-        except Exception:
+    def _folders(spark: SparkSession, folder: str) -> list[str]:
+        """Names of the folders in ``folder``; none when it does not exist.
+        Any other failure to list it is raised."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(path):
             return []
+        return [f.getPath().getName() for f in files.listStatus(path) if f.isDirectory()]
+
+    @staticmethod
+    def _whole(spark: SparkSession, folder: str) -> bool:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._listing(spark, self.batches))
+        return any(name.startswith(f"{BATCH}=") for name in self._folders(spark, self.batches))
 
-    def latest_snapshot(self, spark: SparkSession, before: int | None = None) -> int | None:
-        ids = {int(m.group(1)) for f in self._listing(spark, self.snapshots)
-               if (m := re.search(rf"{SNAPSHOT}=(\d+)", f))}
-        ids = {i for i in ids if before is None or i < before}
-        return max(ids) if ids else None
+    def latest_snapshot(self, spark: SparkSession, before: int | None = None) -> tuple[int, str] | None:
+        """Batch id and folder of the newest whole snapshot."""
+        found = sorted(((int(name.split("-")[0]), f"{self.snapshots}/{name}")
+                        for name in self._folders(spark, self.snapshots)), reverse=True)
+        return next(((i, path) for i, path in found
+                     if (before is None or i < before) and self._whole(spark, path)), None)
 
     def history(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Every stored batch row with its batch id, optionally only batches
@@ -90,12 +100,12 @@ class KeyedTable:
         return df if before is None else df.where(F.col(BATCH) < before)
 
     def read(self, spark: SparkSession, order: Sequence[Column] | None = None,
-             before: int | None = None) -> DataFrame:
+             before: int | None = None, base_before: int | None = None) -> DataFrame:
         rows = self.history(spark, before).withColumn(BATCH, F.col(BATCH).cast("long"))
-        snapshot = self.latest_snapshot(spark, before)
+        snapshot = self.latest_snapshot(spark, before if base_before is None else base_before)
         if snapshot is not None:
-            base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT}={snapshot}")
-            rows = rows.where(F.col(BATCH) > snapshot).unionByName(
-                base.withColumn(BATCH, F.lit(snapshot).cast("long")))
+            batch_id, path = snapshot
+            rows = rows.where(F.col(BATCH) > batch_id).unionByName(
+                spark.read.parquet(path).withColumn(BATCH, F.lit(batch_id).cast("long")))
         best = first_per_key(rows, self.key, list(order) if order else [F.col(BATCH).desc()])
         return best.drop(BATCH)

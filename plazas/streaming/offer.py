@@ -108,7 +108,7 @@ def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_
     if store.compact_every and (batch_id + 1) % store.compact_every == 0:
         # Lines whose id is already published can never be candidates again;
         # the snapshot keeps only the others.
-        waiting = store.lines.since_snapshot(spark, before=batch_id + 1).join(
+        waiting = store.lines.since_snapshot(spark, before=batch_id + 1, base_before=batch_id).join(
             store.published.read(spark, before=batch_id + 1), "id_log_cupo", "left_anti")
         store.lines.write_snapshot(waiting, batch_id)
 

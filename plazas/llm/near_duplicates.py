@@ -90,26 +90,29 @@ class Tree:
     def near(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs i < j of documents that may reach ``threshold``, and how many
         shingles they surely differ by."""
-        count = len(self.levels[-1][2])
-        i, j = np.triu_indices(count)
-        for level in range(len(self.levels) - 1, -1, -1):
+        share, step = threshold / (1 + threshold), np.arange(FANOUT)
+        work, found = [(len(self.levels) - 1, *np.triu_indices(len(self.levels[-1][2])))], []
+        while work:
+            level, i, j = work.pop()
             some, every, low, high = self.levels[level]
             only_i = np.bitwise_count(every[i] & ~some[j]).sum(axis=1, dtype=np.int64)
             only_j = np.bitwise_count(every[j] & ~some[i]).sum(axis=1, dtype=np.int64)
             # |A and B| >= t (|A| + |B|) / (1 + t), so A has at most |A| minus that on its own.
-            share = threshold / (1 + threshold)
             kept = ((only_i <= high[i] - share * (high[i] + low[j]) + 1e-6)
                     & (only_j <= high[j] - share * (high[j] + low[i]) + 1e-6))
             i, j, apart = i[kept], j[kept], (only_i + only_j)[kept]
-            if level:
-                below = len(self.levels[level - 1][2])
-                step = np.arange(FANOUT)
-                i, j = (np.repeat(i * FANOUT, FANOUT ** 2) + np.tile(np.repeat(step, FANOUT), len(i)),
-                        np.repeat(j * FANOUT, FANOUT ** 2) + np.tile(step, FANOUT * len(j)))
-                inside = (i <= j) & (i < below) & (j < below)
-                i, j = i[inside], j[inside]
-        apart = apart[i < j]
-        return i[i < j], j[i < j], apart
+            if not level:
+                found.append((i[i < j], j[i < j], apart[i < j]))
+                continue
+            below = len(self.levels[level - 1][2])
+            # A few node pairs at a time, so that memory doesn't follow the number of pairs.
+            for a in range(0, len(i), 64):
+                x = (i[a:a + 64, None, None] * FANOUT + step[:, None] + 0 * step).ravel()
+                y = (j[a:a + 64, None, None] * FANOUT + step + 0 * step[:, None]).ravel()
+                inside = (x <= y) & (x < below) & (y < below)
+                work.append((level - 1, x[inside], y[inside]))
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True)) if found else (
+            np.zeros(0, np.int64),) * 3
 
 
 def linked(documents: DataFrame, pairs: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -163,7 +166,7 @@ def remaining_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, thres
            .select(F.xxhash64("k", "m", "part").alias("meeting"), "id", "component", "n", "bits"))
 
     def meet(ids, component, n, bits):
-        order = np.lexsort((n, component))
+        order = np.lexsort((component, n))
         i, j, apart = Tree(bits[order], n[order]).near(threshold)
         i, j = order[i], order[j]
         split = component[i] != component[j]

@@ -148,9 +148,10 @@ def hub_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, threshold: float,
-                    best_only: bool) -> DataFrame:
+                    closest_only: bool) -> DataFrame:
     """Pairs in different components that meet and may reach ``threshold``;
-    with ``best_only``, the closest of each two components in a meeting."""
+    with ``closest_only``, just the pair that links each component of a meeting
+    to its closest neighbour there."""
     own = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = own.groupBy("k", "m").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
@@ -171,11 +172,12 @@ def remaining_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, thres
         i, j = order[i], order[j]
         split = component[i] != component[j]
         i, j, apart = i[split], j[split], apart[split]
-        if best_only and len(i):
-            low, high = np.minimum(component[i], component[j]), np.maximum(component[i], component[j])
-            closest = np.lexsort((apart, high, low))
-            first = np.r_[True, (np.diff(low[closest]) != 0) | (np.diff(high[closest]) != 0)]
-            i, j = i[closest[first]], j[closest[first]]
+        if closest_only and len(i):
+            own, pair = np.concatenate([component[i], component[j]]), np.tile(np.arange(len(i)), 2)
+            by_distance = np.lexsort((np.tile(apart, 2), own))
+            first = np.r_[True, np.diff(own[by_distance]) != 0]
+            chosen = np.unique(pair[by_distance[first]])
+            i, j = i[chosen], j[chosen]
         return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,9 +230,15 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5)
     members = materialise(members.join(hubs, ["k", "m"]).drop("together"))
 
     links = materialise(linked(documents, hub_pairs(members, first), size, threshold))
-    for best_only in (True, False):
-        pairs = remaining_pairs(members, first, components(links), threshold, best_only)
-        links = materialise(links.unionAll(linked(documents, pairs, size, threshold)))
+    # Groups first grow by closest neighbours, so few pairs are left for the exhaustive pass.
+    closest_only = True
+    while True:
+        pairs = remaining_pairs(members, first, components(links), threshold, closest_only)
+        new = materialise(linked(documents, pairs, size, threshold))
+        links = materialise(links.unionAll(new))
+        if not closest_only:
+            break
+        closest_only = not new.isEmpty()
     found = components(links)
     classes = classes.join(found, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     return sets.join(classes, "key", "left").select(

@@ -7,7 +7,7 @@ ids are its words' ids one after the other.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from plazas.llm.words import Words, split_words
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -26,7 +26,7 @@ def tokenizer_file(path: str | None) -> str:
 
 
 class WordTokens:
-    """Remembers the ids of up to a million words per Python worker."""
+    """Remembers the ids (32-bit, as bytes) of many words per Python worker."""
 
     _of_path: dict[str, WordTokens] = {}
 
@@ -34,7 +34,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str | None) -> WordTokens:
@@ -50,12 +50,12 @@ class WordTokens:
         for word in words:
             # Normalising and splitting leave plain letters as one lower-case unit.
             if word.isascii() and word.isalpha():
-                self.known[word] = [t.id for t in self.model.tokenize(word.lower())]
+                self.known[word] = array("i", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
             else:
                 mixed.append(word)
         for word, coded in zip(mixed, self.tokenizer.encode_batch_fast(
                 mixed, add_special_tokens=False), strict=True):
-            self.known[word] = coded.ids
+            self.known[word] = array("i", coded.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (one more entry
@@ -71,8 +71,8 @@ class WordTokens:
             if len(missing) < len(vocabulary) and len(self.known) == len(missing):
                 self._learn([w for w in vocabulary if w not in self.known])
         ids = [self.known[w] for w in vocabulary]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         first = np.cumsum(sizes) - sizes
         counts = sizes[words.codes]
         ends = np.concatenate([[0], np.cumsum(counts)])

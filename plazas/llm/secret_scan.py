@@ -29,21 +29,19 @@ SPANS = "array<struct<start:int,kind:int,end:int>>"
 def matches(text: Column, pattern: str, kind: int, keep=lambda found: F.lit(True)) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end), in characters.
     A match starts after the gaps and matches before it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-
-    def place(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(gaps, i))
-        hit = F.get(found, i)
-        end = start + F.length(hit)
+    # Each search is an argument of the fold, so it runs once per text and not once per match.
+    hits = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                                 F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text")),
+                    lambda found: found["text"].isNotNull())
+
+    def place(state: Column, found: Column) -> Column:
+        start = state["at"] + F.length(found["gap"])
+        end = start + F.length(found["text"])
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(keep(hit), F.concat(state["spans"], span))
+        return F.struct(end.alias("at"), F.when(keep(found["text"]), F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    empty = f"CAST(array() AS {SPANS})"
-    return F.when(F.size(found) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.size(found) - 1), F.expr(f"named_struct('at', 0, 'spans', {empty})"),
-        place)["spans"]).otherwise(F.expr(empty))
+    return F.aggregate(hits, F.expr(f"named_struct('at', 0, 'spans', CAST(array() AS {SPANS}))"), place)["spans"]
 
 
 def fit_randomness(samples: DataFrame) -> list[float]:

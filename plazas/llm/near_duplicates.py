@@ -28,7 +28,7 @@ MEETINGS = 16
 BITS = 4096
 CHUNK = 4 << 20
 FANOUT = 16
-# Documents of one component in a meeting before they are dealt over several tasks.
+# Documents of a meeting that go to a task together; larger meetings are dealt over several tasks.
 SLICE = 2048
 _FACTORS = mix(np.arange(MEETINGS, dtype=np.uint64)) | np.uint64(1)
 
@@ -153,16 +153,23 @@ def remaining_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, thres
     with ``closest_only``, just the pair that links each component of a meeting
     to its closest neighbour there."""
     own = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = own.groupBy("k", "m").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max_by("component", F.col("id") == F.col("hub")).alias("main"), F.count("*").alias("all")
+    mixed = own.groupBy("k", "m", "component").agg(
+        F.count("*").alias("size"), F.max(F.col("id") == F.col("hub")).alias("has_hub")
+    ).groupBy("k", "m").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("size").alias("all"),
+        F.max_by("component", "has_hub").alias("main"), F.max_by("size", "has_hub").alias("main_size")
     ).filter("low < high")
-    # The hub's component may be most of a hot meeting: deal it out, and send the others everywhere.
-    slices = F.ceil(F.col("all") / SLICE)
-    own = (own.select("k", "m", "id", "component").join(mixed, ["k", "m"])
-           .withColumn("part", F.explode(F.when(
-               F.col("component") == F.col("main"), F.array(F.pmod(F.xxhash64("id"), slices)))
-               .otherwise(F.sequence(F.lit(0).cast("long"), slices - 1))))
+    # A hot meeting is cut into slices, first those of the hub's component, then those of all others.
+    # Any two slices share a task, except two of the hub's component, which have nothing to link.
+    in_main = F.col("component") == F.col("main")
+    main_slices = F.ceil(F.col("main_size") / SLICE)
+    slices = main_slices + F.ceil((F.col("all") - F.col("main_size")) / SLICE)
+    own_slice = F.when(in_main, F.pmod(F.xxhash64("id"), main_slices)).otherwise(
+        main_slices + F.pmod(F.xxhash64("id"), slices - main_slices))
+    others = F.filter(F.sequence(F.when(in_main, main_slices).otherwise(0), slices - 1), lambda s: s != F.col("slice"))
+    own = (own.select("k", "m", "id", "component").join(mixed, ["k", "m"]).withColumn("slice", own_slice)
+           .withColumn("part", F.explode(F.transform(others, lambda s: F.struct(
+               F.least(s, "slice").alias("low"), F.greatest(s, "slice").alias("high")))))
            .join(sets.select(F.col("doc_id").alias("id"), "n", "bits"), "id")
            .select(F.xxhash64("k", "m", "part").alias("meeting"), "id", "component", "n", "bits"))
 
@@ -231,15 +238,17 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5)
 
     links = materialise(linked(documents, hub_pairs(members, first), size, threshold))
     # Groups first grow by closest neighbours, so few pairs are left for the exhaustive pass.
-    closest_only = True
-    while True:
-        pairs = remaining_pairs(members, first, components(links), threshold, closest_only)
-        new = materialise(linked(documents, pairs, size, threshold))
-        links = materialise(links.unionAll(new))
-        if not closest_only:
-            break
-        closest_only = not new.isEmpty()
     found = components(links)
+    for closest_only in (True, False):
+        while True:
+            pairs = remaining_pairs(members, first, found, threshold, closest_only)
+            new = materialise(linked(documents, pairs, size, threshold))
+            if new.isEmpty():
+                break
+            links = links.unionAll(new)
+            found = components(links)
+            if not closest_only:
+                break
     classes = classes.join(found, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     return sets.join(classes, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

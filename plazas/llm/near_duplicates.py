@@ -25,6 +25,8 @@ from plazas.session import materialise
 from plazas.sources.tables import TableFolder
 
 MEETINGS = 16
+# Groups grow over this many of the minimum hashes; the exhaustive pass takes all.
+GROWTH_MEETINGS = 4
 BITS = 4096
 CHUNK = 4 << 20
 FANOUT = 16
@@ -241,7 +243,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5)
     found = components(links)
     for closest_only in (True, False):
         while True:
-            pairs = remaining_pairs(members, first, found, threshold, closest_only)
+            met = members.filter(f"k < {GROWTH_MEETINGS}") if closest_only else members
+            pairs = remaining_pairs(met, first, found, threshold, closest_only)
             new = materialise(linked(documents, pairs, size, threshold))
             if new.isEmpty():
                 break

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.functions import age_at, latest_birth_for_age, parse_date, strict_long
-from plazas.operators import checked_lookup, first_per_key, null_safe_join
+from plazas.operators import checked_lookup, first_per_key, null_safe_join, require_unique_output
 from plazas.operators.checks import lookup_sizes
 from plazas.operators.joins import semi_join, sized_broadcast
 from plazas.rules import RULES, Rules
@@ -205,11 +205,14 @@ def materialised_offer(tables: TableFolder) -> DataFrame:
     """The offer the job builds, written once to the checkpoint folder. The
     offer is small next to the enrolment table (bounded by schools times
     courses); reading it back, the roster counts its pairs cheaply and
-    broadcasts them into its scan stage instead of rebuilding the offer."""
-    from plazas.plans.offer import build_offer, offer_inputs
+    broadcasts them into its scan stage instead of rebuilding the offer.
+    Fails when the offer repeats a key."""
+    from plazas.plans.offer import OFFER_KEY, build_offer, offer_inputs
     from plazas.session import materialise
 
-    return materialise(build_offer(**offer_inputs(tables)))
+    offer = materialise(build_offer(**offer_inputs(tables)))
+    require_unique_output(offer, OFFER_KEY, "offer")
+    return offer
 
 
 def chained_roster(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,10 +48,10 @@ def _reader(spark: SparkSession, sep: str, encoding: str, header: bool, multilin
 
 
 def detect_separator(spark: SparkSession, path: str, rules: Rules = RULES,
-                     multiline: bool = False) -> str:
+                     multiline: bool = False, single_column: bool = False) -> str:
     """The first of ``rules.separators`` that splits the header line into
     more than one field. Raises ``DelimitedFileError`` naming the file when
-    none does or the file cannot be read."""
+    the file cannot be read, or when none does and ``single_column`` is off."""
     for sep in rules.separators:
         try:
             width = len(_reader(spark, sep, rules.input_encoding, False, multiline).csv(path).columns)
@@ -59,6 +59,8 @@ def detect_separator(spark: SparkSession, path: str, rules: Rules = RULES,
             raise DelimitedFileError(f"cannot read {path}: {e}") from e
         if width > 1:
             return sep
+    if single_column:
+        return rules.separators[0]
     raise DelimitedFileError(
         f"no separator among {', '.join(repr(s) for s in rules.separators)} splits the header of {path}")
 
@@ -108,7 +110,8 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     """Read a delimited file whose separator is one of ``rules.separators``.
 
     Names are trimmed and lower-cased; ``columns`` (normalised names) keeps
-    only those, in that order, and fails when one is missing. Fields equal
+    only those, in that order, and fails when one is missing; a file of a
+    single column is read only when it is named. Fields equal
     to a missing-value token become NULL (pass ``missing_tokens=None`` to
     keep the raw text, where only empty fields are NULL). ``integers`` are
     typed as bigint, failing on other text. With ``ordered`` the result
@@ -116,7 +119,7 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     ``multiline`` allows quoted line breaks, at the cost of one task per file;
     without it, a row that such a break cuts in two fails.
     """
-    sep = detect_separator(spark, path, rules, multiline)
+    sep = detect_separator(spark, path, rules, multiline, single_column=columns is not None)
     names = normalize_names(header_fields(spark, path, sep, rules, multiline), path)
     # A row with more or fewer fields than the header fails and names its file;
     # whole rows must be parsed for that.

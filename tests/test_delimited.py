@@ -43,6 +43,15 @@ def test_separator_is_first_that_splits_header(spark, folder):
         detect_separator(spark, os.path.join(folder, "missing.csv"))
 
 
+def test_single_column_file_is_read_when_its_column_is_named(spark, folder):
+    path = write(folder, "one.csv", "Only\n1\n2\n")
+    assert sorted(r.only for r in read_delimited(spark, path, ["only"], integers=["only"]).collect()) == [1, 2]
+    with pytest.raises(DelimitedFileError, match="other"):
+        read_delimited(spark, path, ["other"])
+    with pytest.raises(DelimitedFileError, match="no separator"):
+        read_delimited(spark, path)
+
+
 def test_headers_are_normalised_and_collisions_fail(spark, folder):
     path = write(folder, "coles.csv", "RBD , Nombre\n100,Escuela Ñandú\n200,  Liceo Peñón \n")
     df = read_delimited(spark, path, integers=["rbd"])

@@ -1,9 +1,10 @@
 """Group documents whose sets of word shingles have a Jaccard similarity of a
 threshold or more.
 
-Documents meet where they share one of sixteen minimum hashes; a pair at 0.8
-misses all of them with a probability of 7e-12. Most copies are linked to one
-hub first. What remains in a meeting is held in a signature tree, whose nodes
+Documents meet where they agree in both minimum hashes of one of twenty bands;
+a pair at 0.8 misses all of them with a probability of 1e-9. A passage that many
+documents share seldom holds both minima, so it doesn't bring them all together.
+Most copies are linked to one hub first. What remains in a meeting is held in a signature tree, whose nodes
 carry the combined bitmaps and the size range of their documents; a dual
 traversal drops every node pair whose largest possible overlap is too small.
 Pairs that survive are compared by their exact sets.
@@ -24,15 +25,15 @@ from plazas.operators.joins import sized_broadcast
 from plazas.session import materialise
 from plazas.sources.tables import TableFolder
 
-MEETINGS = 16
-# Groups grow over this many of the minimum hashes; the exhaustive pass takes all.
-GROWTH_MEETINGS = 4
+BANDS = 20
+# Groups grow over this many of the bands; the exhaustive pass takes all.
+GROWTH_BANDS = 4
 BITS = 4096
 CHUNK = 4 << 20
 FANOUT = 16
 # Documents of a meeting that go to a task together; larger meetings are dealt over several tasks.
 SLICE = 2048
-_FACTORS = mix(np.arange(MEETINGS, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(2 * BANDS, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -60,6 +61,12 @@ def bitmap(own: np.ndarray) -> np.ndarray:
     return np.packbits(flags)
 
 
+def minimum_hashes(own: np.ndarray) -> np.ndarray:
+    """The low half of each minimum, taken block by block to bound the memory of long texts."""
+    blocks = np.array_split(own, 1 + len(own) // 65536)
+    return np.min([(b * _FACTORS[:, None]).min(axis=1) for b in blocks], axis=0).astype(np.uint32).view(np.int32)
+
+
 def profiles(documents: DataFrame, size: int) -> DataFrame:
     """Of each text: the number of shingles, a key that equal sets share, the
     minimum hashes and a bitmap."""
@@ -67,14 +74,14 @@ def profiles(documents: DataFrame, size: int) -> DataFrame:
         for batch in chunks(batches, limit=CHUNK):
             sets = shingle_sets(batch["text"], size)
             keys = [np.array([len(s), mix(s).sum(), mix(~s).sum()], np.uint64).tobytes() for s in sets]
-            mins = [(s * _FACTORS[:, None]).min(axis=1).astype(np.int64) if len(s) else [] for s in sets]
+            mins = [minimum_hashes(s) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(list(map(len, sets)), pa.int64()), pa.array(keys, pa.binary()),
-                pa.array(mins, pa.list_(pa.int64())), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
+                pa.array(mins, pa.list_(pa.int32())), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
                 ["doc_id", "n", "key", "mins", "bits"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n long, key binary, mins array<long>, bits binary")
+        run, "doc_id long, n long, key binary, mins array<int>, bits binary")
 
 
 class Tree:
@@ -93,30 +100,39 @@ class Tree:
         """Pairs i < j of documents that may reach ``threshold``, and how many
         shingles they surely differ by."""
         share, step = threshold / (1 + threshold), np.arange(FANOUT)
-        work, found = [(len(self.levels) - 1, *np.triu_indices(len(self.levels[-1][2])))], []
+        top = len(self.levels) - 1
+        # A root pair above the top level, which holds at most FANOUT nodes.
+        work, found = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))], []
         while work:
             level, i, j = work.pop()
             some, every, low, high = self.levels[level]
-            only_i = np.bitwise_count(every[i] & ~some[j]).sum(axis=1, dtype=np.int64)
-            only_j = np.bitwise_count(every[j] & ~some[i]).sum(axis=1, dtype=np.int64)
+            x, y = i[:, None] * FANOUT + step, j[:, None] * FANOUT + step
+            inside = (x[:, :, None] <= y[:, None]) & (y < len(low))[:, None]
+            x, y = np.minimum(x, len(low) - 1), np.minimum(y, len(low) - 1)
+            shared_i = _shared(every[x], some[y])
+            shared_j = _shared(some[x], every[y]) if level else shared_i
+            only_i = np.bitwise_count(every[x]).sum(axis=2, dtype=np.int64)[:, :, None] - shared_i
+            only_j = np.bitwise_count(every[y]).sum(axis=2, dtype=np.int64)[:, None] - shared_j
             # |A and B| >= t (|A| + |B|) / (1 + t), so A has at most |A| minus that on its own.
-            kept = ((only_i <= high[i] - share * (high[i] + low[j]) + 1e-6)
-                    & (only_j <= high[j] - share * (high[j] + low[i]) + 1e-6))
-            i, j, apart = i[kept], j[kept], (only_i + only_j)[kept]
+            kept = (inside & (only_i <= high[x][:, :, None] - share * (high[x][:, :, None] + low[y][:, None]) + 1e-6)
+                    & (only_j <= high[y][:, None] - share * (high[y][:, None] + low[x][:, :, None]) + 1e-6))
+            pair, left, right = np.nonzero(kept)
+            i, j = x[pair, left], y[pair, right]
             if not level:
+                apart = (only_i + only_j)[kept]
                 found.append((i[i < j], j[i < j], apart[i < j]))
                 continue
-            below = len(self.levels[level - 1][2])
-            # A few node pairs at a time, so that memory doesn't follow the number of pairs.
-            for a in range(0, len(i), 64):
-                x = (i[a:a + 64, None, None] * FANOUT + step[:, None] + 0 * step).ravel()
-                y = (j[a:a + 64, None, None] * FANOUT + step + 0 * step[:, None]).ravel()
-                inside = (x <= y) & (x < below) & (y < below)
-                work.append((level - 1, x[inside], y[inside]))
+            # A few node pairs at a time, so that their bitmaps stay in the processor's cache.
+            work += [(level - 1, i[a:a + 8], j[a:a + 8]) for a in range(0, len(i), 8)]
         return tuple(np.concatenate(column) for column in zip(*found, strict=True)) if found else (
             np.zeros(0, np.int64),) * 3
 
 
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Common bits of every bitmap in ``a`` with every one in ``b``, per node pair."""
+    return np.bitwise_count(a[:, :, None] & b[:, None]).sum(axis=3, dtype=np.uint16).astype(np.int64)
+
+
 def linked(documents: DataFrame, pairs: DataFrame, size: int, threshold: float) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose exact sets reach ``threshold``."""
     pairs = materialise(pairs)
@@ -144,7 +160,7 @@ def hub_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     agree = F.size(F.filter(F.zip_with("mins", "hub_mins", lambda x, y: x == y), lambda same: same))
     return (members.filter("id <> hub").select("id", "hub").distinct()
             .join(mins, "id").join(mins.select(F.col("id").alias("hub"), F.col("mins").alias("hub_mins")), "hub")
-            .select("id", "hub", agree.alias("agree")).filter(f"agree >= {MEETINGS // 2}")
+            .select("id", "hub", agree.alias("agree")).filter(f"agree >= {BANDS}")
             .groupBy("id").agg(F.max_by("hub", F.struct("agree", "hub")).alias("b"))
             .withColumnRenamed("id", "a"))
 
@@ -233,23 +249,22 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5)
     classes = sets.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("id"))
     first = materialise(sets.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                         .filter("n > 0").dropDuplicates(["doc_id"]))
-    members = first.select(F.col("doc_id").alias("id"), F.posexplode("mins").alias("k", "m"))
+    bands = F.array(*[F.xxhash64(F.get("mins", F.lit(2 * k)), F.get("mins", F.lit(2 * k + 1))) for k in range(BANDS)])
+    members = first.select(F.col("doc_id").alias("id"), F.posexplode(bands).alias("k", "m"))
     hubs = members.groupBy("k", "m").agg(
         F.min_by("id", F.xxhash64("id", "k")).alias("hub"), F.count("*").alias("together")).filter("together > 1")
     members = materialise(members.join(hubs, ["k", "m"]).drop("together"))
 
-    links = materialise(linked(documents, hub_pairs(members, first), size, threshold))
+    found = components(linked(documents, hub_pairs(members, first), size, threshold))
     # Groups first grow by closest neighbours, so few pairs are left for the exhaustive pass.
-    found = components(links)
     for closest_only in (True, False):
         while True:
-            met = members.filter(f"k < {GROWTH_MEETINGS}") if closest_only else members
+            met = members.filter(f"k < {GROWTH_BANDS}") if closest_only else members
             pairs = remaining_pairs(met, first, found, threshold, closest_only)
             new = materialise(linked(documents, pairs, size, threshold))
             if new.isEmpty():
                 break
-            links = links.unionAll(new)
-            found = components(links)
+            found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(new))
             if not closest_only:
                 break
     classes = classes.join(found, "id", "left").select("key", F.coalesce("component", "id").alias("component"))

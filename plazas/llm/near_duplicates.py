@@ -256,17 +256,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5)
     members = materialise(members.join(hubs, ["k", "m"]).drop("together"))
 
     found = components(linked(documents, hub_pairs(members, first), size, threshold))
-    # Groups first grow by closest neighbours, so few pairs are left for the exhaustive pass.
-    for closest_only in (True, False):
-        while True:
-            met = members.filter(f"k < {GROWTH_BANDS}") if closest_only else members
-            pairs = remaining_pairs(met, first, found, threshold, closest_only)
-            new = materialise(linked(documents, pairs, size, threshold))
-            if new.isEmpty():
-                break
-            found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(new))
-            if not closest_only:
-                break
+    # Groups first grow by closest neighbours, twice, so few pairs are left for the exhaustive pass.
+    for closest_only in (True, True, False):
+        met = members.filter(f"k < {GROWTH_BANDS}") if closest_only else members
+        new = linked(documents, remaining_pairs(met, first, found, threshold, closest_only), size, threshold)
+        found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(new))
     classes = classes.join(found, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     return sets.join(classes, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from plazas.session import checkpoint_dir
 
 
-def final_successors(edges: DataFrame, src: str = "src", dst: str = "dst",
-                     max_rounds: int = 10_000) -> DataFrame:
+def final_successors(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """For every node with an out-edge, each terminal node (one with no
     out-edge) reachable from it, with the fewest edges on a path. A node
     from which no terminal is reachable (only a cycle) gets one row with
@@ -36,7 +35,8 @@ def final_successors(edges: DataFrame, src: str = "src", dst: str = "dst",
                         F.lit(1).alias("hops")).checkpoint()
     visited = frontier.select("src", "node")
     found = []
-    for _ in range(max_rounds):
+    # Ends by itself: each round adds pairs not seen before, and there are finitely many.
+    while True:
         is_terminal = frontier.join(with_out, "node", "left_anti")
         found.append(is_terminal.select("src", F.col("node").alias("final"), "hops"))
         inner = frontier.join(with_out, "node", "left_semi")
@@ -48,8 +48,6 @@ def final_successors(edges: DataFrame, src: str = "src", dst: str = "dst",
             break
         visited = visited.unionByName(fresh.select("src", "node")).checkpoint()
         frontier = fresh
-    else:
-        raise RuntimeError("merger graph deeper than max_rounds")
 
     reached = found[0]
     for f in found[1:]:

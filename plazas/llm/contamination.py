@@ -1,9 +1,9 @@
 """Find benchmark items inside training documents, edited copies included.
 
-Word triples of the items are seeds. Where a document holds one, the words
-around it are cut out as a region; seeds that turn out common in the corpus
-are set aside, and each remaining region is aligned with its item by
-Smith-Waterman, which tolerates replaced, added and missing words.
+Word triples of the items are seeds. Where a document holds one, however
+common it is, the words around it are cut out as a region, and each region is
+aligned with its item by Smith-Waterman, which tolerates replaced, added and
+missing words.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.llm.words import chunks, hash_strings, runs_of_words, split_words
-from plazas.session import materialise
 from plazas.sources.tables import TableFolder
 
 SEED_WORDS = 3
 GAP = 1.0
+# Words of the regions aligned at once.
+ALIGNED_WORDS = 1 << 15
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +46,8 @@ class Seeds:
         self.item = np.searchsorted(self.starts, first, side="right") - 1
         self.place = first - self.starts[self.item]
 
-    def regions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
-        """(text, item, seeds, words) of each stretch that may hold an item."""
+    def regions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(text, item, words) of each stretch that may hold an item."""
         runs, first = runs_of_words(words, starts, SEED_WORDS)
         low = np.searchsorted(self.runs, runs, side="left")
         hit = np.flatnonzero(self.runs[np.minimum(low, len(self.runs) - 1)] == runs)
@@ -56,14 +57,14 @@ class Seeds:
         text = np.searchsorted(starts, at, side="right") - 1
         item, begin = self.item[seed], at - self.place[seed]
         order = np.lexsort((begin, item, text))
-        text, item, begin, seed = text[order], item[order], begin[order], seed[order]
+        text, item, begin = text[order], item[order], begin[order]
         length = np.diff(self.starts)[item]
         cut = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)
                              | (np.diff(begin) > length[1:] // 2)) + 1
-        for a, b in zip([0, *cut], [*cut, len(seed)], strict=True):
+        for a, b in zip([0, *cut], [*cut, len(begin)], strict=True):
             if a < b:
                 pad = int(length[a]) // 4 + 2
-                yield (text[a], item[a], seed[a:b].tolist(), words[
+                yield (text[a], item[a], words[
                     max(starts[text[a]], begin[a] - pad):min(starts[text[a] + 1], begin[b - 1] + length[a] + pad)])
 
 
@@ -109,42 +110,26 @@ def _contaminated_by(documents: DataFrame, seeds: Seeds, threshold: float) -> Da
     if not len(seeds.runs):
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            rows = list(seeds.regions(*plain_words(batch["text"])))
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].take(pa.array([r[0] for r in rows], pa.int64())),
-                pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.list_(pa.int32())),
-                pa.array([r[3].tobytes() for r in rows], pa.binary())], ["doc_id", "item", "seeds", "words"])
-
-    regions = materialise(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, item int, seeds array<int>, words binary"))
-    counts = regions.select(F.explode("seeds").alias("seed")).groupBy("seed").count().toArrow()
-    frequency = np.zeros(len(seeds.runs))
-    frequency[counts["seed"].to_numpy()] = counts["count"].to_numpy()
-    # Rare: no more frequent than the item's median seed.
-    rare = np.zeros(len(frequency), bool)
-    order = np.argsort(seeds.item, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(seeds.item[order])) + 1):
-        rare[own] = frequency[own] <= np.median(frequency[own])
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [i for i, s in enumerate(batch["seeds"].to_pylist()) if rare[s].any()]
-            for part in np.array_split(own, len(own) // 512 + 1):
-                if not len(part):
+        for batch in chunks(batches):
+            rows = sorted(seeds.regions(*plain_words(batch["text"])), key=lambda r: len(r[2]))
+            # Regions of like length go together, so that little is padded.
+            length = np.array([len(r[2]) for r in rows], np.int64)
+            cut = np.flatnonzero(np.diff(np.cumsum(length) // ALIGNED_WORDS)
+                                 | np.diff(np.log2(length).astype(np.int64))) + 1
+            for a, b in zip([0, *cut], [*cut, len(rows)], strict=True):
+                if a == b:
                     continue
-                rows = batch.take(pa.array(part, pa.int64()))
-                item = rows["item"].to_numpy()
-                texts = [seeds.words[seeds.starts[i]:seeds.starts[i + 1]] for i in item]
-                share = align([np.frombuffer(w, np.uint64) for w in rows["words"].to_pylist()], texts
-                              ) / np.array([len(t) for t in texts])
+                text, item, words = zip(*rows[a:b], strict=True)
+                items = [seeds.words[seeds.starts[i]:seeds.starts[i + 1]] for i in item]
+                share = align(words, items) / np.array([len(i) for i in items])
+                kept = np.flatnonzero(share >= threshold)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array(seeds.ids[item]), pa.array(share.astype(float))],
-                    ["doc_id", "item_id", "score"])
+                    [batch["doc_id"].take(pa.array(np.array(text)[kept])), pa.array(seeds.ids[np.array(item)[kept]]),
+                     pa.array(share[kept].astype(float))], ["doc_id", "item_id", "score"])
 
-    return regions.mapInArrow(score, "doc_id long, item_id long, score double").filter(
-        F.col("score") >= threshold)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        score, "doc_id long, item_id long, score double")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

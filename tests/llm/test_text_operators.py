@@ -149,6 +149,17 @@ def test_contamination(spark, documents):
     assert contaminated(empty(spark), benchmark).count() == 0
 
 
+def test_contamination_with_every_fifth_word_replaced(spark):
+    """Most triples of the items are gone; the edited copies are made up for the test."""
+    items = [" ".join(random.Random(i).choices(WORDS, k=40)) for i in range(20)]
+    edited = [" ".join(w if i % 5 else "new" for i, w in enumerate(t.split(), 1)) for t in items]
+    docs = spark.createDataFrame([(i, f"{a} {t} {a}") for i, (t, a) in enumerate(zip(edited, texts(8, 20), strict=True))],
+                                 "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(20)}
+    assert all(r.score == pytest.approx(0.6, abs=0.06) for r in got)
+
+
 def test_secrets(spark):
     ordinary = spark.createDataFrame([(w + v, False) for w in WORDS for v in WORDS[:20]], "value string, random boolean")
     pick = random.Random(3)

@@ -18,11 +18,15 @@ from plazas.sources.tables import TableFolder
 
 ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
             r"""([A-Za-z0-9+/_.=-]+)""")
+ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 KINDS = ("assign", "access", "hex", "random")
+# Share of even chance in the models of random strings and of ordinary words. A
+# random string may use characters that no sample holds, a word rarely does.
+EVEN = {True: 0.5, False: 0.02}
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -47,8 +51,9 @@ def matches(text: Column, pattern: str, kind: int, keep=lambda found: F.lit(True
 def fit_randomness(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, random against ordinary.
 
-    ``samples`` has ``value`` and ``random`` (boolean). Every character counts
-    once more than seen, so without samples every ratio is 0."""
+    ``samples`` has ``value`` and ``random`` (boolean). Each model is mixed with
+    even chance for all characters, in the shares ``EVEN`` at any number of
+    samples; without samples every ratio is 0."""
     size = len(ALPHABET)
     pairs = (samples.filter(F.length("value") > 1)
              .select("random", F.explode(F.transform(
@@ -60,14 +65,15 @@ def fit_randomness(samples: DataFrame) -> list[float]:
     for random, pair, n in pairs:
         count[random][ALPHABET.index(pair[0]) * size + ALPHABET.index(pair[1])] += n
 
-    def logs(own: list[int]) -> list[float]:
+    def logs(own: list[int], even: float) -> list[float]:
         """Log of each character's share after each other one; where little is
         known of a character, its successors are as common as they are overall."""
         after = [sum(own[i:i + size]) for i in range(0, size ** 2, size)]
         overall = [(sum(own[i::size]) + 1) / (sum(after) + size) for i in range(size)]
-        return [math.log((n + 10 * overall[i % size]) / (after[i // size] + 10)) for i, n in enumerate(own)]
+        return [math.log((1 - even) * (n + 10 * overall[i % size]) / (after[i // size] + 10) + even / size)
+                for i, n in enumerate(own)]
 
-    return [r - o for r, o in zip(logs(count[True]), logs(count[False]), strict=True)]
+    return [r - o for r, o in zip(*(logs(count[kind], EVEN[kind]) for kind in (True, False)), strict=True)]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
@@ -79,7 +85,7 @@ def randomness(token: Column, ratios: list[float]) -> Column:
 
 
 def known_forms(text: Column) -> Column:
-    value = lambda hit: F.length(F.regexp_extract(hit, ASSIGNED, 2)) >= 6
+    value = lambda hit: F.length(F.regexp_extract(hit, ASSIGNED, 2)) >= ASSIGNED_LENGTH
     return F.concat(matches(text, ASSIGNED, 0, value), matches(text, ACCESS_KEY, 1), matches(text, HEX, 2))
 
 
@@ -101,12 +107,15 @@ def find_secrets(documents: DataFrame, ratios: list[float], evidence: float = 12
 def labelled_strings(documents: DataFrame, sample: int = 2_000) -> DataFrame:
     """Samples to learn from: values of known forms are random strings, other
     words ordinary ones, from about ``sample`` documents with and without."""
+    forms = f"{ACCESS_KEY}|{HEX}"
     chosen = labelled_sample(
-        documents.select("doc_id", "text", F.col("text").rlike(f"{ACCESS_KEY}|{HEX}").alias("holds")),
+        documents.select("doc_id", "text", (F.col("text").rlike(forms) | F.col("text").rlike(ASSIGNED)).alias("holds")),
         "doc_id", "holds", sample)
-    strings = lambda pattern: F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    return (chosen.filter("holds").select(strings(f"{ACCESS_KEY}|{HEX}").alias("value"), F.lit(True).alias("random"))
-            .unionAll(chosen.filter("NOT holds").select(strings("[A-Za-z0-9+/_=-]+"), F.lit(False))))
+    strings = lambda pattern, group=0: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+    assigned = F.filter(strings(ASSIGNED, 2), lambda value: F.length(value) >= ASSIGNED_LENGTH)
+    return (chosen.filter("holds").select(F.explode(F.concat(strings(forms), assigned)).alias("value"),
+                                          F.lit(True).alias("random"))
+            .unionAll(chosen.filter("NOT holds").select(F.explode(strings("[A-Za-z0-9+/_=-]+")), F.lit(False))))
 
 
 def listed(spans: Column) -> Column:

@@ -22,7 +22,7 @@ from plazas.llm.near_duplicates import near_duplicates
 from plazas.llm.packing import pack_documents
 from plazas.llm.quality import fit_quality, score_quality
 from plazas.llm.scoring import score_texts
-from plazas.llm.secret_scan import find_secrets, fit_randomness
+from plazas.llm.secret_scan import find_secrets, fit_randomness, labelled_strings
 from plazas.llm.tokens import WordTokens, tokenizer_file
 from plazas.llm.url_rules import judge_urls
 
@@ -175,6 +175,30 @@ def test_secrets(spark):
     assert got[3] == got[4] == ([], [])
 
 
+def test_random_strings_of_characters_that_no_sample_holds(spark):
+    """Keys of letters and digits are found although 2,000 documents hold only
+    hexadecimal ones. All keys are made up for the test."""
+    pick = random.Random(4)
+    noise = lambda characters, n: "".join(pick.choices(characters, k=n))
+    base62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    plain = texts(5, 2000)
+    docs = spark.createDataFrame(list(enumerate([f"{t} {noise('0123456789abcdef', 40)}" for t in plain] + plain)),
+                                 "doc_id long, text string")
+    ratios = fit_randomness(labelled_strings(docs))
+    keys = [noise(base62 + extra, n) for extra in ("", "+/") for n in (20, 40) for _ in range(100)]
+    words = ["".join(pick.choices(WORDS, k=10)) for _ in range(200)]
+    got = find_secrets(spark.createDataFrame(list(enumerate(keys + words)), "doc_id long, text string"), ratios).collect()
+    found = {r.doc_id for r in got if r.known or r.added}
+    assert len(found & set(range(400))) >= 396 and not found - set(range(400))
+
+
+def test_assigned_values_are_samples_of_random_strings(spark):
+    """The key is made up for the test."""
+    docs = spark.createDataFrame([(1, "api_key = Zq8Rt5Lw2X and token: abc"), (2, "plain words")], "doc_id long, text string")
+    assert {tuple(r) for r in labelled_strings(docs).collect()} == {
+        ("Zq8Rt5Lw2X", True), ("plain", False), ("words", False)}
+
+
 def test_url_rules_against_brute_force(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("a.org", "/x", "allow"),
              ("b.a.org", "/", "block"), ("com", "/", "block"), (None, "/", "block")]

@@ -226,6 +226,21 @@ def test_chat_views(spark):
     assert [view.text[s.start:s.end] for s in view.learned] == ["hi < |im_end|><|im_end|>\n"]
 
 
+def test_chat_parts_are_bounded_whatever_the_turn_numbers(spark):
+    """The turns are made up for the test: most lack a number or share one."""
+    turns = [(None, None if i % 2 else 0, "ana" if i % 3 else "bo", f"text {i:04}") for i in range(1000)]
+    turns += [(1, 7, "cy", "hi"), (1, None, "cy", "bye")]
+    got = participant_views(spark.createDataFrame(
+        turns, "conv_id long, turn long, role string, text string").repartition(5), 16).collect()
+    assert max(r.n_turns for r in got) == 16
+    for view in ("ana", "bo"):
+        parts = sorted((r for r in got if r.view == view), key=lambda r: r.part)
+        assert [r.part for r in parts] == list(range(63))
+        assert re.findall(r"text \d+", "".join(r.text for r in parts)) == [
+            t[3] for t in sorted(turns[:1000], key=lambda t: (t[1] is None, t[2], t[3]))]
+    assert [(r.part, r.n_turns) for r in got if r.view == "cy"] == [(0, 2)]
+
+
 def test_language_model_scores(spark, documents):
     got = score_texts(documents, F.col("doc_id") % 4 != 0).toPandas()
     assert len(got) == documents.count()

@@ -20,6 +20,8 @@ from plazas.plans import files
 from plazas.plans import roster as roster_plan
 from plazas.sources.tables import INPUT_TABLES, TableFolder
 
+OPTIONAL_TABLE = "oferta_test"
+
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="python -m plazas", description=__doc__.splitlines()[0])
@@ -34,14 +36,15 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
                         help="use the offer built from the declarations instead of oferta_test")
     run = sub.add_parser("files", help="run offer then roster from delimited extracts")
     run.add_argument("--input", action="append", default=[], metavar="TABLE=PATH",
-                     help=f"one per table: {', '.join(INPUT_TABLES)}")
+                     help=f"one per table: {', '.join(INPUT_TABLES)}; without {OPTIONAL_TABLE} "
+                          "the roster uses the offer that the run builds")
     run.add_argument("--out", required=True, help="output folder (offer/ and roster/ inside)")
     return parser.parse_args(argv)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s | %(levelname)s | %(message)s")
+    logging.basicConfig(level=logging.INFO)
     spark = spark or SparkSession.builder.appName("plazas").getOrCreate()
     if args.command == "offer":
         files.run_offer(spark, args.tables, args.out)
@@ -50,7 +53,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         files.run_roster(spark, args.tables, args.out, offer=offer)
     else:
         inputs = dict(item.split("=", 1) for item in args.input)
-        missing = [t for t in INPUT_TABLES if t not in inputs]
+        missing = [t for t in INPUT_TABLES if t not in inputs and t != OPTIONAL_TABLE]
         if missing:
             raise SystemExit(f"missing --input for: {', '.join(missing)}")
         for row in files.run_files(spark, inputs, args.out).collect():

@@ -3,27 +3,30 @@ then the roster, write both as pipe-separated UTF-8 text, and report row
 counts per step.
 
 Each output is materialised once with ``checkpoint()`` in the cluster's
-shared checkpoint folder; the uniqueness check, the write and the count then
-read that copy instead of recomputing the plan, and a lost executor costs a
-re-read rather than a rerun. The run stops at the first failure; outputs
+shared checkpoint folder, by a job that also counts its rows; the uniqueness
+check and the write then read that copy instead of recomputing the plan, and a
+lost executor costs a re-read rather than a rerun. The run stops at the first failure; outputs
 already written stay, and a rerun overwrites both.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.operators import require_unique_output
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
-from plazas.session import checkpoint_dir
-from plazas.sources.delimited import read_delimited, write_delimited
-from plazas.sources.tables import ORDINAL
+from plazas.session import checkpoint_dir, materialise
+from plazas.sources.delimited import (
+    Layout, inspect_file, normalize_names, read_delimited, read_written, split_header, write_delimited,
+)
+from plazas.sources.tables import ORDINAL, TableFolder
 
 log = logging.getLogger("plazas")
 
@@ -45,101 +48,93 @@ FILE_COLUMNS: dict[str, tuple[str, ...]] = {
 TEXT_COLUMNS = {"fecha_ultima_actualizacion", "cod_esp", "total_cupos", "fecha_incorporacion",
                 "fecha_retiro", "sal_fec_nac"}
 ORDERED_FILES = {"ficha_cupo", "matricula"}
+# The order in which the offer is published.
+OFFER_ORDER = ("rbd", "cod_curso")
 
 # What the survivor step needs from each candidate place.
 CANDIDATE_COLUMNS = ("sal_run", RULES.school_column, RULES.level_column, "fecha_incorporacion",
                      ORDINAL)
 
 
-def read_extract(spark: SparkSession, name: str, path: str, rules: Rules = RULES,
-                 multiline: bool = False) -> DataFrame:
+def read_extract(spark: SparkSession, name: str, layout: Layout, rules: Rules = RULES) -> DataFrame:
     """One extract with the columns the run needs, integers typed."""
     cols = FILE_COLUMNS[name]
-    return read_delimited(spark, path, columns=cols,
+    return read_delimited(spark, layout.path, columns=cols,
                           integers=[c for c in cols if c not in TEXT_COLUMNS],
-                          rules=rules, ordered=name in ORDERED_FILES, multiline=multiline)
+                          rules=rules, ordered=name in ORDERED_FILES, layout=layout)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def inspect_extracts(spark: SparkSession, inputs: Mapping[str, str], rules: Rules = RULES) -> dict[str, Layout]:
+    """The layout of each named file; fails at the first that has none."""
+    return {name: inspect_file(spark, path, rules, single_column=len(FILE_COLUMNS[name]) == 1)
+            for name, path in inputs.items()}
 
 
-def write_output(df: DataFrame, key: tuple[str, ...] | list[str], path: str, name: str,
-                 rules: Rules = RULES) -> int:
-    """Check the output key, write the output sorted by it, and return its rows."""
-    require_unique_output(df, key, name)
-    write_delimited(df, path, sep=rules.output_separator,
-                    order=[F.col(c).asc_nulls_last() for c in key])
-    rows = df.count()
-    log.info("%s: %d rows, one per %s, in %s", name, rows, ", ".join(key), path)
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` written once to the checkpoint folder, and its rows, counted by
+    the job that writes them."""
+    rows = Observation()
+    written = materialise(df.observe(rows, F.count(F.lit(1)).alias("rows")))
+    return written, rows.get["rows"]
+
+
+def write_output(df: DataFrame, key: Sequence[str], path: str, name: str, rules: Rules = RULES,
+                 order: Sequence[str] | None = None) -> int:
+    """Write ``df`` sorted by ``order`` (its ``key`` unless given) and return
+    its rows. Nothing is written if ``df`` repeats its key."""
+    output, rows = counted(df)
+    require_unique_output(output, key, name)
+    write_delimited(output, path, sep=rules.output_separator,
+                    order=[F.col(c).asc_nulls_last() for c in order or key])
+    log.info("wrote %s (%s) with %d rows", path, name, rows)
     return rows
 
 
+def write_roster(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame, offer: DataFrame, path: str,
+                 rules: Rules = RULES) -> dict[str, int]:
+    """Write the roster, and return how many candidate places it was chosen
+    from and how many students it holds. The candidates are written once, so the
+    enrolment records are read once."""
+    places, candidates = counted(roster_plan.candidate_places(mat, codigos, fusiones, offer, rules)
+                                 .select(*CANDIDATE_COLUMNS))
+    best = roster_plan.best_places(places, rules).select(*roster_plan.roster_columns(rules))
+    return {"enrolment_candidates": candidates, "roster": write_output(best, ["sal_run"], path, "roster", rules)}
+
+
 def run_files(spark: SparkSession, inputs: Mapping[str, str], out_dir: str,
-              rules: Rules = RULES, multiline: bool = False) -> DataFrame:
+              rules: Rules = RULES) -> DataFrame:
     """Run offer then roster from delimited files named by table in
-    ``inputs``; write ``out_dir/offer`` and ``out_dir/roster``, each sorted by
-    its key. Without an ``oferta_test`` file the roster uses the offer just
-    built. ``multiline`` reads files whose fields hold line breaks. Returns one
-    row per logged step: offer, enrolment_raw, enrolment_candidates, roster.
+    ``inputs``; write ``out_dir/offer`` in order of school and course, and
+    ``out_dir/roster`` in order of student. Without an ``oferta_test`` file the
+    roster uses the offer just built. Returns one row per step: offer,
+    enrolment_raw, enrolment_candidates, roster.
     """
-    t = {name: read_extract(spark, name, path, rules, multiline) for name, path in inputs.items()}
-    log.info("step 1: course offer")
-    offer = _materialise(offer_plan.build_offer(
+    layouts = inspect_extracts(spark, inputs, rules)
+    t = {name: read_extract(spark, name, layout, rules) for name, layout in layouts.items()}
+    offer = materialise(offer_plan.build_offer(
         log=t["log_cupo"], ficha=t["ficha_cupo"], anexo=t["anexo_sede"],
         admi=t["admi_curso"], coles=t["coles"], rules=rules))
-    n_offer = write_output(offer, offer_plan.OFFER_KEY, f"{out_dir}/offer", "offer", rules)
-
-    log.info("step 2: guaranteed roster")
-    mat = t["matricula"]
-    n_raw = mat.count()
-    log.info("[enrolment_raw] -> %d rows", n_raw)
-    # Candidate places are written once (a few narrow columns) so their count
-    # and the survivor step read that copy instead of parsing the file again.
-    cands = _materialise(roster_plan.candidate_places(
-        mat, t["codigos_nivel"], t["fusiones"], t.get("oferta_test", offer), rules
-    ).select(*CANDIDATE_COLUMNS))
-    n_cands = cands.count()
-    log.info("[enrolment_candidates] -> %d rows", n_cands)
-    roster = _materialise(roster_plan.best_places(cands, rules).select(
-        *roster_plan.roster_columns(rules)))
-    n_roster = write_output(roster, ["sal_run"], f"{out_dir}/roster", "roster", rules)
-    steps = [("offer", n_offer), ("enrolment_raw", n_raw), ("enrolment_candidates", n_cands),
-             ("roster", n_roster)]
-    return spark.createDataFrame(steps, "step string, n_rows long")
+    steps = {"offer": write_output(offer, offer_plan.OFFER_KEY, f"{out_dir}/offer", "offer", rules, OFFER_ORDER),
+             "enrolment_raw": layouts["matricula"].rows}
+    steps |= write_roster(t["matricula"], t["codigos_nivel"], t["fusiones"], t.get("oferta_test", offer),
+                          f"{out_dir}/roster", rules)
+    return spark.createDataFrame(list(steps.items()), "step string, n_rows long")
 
 
 def run_offer(spark: SparkSession, folder: str, out_path: str, rules: Rules = RULES) -> int:
     """Build the offer from the tables in ``folder``, check its key, write
     it to ``out_path`` as pipe-separated UTF-8 text and return its rows."""
-    from plazas.sources.tables import TableFolder
-
-    log.info("course offer from %s", folder)
-    offer = _materialise(offer_plan.build_offer(**offer_plan.offer_inputs(TableFolder(spark, folder)),
-                                                rules=rules))
-    return write_output(offer, offer_plan.OFFER_KEY, out_path, "offer", rules)
+    offer = offer_plan.build_offer(**offer_plan.offer_inputs(TableFolder(spark, folder)), rules=rules)
+    return write_output(offer, offer_plan.OFFER_KEY, out_path, "offer", rules, OFFER_ORDER)
 
 
 def run_roster(spark: SparkSession, folder: str, out_path: str, offer: DataFrame | None = None,
                rules: Rules = RULES) -> dict[str, int]:
     """Build the roster from the tables in ``folder`` (against ``offer``, or
-    the supplied offer table), write it to ``out_path`` and return the raw,
-    candidate and final row counts it logs."""
-    from plazas.sources.tables import TableFolder
-
+    the supplied offer table), write it to ``out_path`` and return the numbers
+    of enrolment records, candidate places and students."""
     inputs = roster_plan.roster_inputs(TableFolder(spark, folder), offer=offer)
-    n_raw = inputs["mat"].count()
-    log.info("[enrolment_raw] -> %d rows", n_raw)
-    cands = _materialise(roster_plan.candidate_places(
-        inputs["mat"], inputs["codigos"], inputs["fusiones"], inputs["offer"], rules
-    ).select(*CANDIDATE_COLUMNS))
-    n_cands = cands.count()
-    log.info("[enrolment_candidates] -> %d rows", n_cands)
-    roster = _materialise(roster_plan.best_places(cands, rules).select(
-        *roster_plan.roster_columns(rules)))
-    n_roster = write_output(roster, ["sal_run"], out_path, "roster", rules)
-    return {"enrolment_raw": n_raw, "enrolment_candidates": n_cands, "roster": n_roster}
+    return {"enrolment_raw": inputs["mat"].count(), **write_roster(**inputs, path=out_path, rules=rules)}
 
 
 # ---------------------------------------------------------------------------
@@ -149,28 +144,15 @@ def run_roster(spark: SparkSession, folder: str, out_path: str, offer: DataFrame
 def describe_files(spark: SparkSession, files: Mapping[str, str], rules: Rules = RULES) -> DataFrame:
     """For each named file: the detected separator, the header's width and
     the number of data lines."""
-    from plazas.sources.delimited import detect_separator, header_fields
-
-    parts = []
-    for name, path in files.items():
-        sep = detect_separator(spark, path, rules)
-        width = len(header_fields(spark, path, sep, rules))
-        rows = read_delimited(spark, path, rules=rules).agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(rows.select(F.lit(name).alias("archivo"), F.lit(sep).alias("separador"),
-                                 F.lit(width).cast("int").alias("n_columns"), "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = [(name, inspect_file(spark, path, rules)) for name, path in files.items()]
+    return spark.createDataFrame([(name, x.sep, len(x.header), x.rows) for name, x in found],
+                                 "archivo string, separador string, n_columns int, n_rows long")
 
 
 def header_report(spark: SparkSession, path: str, rules: Rules = RULES) -> DataFrame:
     """Each header field of a file: position, name as written, normalised
     name. Fails when two names normalise alike."""
-    from plazas.sources.delimited import detect_separator, header_fields, normalize_names
-
-    sep = detect_separator(spark, path, rules)
-    raw = header_fields(spark, path, sep, rules)
+    _, raw = split_header(spark, path, rules)
     names = normalize_names(raw, path)
     return spark.createDataFrame([(i + 1, r, n) for i, (r, n) in enumerate(zip(raw, names))],
                                  "position int, raw_name string, name string")
@@ -190,8 +172,6 @@ def first_record_per_student(records: DataFrame) -> DataFrame:
     """Per student id (NULL ids together), the record stored first, its rank
     among the student's records (always 1) and how many records it has.
     ``records`` must carry ``_ord``."""
-    from plazas.sources.tables import ORDINAL
-
     agg = records.groupBy("sal_run").agg(
         F.min_by(F.struct("rbd", "fecha_incorporacion"), F.col(ORDINAL)).alias("_first"),
         F.count(F.lit(1)).alias("n_lines"))
@@ -201,8 +181,6 @@ def first_record_per_student(records: DataFrame) -> DataFrame:
 
 def text_roundtrip(df: DataFrame, path: str, rules: Rules = RULES) -> DataFrame:
     """Write ``df`` with the output settings and read it back as text."""
-    from plazas.sources.delimited import read_written
-
     write_delimited(df, path, sep=rules.output_separator)
     return read_written(df.sparkSession, path, sep=rules.output_separator)
 
@@ -210,10 +188,6 @@ def text_roundtrip(df: DataFrame, path: str, rules: Rules = RULES) -> DataFrame:
 def csv_sink_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """School names written as pipe-separated UTF-8 text and read back
     unchanged: accents, case, blanks and long names intact."""
-    import uuid
-
-    from plazas.sources.tables import TableFolder
-
     coles = TableFolder(spark, folder).table("coles").select("rbd", "nom_rbd")
     path = f"{checkpoint_dir(spark).rstrip('/')}/school-names-{uuid.uuid4().hex}"
     back = text_roundtrip(coles, path)

@@ -5,16 +5,19 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from plazas.plans import files
 from plazas.plans import roster as roster_plan
 from plazas.sources.delimited import (
     DelimitedFileError,
     detect_separator,
+    inspect_file,
     preview,
     read_delimited,
     read_written,
     write_delimited,
+    written_lines,
 )
 from plazas.sources.tables import ORDINAL
 from tests import golden
@@ -78,6 +81,47 @@ def test_missing_tokens_and_typed_columns(spark, folder):
         read_delimited(spark, path, columns=["id", "nope"])
 
 
+def test_scan_parses_only_the_wanted_columns(spark, folder):
+    path = write(folder, "wide.csv", "a|b|c|d\n" + "1|x|y|z\n" * 50)
+    df = read_delimited(spark, path, columns=["c", "a"], integers=["a"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<a:string,c:string>" in plan
+    assert {tuple(r) for r in df.collect()} == {("y", 1)} and df.count() == 50
+
+
+@pytest.mark.parametrize(("row", "width"), [
+    ("1|2", 2), ("1|2|3", 3), ('"1|2"|3', 2), ('"a ""b|"" c"|""', 2), ('5" pipe|x', 2), ('say "a|b" now|c', 3),
+    ('"a|b', None), ("ñ|é", 2), ('""|""|""', 3)])
+def test_rows_that_do_not_fit_the_header_fail(spark, folder, row, width):
+    path = write(folder, "w.csv", f"a|b\n1|2\n{row}\n\n3|4\n")
+    if width == 2:
+        assert inspect_file(spark, path).rows == 3
+        assert read_delimited(spark, path, columns=["b"], missing_tokens=None).count() == 3
+    else:
+        with pytest.raises(DelimitedFileError, match="w.csv"):
+            read_delimited(spark, path, columns=["a"])
+
+
+def test_line_breaks_in_one_file_only_cost_that_file_its_splits(spark, folder):
+    plain = inspect_file(spark, write(folder, "plain.csv", 'a|b\n1|"x"\n'))
+    broken = inspect_file(spark, write(folder, "broken.csv", 'a|b\n1|"x\ny"\n2|z\n'))
+    assert (plain.multiline, plain.rows) == (False, 1) and (broken.multiline, broken.rows) == (True, 2)
+
+
+def test_written_lines_are_numbered_over_all_parts(spark, folder):
+    out = os.path.join(folder, "lines")
+    write_delimited(spark.range(500).selectExpr("id", "if(id % 9 = 0, null, id) AS v").repartition(7), out,
+                    order=[F.col("id")])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("200b", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(map(tuple, written_lines(spark, out).collect())) == [
+                (i + 1, f"{i}|{'' if i % 9 == 0 else i}") for i in range(500)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_quoted_separators_and_quotes(spark, folder):
     path = write(folder, "q.csv", 'a|b\n1|"x|y"\n2|"say ""hi"""\n')
     got = dict((r["a"], r["b"]) for r in read_delimited(spark, path).collect())
@@ -150,6 +194,13 @@ def test_full_run_from_files(spark, folder):
     assert sorted(tuple(int(v) for v in r) for r in roster.collect()) == sorted(golden.EXPECTED_ROSTER)
     assert roster.columns == roster_plan.roster_columns()
 
+    # Without a supplied offer the roster rests on the one just built.
+    del paths["oferta_test"]
+    again = files.run_files(spark, paths, out)
+    assert {r["step"]: r["n_rows"] for r in again.collect()} == steps
+    lines = [r.texto for r in written_lines(spark, f"{out}/offer").orderBy("linea").collect()]
+    assert lines == ["|".join(map(str, r)) for r in sorted(golden.EXPECTED_OFFER, key=lambda r: (r[0], r[2]))]
+
 
 def test_sink_roundtrip_random_text(spark, folder):
     """Made-up text with separators, quotes, blanks, accents and line breaks

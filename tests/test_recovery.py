@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plazas.functions import parse_date, parse_number, parse_update_time
 from plazas.session import checkpoint_dir
-from plazas.sources.delimited import read_delimited, write_delimited
+from plazas.sources.delimited import preview, read_delimited, write_delimited
 from plazas.streaming.keyed import KeyedTable
 
 
@@ -36,8 +36,10 @@ def test_missing_table_is_empty_but_unreadable_one_fails(spark, tmp_path):
 def test_quoted_line_breaks(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text('id|name\n1|"two\nlines"\n2|b\n')
-    got = read_delimited(spark, str(path), integers=["id"], multiline=True)
+    got = read_delimited(spark, str(path), integers=["id"])
     assert rows(got) == [(1, "two\nlines"), (2, "b")]
+    assert [tuple(r) for r in preview(spark, str(path)).collect()] == [(1, "1", "two\nlines"), (2, "2", "b")]
+    path.write_text('id|name\n1|"two\nlines"|3\n2|b\n')
     with pytest.raises(Exception, match="a.csv"):
         read_delimited(spark, str(path)).collect()
 

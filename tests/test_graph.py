@@ -44,3 +44,13 @@ def test_random_graphs(spark):
     for _ in range(3):
         edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(35)]
         assert run(spark, edges) == brute_force(edges)
+
+
+def test_a_long_chain_takes_few_rounds(spark):
+    """A thousand mergers in a row, with a fork in the middle and a cycle aside."""
+    edges = [(i, i + 1) for i in range(1000)] + [(500, 2000), (2000, 700), (3000, 3001), (3001, 3000), (3002, 3000)]
+    found = final_successors(spark.createDataFrame(edges, "src long, dst long")).collect()
+    hops = {r.src: (r.final, r.hops) for r in found}
+    assert len(found) == len(hops) == 1004
+    assert hops[999] == (1000, 1) and hops[600] == (1000, 400)
+    assert hops[500] == (1000, 302) and hops[0] == (1000, 802) and hops[3002] == (None, None)

@@ -22,6 +22,7 @@ from plazas.functions import (
 )
 from plazas.operators import count_duplicates, ranked_counts, repeated_keys, table_shape
 from plazas.operators.joins import null_safe_join, semi_join
+from plazas.operators.near_matches import nearly_equal
 from plazas.plans import offer as offer_plan
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES
@@ -163,17 +164,35 @@ def seat_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ficha.where(is_present_text("total_cupos") & parse_number("total_cupos").isNull())
 
 
-def unmatched_catalogue_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Published positive-seat lines that match no catalogue course, per
-    match key."""
-    t = _t(spark, folder)
+LINE_KEYS = tuple(line for line, _ in offer_plan.CATALOGUE_MATCH)
+
+
+def unmatched_keys(t: TableFolder) -> DataFrame:
+    """Match keys of published positive-seat lines that no catalogue course
+    has, with the number of such lines."""
     lines = offer_plan.published_lines(t.table("ficha_cupo"), t.table("log_cupo"))
     lines = offer_plan.with_campus(lines, t.table("anexo_sede"))
     lines = offer_plan.with_specialty(offer_plan.positive_seats(lines))
     cat = offer_plan.catalogue_keys(t.table("admi_curso")).drop("cod_curso", "cod_nivel").distinct()
     missing = null_safe_join(lines, cat, offer_plan.CATALOGUE_MATCH, "left_anti")
-    keys = [lc for lc, _ in offer_plan.CATALOGUE_MATCH]
-    return missing.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
+    return missing.groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def unmatched_catalogue_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Published positive-seat lines that match no catalogue course, per
+    match key."""
+    return unmatched_keys(_t(spark, folder))
+
+
+def catalogue_repair_hints(spark: SparkSession, folder: str) -> DataFrame:
+    """For each key that matches no catalogue course, which single part of it
+    would give a match if corrected, and how many courses. A key that no single
+    correction helps has one row without ``columna``."""
+    t = _t(spark, folder)
+    courses = offer_plan.catalogue_keys(t.table("admi_curso")).select(
+        *[F.col(course).alias(line) for line, course in offer_plan.CATALOGUE_MATCH])
+    near = nearly_equal(unmatched_keys(t), courses, LINE_KEYS, "columna", "n_cursos")
+    return near.select(*LINE_KEYS, "columna", "n_cursos", "n_lines")
 
 
 def unknown_grade_enrolments(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,13 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plazas.functions import format_count
 from plazas.operators import require_unique_output
 from plazas.plans import offer as offer_plan
+from plazas.plans import reports
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
 from plazas.session import checkpoint_dir, materialise
@@ -56,9 +58,10 @@ CANDIDATE_COLUMNS = ("sal_run", RULES.school_column, RULES.level_column, "fecha_
                      ORDINAL)
 
 
-def read_extract(spark: SparkSession, name: str, layout: Layout, rules: Rules = RULES) -> DataFrame:
-    """One extract with the columns the run needs, integers typed."""
-    cols = FILE_COLUMNS[name]
+def read_extract(spark: SparkSession, name: str, layout: Layout, rules: Rules = RULES,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """One extract with the columns the run needs and ``extra`` ones, integers typed."""
+    cols = FILE_COLUMNS[name] + extra
     return read_delimited(spark, layout.path, columns=cols,
                           integers=[c for c in cols if c not in TEXT_COLUMNS],
                           rules=rules, ordered=name in ORDERED_FILES, layout=layout)
@@ -121,6 +124,43 @@ def run_files(spark: SparkSession, inputs: Mapping[str, str], out_dir: str,
     return spark.createDataFrame(list(steps.items()), "step string, n_rows long")
 
 
+REPORT_COLUMNS = ("reporte", "posicion", "codigo", "etiqueta", "registros", "registros_label")
+
+
+def run_reports(spark: SparkSession, inputs: Mapping[str, str], out_dir: str, rules: Rules = RULES) -> DataFrame:
+    """The funnel, region and administration reports straight from the
+    delimited files of enrolments, levels, mergers and the offer.
+
+    Each report is written to ``out_dir/<report>`` and all their rows are
+    returned: ``posicion`` is the row's place in its ``reporte``. The enrolment file
+    is parsed once. Each step keeps its rows in a narrow table for the next, and
+    the job that writes it counts them, which gives the funnel."""
+    layouts = inspect_extracts(spark, inputs, rules)
+    t = {name: read_extract(spark, name, layout, rules, reports.ATTRIBUTES if name == "matricula" else ())
+         for name, layout in layouts.items()}
+    kept = [*CANDIDATE_COLUMNS, *reports.ATTRIBUTES]
+    active, n_active = counted(roster_plan.active_regular(t["matricula"], rules))
+    places, n_places = counted(roster_plan.places_of_active(
+        active, t["codigos_nivel"], t["fusiones"], t["oferta_test"], rules).select(*kept))
+    roster, n_students = counted(roster_plan.best_places(places, rules).select("sal_run", *reports.ATTRIBUTES))
+
+    stages = zip(reports.FUNNEL_LABELS, (layouts["matricula"].rows, n_active, n_places, n_students), strict=True)
+    funnel = spark.createDataFrame([("embudo", i, None, label, n) for i, (label, n) in enumerate(stages, 1)],
+                                   "reporte string, posicion int, codigo long, etiqueta string, registros long")
+    regions = reports.by_region(roster).select(
+        F.lit("region"), F.col("rank").cast("int"), "cod_region", "region", "estudiantes")
+    # Ranks a handful of labels.
+    place = F.row_number().over(Window.orderBy(F.desc("total"), "dependencia"))
+    administrations = reports.by_administration(roster).select(
+        F.lit("dependencia"), place, F.lit(None).cast("long"), "dependencia", "total")
+    rows = materialise(funnel.union(regions).union(administrations)
+                       .withColumn("registros_label", format_count("registros")).select(*REPORT_COLUMNS))
+    for name in ("embudo", "region", "dependencia"):
+        write_delimited(rows.where(F.col("reporte") == name).drop("reporte"), f"{out_dir}/{name}",
+                        sep=rules.output_separator, single_file=True, order=[F.col("posicion")])
+    return rows
+
+
 def run_offer(spark: SparkSession, folder: str, out_path: str, rules: Rules = RULES) -> int:
     """Build the offer from the tables in ``folder``, check its key, write
     it to ``out_path`` as pipe-separated UTF-8 text and return its rows."""

@@ -143,10 +143,17 @@ def candidate_places(mat: DataFrame, codigos: DataFrame, fusiones: DataFrame,
                      offer: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Eligible, merger-mapped records whose target school offers the next
     level: one row per record and merger row."""
+    return places_of_active(active_regular(mat, rules), codigos, fusiones, offer, rules)
+
+
+def places_of_active(active: DataFrame, codigos: DataFrame, fusiones: DataFrame,
+                     offer: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """``candidate_places`` for records that are known to be active and
+    regular, dates parsed."""
     sizes = roster_lookup_sizes(codigos, fusiones, offer, rules)
-    cands = with_target_school(eligible(mat, codigos, rules, sizes["codigos_nivel"]), fusiones,
-                               rules, sizes["fusiones"])
-    return offered(cands, offer, rules, sizes["offer_pairs"])
+    levels = with_level(old_enough(active, rules), codigos, rules, sizes["codigos_nivel"])
+    return offered(with_target_school(levels, fusiones, rules, sizes["fusiones"]), offer, rules,
+                   sizes["offer_pairs"])
 
 
 def roster_order(rules: Rules = RULES) -> list[Column]:

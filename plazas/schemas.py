@@ -19,6 +19,9 @@ MATRICULA = _schema(
     "sal_run bigint, agno bigint, rbd bigint, fecha_incorporacion string, fecha_retiro string, "
     "cod_ens bigint, cod_gra bigint, sal_fec_nac string, gen_alu bigint, cod_region bigint, "
     "cod_com_rbd bigint, tipo_dependencia bigint")
+MATRICULA_2019 = _schema(
+    "sal_run bigint, agno bigint, rbd bigint, fecha_incorporacion string, fecha_retiro string, "
+    "cod_ens bigint, cod_gra bigint")
 LOG_CUPO = _schema(
     "rbd bigint, id_log_cupo bigint, fecha_ultima_actualizacion string, cargado_vitrina bigint")
 FICHA_CUPO = _schema(
@@ -35,6 +38,7 @@ OFERTA = _schema("rbd bigint, cod_nivel bigint, cod_curso bigint, total_cupos bi
 
 SCHEMAS = {
     "matricula": MATRICULA,
+    "matricula_2019": MATRICULA_2019,
     "log_cupo": LOG_CUPO,
     "ficha_cupo": FICHA_CUPO,
     "anexo_sede": ANEXO_SEDE,

@@ -164,6 +164,7 @@ def pack_documents(documents: DataFrame, size: int = 4096, end_id: int = 2,
                 yield flush()
         if held:
             yield flush()
+        words.forget()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, PIECE)

@@ -26,7 +26,10 @@ def tokenizer_file(path: str | None) -> str:
 
 
 class WordTokens:
-    """Remembers the ids (32-bit, as bytes) of many words per Python worker."""
+    """Remembers the ids (32-bit, as bytes) of many words while a task runs.
+
+    A Python worker serves many tasks of all kinds, so a task that is done must
+    ``forget`` them."""
 
     _of_path: dict[str, WordTokens] = {}
 
@@ -43,6 +46,10 @@ class WordTokens:
             cls._of_path[path] = cls(path)
         return cls._of_path[path]
 
+    def forget(self) -> None:
+        self.known = {}
+        pa.default_memory_pool().release_unused()
+
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 8 << 20
+# Strings hashed together; their bytes take many times their size meanwhile.
+HASHED_AT_ONCE = 1 << 15
 
 
 @dataclass
@@ -85,6 +87,9 @@ _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """64-bit hashes of large strings; the same string hashes alike everywhere."""
+    if len(strings) > HASHED_AT_ONCE:
+        return np.concatenate([hash_strings(strings.slice(a, HASHED_AT_ONCE))
+                               for a in range(0, len(strings), HASHED_AT_ONCE)])
     offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset:strings.offset + len(strings) + 1]
     if not len(strings) or offsets[-1] == offsets[0]:
         return np.zeros(len(strings), np.uint64)

@@ -1,9 +1,11 @@
 """Find benchmark items inside training documents, edited copies included.
 
-Word triples of the items are seeds. Where a document holds one, however
-common it is, the words around it are cut out as a region, and each region is
-aligned with its item by Smith-Waterman, which tolerates replaced, added and
-missing words.
+Word triples of the items are seeds. They are counted in the corpus, and the
+most common ones of each item are left out. Where a document holds enough of the
+rarer ones close together, the words around them are cut out as a region, and
+each region is aligned with its item by Smith-Waterman, which tolerates
+replaced, added and missing words. Both limits follow from the score that an
+alignment must reach, so none that reaches it is lost.
 """
 
 from __future__ import annotations
@@ -35,37 +37,65 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Seeds:
-    """The word triples of some benchmark items, sorted for lookup."""
+    """The word triples of some benchmark items, sorted for lookup.
 
-    def __init__(self, items: pa.Table):
+    An alignment of at least ``threshold`` leaves some triples of its item
+    whole: each replaced, added or missing word costs a point and breaks three at
+    most. So an item needs that many of its triples in a region, or fewer by as
+    many as are left out of the search."""
+
+    def __init__(self, items: pa.Table, threshold: float):
         self.ids = items["item_id"].to_numpy()
         self.words, self.starts = plain_words(items["text"].combine_chunks())
+        self.needed = np.maximum(1, np.ceil(np.diff(self.starts) * (1.5 * threshold - 0.5) - 2 - 1e-9)).astype(np.int64)
         runs, first = runs_of_words(self.words, self.starts, SEED_WORDS)
+        self._hold(runs, first, np.searchsorted(self.starts, first, side="right") - 1)
+
+    def _hold(self, runs: np.ndarray, first: np.ndarray, item: np.ndarray) -> None:
         order = np.argsort(runs, kind="stable")
-        self.runs, first = runs[order], first[order]
-        self.item = np.searchsorted(self.starts, first, side="right") - 1
-        self.place = first - self.starts[self.item]
+        self.runs, self.first, self.item = runs[order], first[order], item[order]
 
-    def regions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(text, item, words) of each stretch that may hold an item."""
+    def hits(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first of the equal seeds that each triple of some texts meets, and where."""
         runs, first = runs_of_words(words, starts, SEED_WORDS)
         low = np.searchsorted(self.runs, runs, side="left")
         hit = np.flatnonzero(self.runs[np.minimum(low, len(self.runs) - 1)] == runs)
-        count = np.searchsorted(self.runs, runs[hit], side="right") - low[hit]
-        seed = np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at = np.repeat(first[hit], count)
+        return low[hit], first[hit]
+
+    def keep_rare(self, counts: np.ndarray) -> None:
+        """Leave out half as many seeds of each item as it needs, those most
+        common in the corpus (``counts``, by first equal seed)."""
+        common = counts[np.searchsorted(self.runs, self.runs, side="left")]
+        order = np.lexsort((self.first, -common, self.item))
+        nth = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
+        kept = order[nth >= self.needed[self.item[order]] // 2]
+        self.needed = self.needed - self.needed // 2
+        self._hold(self.runs[kept], self.first[kept], self.item[kept])
+
+    def regions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(text, item, words) of each stretch that may hold an item."""
+        low, at = self.hits(words, starts)
+        count = np.searchsorted(self.runs, self.runs[low], side="right") - low
+        seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at = np.repeat(at, count)
         text = np.searchsorted(starts, at, side="right") - 1
-        item, begin = self.item[seed], at - self.place[seed]
+        item = self.item[seed]
+        begin = at - (self.first[seed] - self.starts[item])
         order = np.lexsort((begin, item, text))
-        text, item, begin = text[order], item[order], begin[order]
+        text, item, begin, at = text[order], item[order], begin[order], at[order]
         length = np.diff(self.starts)[item]
-        cut = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)
-                             | (np.diff(begin) > length[1:] // 2)) + 1
-        for a, b in zip([0, *cut], [*cut, len(begin)], strict=True):
-            if a < b:
-                pad = int(length[a]) // 4 + 2
-                yield (text[a], item[a], words[
-                    max(starts[text[a]], begin[a] - pad):min(starts[text[a] + 1], begin[b - 1] + length[a] + pad)])
+        new = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > length[1:] // 2)
+        stretch = np.concatenate([np.zeros(min(1, len(at)), np.int64), np.cumsum(new)])
+        # A triple of the text counts once, however often the item repeats it.
+        place = np.lexsort((at, stretch))
+        once = np.ones(len(at), bool)
+        once[1:] = (np.diff(stretch[place]) != 0) | (np.diff(at[place]) != 0)
+        enough = np.flatnonzero(np.bincount(stretch[place][once]) >= self.needed[item[np.searchsorted(
+            stretch, np.arange(stretch[-1] + 1))]]) if len(at) else []
+        for a, b in zip(np.searchsorted(stretch, enough), np.searchsorted(stretch, enough, side="right"), strict=True):
+            pad = int(length[a]) // 4 + 2
+            yield (text[a], item[a], words[
+                max(starts[text[a]], begin[a] - pad):min(starts[text[a] + 1], begin[b - 1] + length[a] + pad)])
 
 
 def align(regions: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
@@ -93,7 +123,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     best alignment, at least ``threshold``) of documents that hold an item.
 
     ``benchmark`` (``item_id``, ``text``) is taken in blocks of about
-    ``items_per_block`` items, each compared with all documents. Items of
+    ``items_per_block`` items, each compared with all documents; only one block
+    is ever held in one place. ``threshold`` is a third at least. A copy
+    holds at least three words of its item in a row. Items of
     fewer than three words and NULL texts match nothing; other columns are
     ignored; repeated rows give one result per document and item.
     """
@@ -102,13 +134,29 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     found = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = found.unionAll(_contaminated_by(documents, Seeds(own.toArrow()), threshold))
+        found = found.unionAll(_contaminated_by(documents, Seeds(own.toArrow(), threshold), threshold))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
+def seed_counts(documents: DataFrame, seeds: Seeds) -> np.ndarray:
+    """How often the corpus holds each seed, by the first of equal ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(seeds.runs), np.int64)
+        for batch in chunks(batches):
+            total += np.bincount(seeds.hits(*plain_words(batch["text"]))[0], minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "n"])
+
+    rows = documents.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).toArrow()
+    counts = np.zeros(len(seeds.runs), np.int64)
+    counts[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return counts
+
+
 def _contaminated_by(documents: DataFrame, seeds: Seeds, threshold: float) -> DataFrame:
     if not len(seeds.runs):
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
+    seeds.keep_rare(seed_counts(documents, seeds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):

@@ -23,6 +23,7 @@ from plazas.sources.tables import TableFolder
 
 SEED_WORDS = 3
 GAP = 1.0
+CHUNK = 4 << 20
 # Words of the regions aligned at once.
 ALIGNED_WORDS = 1 << 15
 
@@ -142,7 +143,7 @@ def seed_counts(documents: DataFrame, seeds: Seeds) -> np.ndarray:
     """How often the corpus holds each seed, by the first of equal ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(seeds.runs), np.int64)
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CHUNK):
             total += np.bincount(seeds.hits(*plain_words(batch["text"]))[0], minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "n"])
@@ -159,7 +160,7 @@ def _contaminated_by(documents: DataFrame, seeds: Seeds, threshold: float) -> Da
     seeds.keep_rare(seed_counts(documents, seeds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CHUNK):
             rows = sorted(seeds.regions(*plain_words(batch["text"])), key=lambda r: len(r[2]))
             # Regions of like length go together, so that little is padded.
             length = np.array([len(r[2]) for r in rows], np.int64)

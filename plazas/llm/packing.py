@@ -21,6 +21,7 @@ from plazas.llm.tokens import WordTokens
 from plazas.llm.words import chunks
 from plazas.sources.tables import TableFolder
 
+CHUNK = 2 << 20
 PIECE = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
          "sequence_id long, offset long")
 
@@ -130,7 +131,7 @@ def _packed(doc_ids: pa.Array, ids: np.ndarray, starts: np.ndarray, size: int,
 
 
 def pack_documents(documents: DataFrame, size: int = 4096, end_id: int = 2,
-                   tokenizer: str | None = None, buffer_tokens: int = 4_000_000) -> DataFrame:
+                   tokenizer: str | None = None, buffer_tokens: int = 2_000_000) -> DataFrame:
     """Lay the tokens of all ``documents`` (``doc_id``, ``text``) out in
     sequences of at most ``size`` tokens.
 
@@ -157,7 +158,7 @@ def pack_documents(documents: DataFrame, size: int = 4096, end_id: int = 2,
             held.clear()
             return batch
 
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CHUNK):
             ids, starts = words.encode(batch["text"])
             held.append((batch["doc_id"], np.insert(ids, starts[1:], end_id), np.diff(starts) + 1))
             if sum(len(i) for _, i, _ in held) >= buffer_tokens:

@@ -13,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from plazas.llm.words import Words, split_words
+from plazas.llm.words import Words, release_memory, split_words
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
+# Words whose full encodings, far larger than their ids, are held together.
+ENCODED_AT_ONCE = 10_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -48,7 +50,7 @@ class WordTokens:
 
     def forget(self) -> None:
         self.known = {}
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > CACHED_WORDS:
@@ -60,9 +62,10 @@ class WordTokens:
                 self.known[word] = array("i", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
             else:
                 mixed.append(word)
-        for word, coded in zip(mixed, self.tokenizer.encode_batch_fast(
-                mixed, add_special_tokens=False), strict=True):
-            self.known[word] = array("i", coded.ids).tobytes()
+        for a in range(0, len(mixed), ENCODED_AT_ONCE):
+            part = mixed[a:a + ENCODED_AT_ONCE]
+            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word] = array("i", coded.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (one more entry

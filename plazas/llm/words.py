@@ -7,6 +7,7 @@ distinct word of a batch and spread to its occurrences with numpy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,6 +56,16 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(codes, starts, coded.dictionary)
 
 
+# Gives unused memory back to the system, where the C library can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
+
+
+def release_memory() -> None:
+    """Workers live on after a task, so what they hold on to adds up over the steps of a job."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each piece take about ``limit``
@@ -66,6 +77,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
         for a, b in zip([0, *edges], [*edges, batch.num_rows], strict=True):
             if b > a:
                 yield batch.slice(a, b - a)
+                release_memory()
 
 
 def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -56,9 +56,17 @@ STAGES = [
 ]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written, wherever Spark keeps it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``folder``'s documents. What a stage keeps is
-    written as Parquet beside the cluster's checkpoints and read again."""
+    written as Parquet beside the cluster's checkpoints and read again; it is
+    removed once the next stage has written its own. The last of these tables
+    stays, as the sequences are computed from it whenever they are read."""
     docs = TableFolder(spark, folder)["documents"]
     kept = f"{checkpoint_dir(spark)}/corpus-{uuid4()}"
     for number, (_, stage) in enumerate(STAGES):
@@ -66,4 +74,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
         if number < len(STAGES) - 1:
             docs.write.parquet(f"{kept}/{number}")
             docs = spark.read.parquet(f"{kept}/{number}")
+            if number:
+                remove(spark, f"{kept}/{number - 1}")
     return docs

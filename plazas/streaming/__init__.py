@@ -3,8 +3,8 @@ and log versions arrive as files, and the roster, the offer, the latest
 versions and the funnel stay current with each micro-batch.
 
 All jobs use Structured Streaming file sources with declared schemas and
-a checkpoint folder, so a restart resumes exactly where it stopped. Results
-are kept in ``KeyedTable`` folders: each micro-batch writes its rows into its
-own partition, replaced if the batch is replayed, and readers take the
-current row of each key, starting from the newest periodic snapshot.
+a checkpoint folder, so a restart resumes exactly where it stopped. What is
+current is kept in Spark's own streaming state, and each micro-batch replaces the
+Parquet table that readers use. Each arriving row carries its stored position in
+``_ord``, which settles ties whatever the order of arrival.
 """

@@ -1,17 +1,22 @@
-"""Reading arriving files and starting the streaming jobs."""
+"""Reading arriving files, and keeping a table of current rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from plazas.sources.tables import ORDINAL
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder``, read with a declared schema,
-    optionally a bounded number of files per micro-batch."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving in ``folder``, read with a declared schema and
+    the stored position of each row, optionally a bounded number of files per
+    micro-batch."""
+    reader = spark.readStream.schema(StructType([*schema, StructField(ORDINAL, LongType())]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -23,3 +28,14 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> Str
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def keep_table(current: DataFrame, path: str, checkpoint: str, available_now: bool,
+               finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> StreamingQuery:
+    """Replace the Parquet table at ``path`` with each micro-batch: all groups
+    of the streaming aggregation ``current``, brought into their final form by
+    ``finish``. A batch that fails halfway is written again after the restart."""
+    def replace(df: DataFrame, batch_id: int) -> None:
+        finish(df).write.mode("overwrite").parquet(path)
+
+    return start(current.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, available_now)

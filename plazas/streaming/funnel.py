@@ -1,10 +1,6 @@
 """Running attrition counts of the roster rules while enrolment records
-arrive. Each micro-batch writes the running totals of stages 1 to 3 (the
-previous totals plus its own counts) and the students it found candidates
-for; the funnel reads the latest totals and counts the distinct students.
-Replayed batches replace their own partition and read only earlier
-batches, so nothing is counted twice.
-"""
+arrive. The state holds three counts per student, so a student who arrives
+again is still one student in the last stage."""
 
 from __future__ import annotations
 
@@ -16,61 +12,29 @@ from pyspark.sql.types import StructType
 from plazas.plans import reports
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
-from plazas.streaming.files import start, stream_files
-from plazas.streaming.keyed import KeyedTable
+from plazas.streaming.files import keep_table, stream_files
 
 
-class FunnelStore:
-    def __init__(self, path: str, compact_every: int | None = None):
-        self.totals = KeyedTable(f"{path.rstrip('/')}/totals", ["stage"], compact_every)
-        self.students = KeyedTable(f"{path.rstrip('/')}/students", ["sal_run"], compact_every)
+def stage_rows(students: DataFrame) -> DataFrame:
+    """The four funnel rows from the counts of each student."""
+    totals = students.agg(*[F.coalesce(F.sum(f"s{i}"), F.lit(0)).alias(f"s{i}") for i in (1, 2, 3)],
+                          F.count_if(F.col("s3") > 0).alias("s4"))
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("stage"), F.lit(label).alias("filtro"), F.col(f"s{i}").alias("registros"))
+        for i, label in enumerate(reports.FUNNEL_LABELS, 1)])))
 
 
 def start_funnel_stream(spark: SparkSession, records_folder: str, schema: StructType,
                         codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
-                        store_path: str, checkpoint: str, available_now: bool = True,
-                        files_per_batch: int | None = None, rules: Rules = RULES,
-                        compact_every: int = 50) -> StreamingQuery:
-    store = FunnelStore(store_path, compact_every)
-    roster_plan.require_level_lookup(codigos)  # validate before the first batch
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        records = df.persist()
-        try:
-            parsed = roster_plan.with_parsed_dates(records.select("fecha_retiro", "cod_ens"), rules)
-            first = parsed.agg(F.count(F.lit(1)).alias("s1"),
-                               F.count(F.when(roster_plan.is_active_regular(rules), 1)).alias("s2"))
-            cands = roster_plan.candidate_places(records, codigos, fusiones, offer, rules).select(
-                "sal_run").persist()
-            n3 = cands.agg(F.count(F.lit(1)).alias("s3"))
-            stages = first.select(F.inline(F.array(
-                F.struct(F.lit(1).alias("stage"), F.col("s1").alias("n")),
-                F.struct(F.lit(2).alias("stage"), F.col("s2").alias("n")))))
-            stages = stages.unionByName(n3.select(F.lit(3).alias("stage"), F.col("s3").alias("n")))
-            if store.totals.exists(spark):
-                earlier = store.totals.read(spark, before=batch_id).withColumnRenamed("n", "_before")
-                stages = stages.join(earlier, "stage", "left").select(
-                    "stage", (F.col("n") + F.coalesce(F.col("_before"), F.lit(0))).alias("n"))
-            store.totals.write(stages.select("stage", F.col("n").cast("long")), batch_id)
-            store.students.write(cands.distinct(), batch_id)
-            cands.unpersist()
-        finally:
-            records.unpersist()
-
-    records = stream_files(spark, records_folder, schema, files_per_batch).select(
-        *roster_plan.ROSTER_INPUT_COLUMNS)
-    return start(records.writeStream.foreachBatch(batch), checkpoint, available_now)
-
-
-def read_funnel(spark: SparkSession, store_path: str) -> DataFrame:
-    """The four funnel rows over everything processed so far."""
-    store = FunnelStore(store_path)
-    counts = store.totals.read(spark).select("stage", F.col("n").alias("registros"))
-    students = store.students.read(spark)
-    last = students.agg(reports.student_groups().alias("registros")).select(
-        F.lit(4).alias("stage"), "registros")
-    out = counts.unionByName(last)
-    labels = F.create_map(*[x for i, lab in enumerate(reports.FUNNEL_LABELS, 1)
-                            for x in (F.lit(i), F.lit(lab))])
-    return out.select(F.col("stage").cast("int"), F.element_at(labels, F.col("stage")).alias("filtro"),
-                      F.col("registros").cast("long"))
+                        table_path: str, checkpoint: str, available_now: bool = True,
+                        files_per_batch: int | None = None, rules: Rules = RULES) -> StreamingQuery:
+    """Keep the funnel's four rows at ``table_path``."""
+    def counts(df: DataFrame, *stages) -> DataFrame:
+        return df.select("sal_run", *[F.lit(s).cast("int").alias(f"s{i}") for i, s in enumerate(stages, 1)])
+
+    records = stream_files(spark, records_folder, schema, files_per_batch).select(*roster_plan.ROSTER_INPUT_COLUMNS)
+    active = F.coalesce(roster_plan.is_active_regular(rules), F.lit(False))
+    each = counts(roster_plan.with_parsed_dates(records, rules), 1, active, 0).unionByName(
+        counts(roster_plan.candidate_places(records, codigos, fusiones, offer, rules), 0, 0, 1))
+    students = each.groupBy("sal_run").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in (1, 2, 3)])
+    return keep_table(students, table_path, checkpoint, available_now, stage_rows)

@@ -1,20 +1,11 @@
-"""The course offer maintained incrementally while declaration lines and
-log versions arrive as files, in any order.
-
-Both streams are read as one (tagged rows), and each micro-batch:
-
-1. records the declaration ids it publishes for the first time;
-2. stores its course lines with their arrival order;
-3. takes as new candidates its own lines with a published id, plus earlier
-   lines whose id it has just published (a line may arrive before the log
-   row that publishes it);
-4. cleans and matches them like the batch offer, and merges them into the
-   offer table by (rbd, cod_nivel, cod_curso): the highest declaration id
-   wins, equal ids to the line that arrived last.
-
-Every write goes to the batch's own partition, so a replayed batch replaces
-its rows and a restart neither loses nor repeats lines. The lookups are
-validated once, before the first batch.
+"""The course offer maintained while declaration lines and log versions
+arrive as files, in any order.
+
+Two streaming queries share the work. The first joins the stream of lines with
+the stream of published ids; whichever comes first waits in the join's state. It
+appends each published line, cleaned and matched to the catalogue, to a Parquet
+folder. The second reads that folder as a stream and keeps the winning line of
+each course: the highest declaration id, equal ids to the line stored last.
 """
 
 from __future__ import annotations
@@ -24,96 +15,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from plazas.operators import first_per_key
 from plazas.plans import offer as offer_plan
 from plazas.rules import RULES, Rules
-from plazas.streaming.files import start, stream_files
-from plazas.streaming.keyed import KeyedTable
-from plazas.streaming.roster import arrival_order
-
-LINE_COLUMNS = ("rbd", "id_log_cupo", "id_sede_anexo", "cod_ens", "cod_gra", "cod_esp",
-                "tipo_alumnado", "tipo_jornada", "total_cupos")
+from plazas.sources.tables import ORDINAL
+from plazas.streaming.files import keep_table, start, stream_files
 
+PUBLISHED_LINE = "rbd long, cod_nivel long, cod_curso long, id_log_cupo long, total_cupos long, _ord long"
 
-class OfferStore:
-    def __init__(self, path: str, compact_every: int | None = None):
-        base = path.rstrip("/")
-        self.published = KeyedTable(f"{base}/published", ["id_log_cupo"], compact_every)
-        self.lines = KeyedTable(f"{base}/lines", [])
-        self.compact_every = compact_every
-        self.offer = KeyedTable(f"{base}/offer", list(offer_plan.OFFER_KEY), compact_every)
 
-
-def start_offer_stream(spark: SparkSession, log_folder: str, log_schema: StructType,
-                       lines_folder: str, lines_schema: StructType, anexo: DataFrame,
-                       admi: DataFrame, coles: DataFrame, store_path: str, checkpoint: str,
-                       available_now: bool = True, files_per_batch: int | None = None,
-                       rules: Rules = RULES, compact_every: int = 50) -> StreamingQuery:
+def start_published_lines(spark: SparkSession, log_folder: str, log_schema: StructType,
+                          lines_folder: str, lines_schema: StructType, anexo: DataFrame,
+                          admi: DataFrame, coles: DataFrame, published: str, checkpoint: str,
+                          available_now: bool = True, files_per_batch: int | None = None,
+                          rules: Rules = RULES) -> StreamingQuery:
+    """Append the lines that may enter the offer to the folder ``published``,
+    as soon as their declaration is published. A declaration published in several
+    versions repeats its lines, which changes no winner."""
     sizes = offer_plan.offer_lookup_sizes(anexo, admi, coles)  # fails before any batch
-    store = OfferStore(store_path, compact_every)
-
-    log = stream_files(spark, log_folder, log_schema, files_per_batch).select(
-        F.lit("log").alias("_kind"), "id_log_cupo", "cargado_vitrina")
-    lines = stream_files(spark, lines_folder, lines_schema, files_per_batch).select(
-        F.lit("line").alias("_kind"), *LINE_COLUMNS, arrival_order().alias("_arrival"))
-    both = lines.unionByName(log, allowMissingColumns=True)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.persist()
-        try:
-            _merge_batch(spark, store, rows, batch_id, anexo, admi, coles, sizes, rules)
-        finally:
-            rows.unpersist()
-
-    return start(both.writeStream.foreachBatch(batch), checkpoint, available_now)
-
-
-def _merge_batch(spark: SparkSession, store: OfferStore, rows: DataFrame, batch_id: int,
-                 anexo: DataFrame, admi: DataFrame, coles: DataFrame, sizes: dict[str, int],
-                 rules: Rules) -> None:
-    published_now = offer_plan.published_ids(rows.where(F.col("_kind") == "log"), rules)
-    if store.published.exists(spark):
-        earlier_ids = store.published.read(spark, before=batch_id).select("id_log_cupo")
-    else:
-        earlier_ids = spark.createDataFrame([], "id_log_cupo long")
-    fresh = published_now.join(earlier_ids, "id_log_cupo", "left_anti").persist()
-    store.published.write(fresh, batch_id)
-
-    new_lines = rows.where(F.col("_kind") == "line").select(
-        *LINE_COLUMNS, F.struct(F.lit(batch_id).cast("long").alias("batch"),
-                                F.col("_arrival").alias("file")).alias("_ord"))
-    store.lines.write(new_lines, batch_id)
-
-    known = earlier_ids.unionByName(fresh)
-    candidates = new_lines.join(known, "id_log_cupo", "left_semi")
-    # Stored lines only matter for ids this batch publishes for the first time.
-    if store.lines.exists(spark) and not fresh.isEmpty():
-        old_lines = store.lines.since_snapshot(spark, before=batch_id)
-        candidates = candidates.unionByName(old_lines.join(fresh, "id_log_cupo", "left_semi"))
-
-    lines = offer_plan.with_campus(candidates, anexo, rules, rows=sizes["anexo_sede"])
+    ids = stream_files(spark, log_folder, log_schema, files_per_batch).where(
+        F.col("cargado_vitrina") == rules.published_flag).select("id_log_cupo")
+    lines = stream_files(spark, lines_folder, lines_schema, files_per_batch)
+    lines = offer_plan.with_campus(lines, anexo, rules, rows=sizes["anexo_sede"])
     lines = offer_plan.with_specialty(offer_plan.positive_seats(lines), rules)
     lines = offer_plan.match_catalogue(lines, admi, rules=rules, rows=sizes["admi_curso"])
-    lines = offer_plan.participating(lines, coles, rules, rows=sizes["coles"])
-    best_new = first_per_key(lines, offer_plan.OFFER_KEY, offer_plan.survivor_order()).select(
-        *offer_plan.OFFER_KEY, "id_log_cupo", "cupos", "_ord")
-    if store.offer.exists(spark):
-        current = store.offer.read(spark, before=batch_id)
-        current = current.join(best_new.select(*offer_plan.OFFER_KEY), list(offer_plan.OFFER_KEY),
-                               "left_semi")
-        best_new = first_per_key(best_new.unionByName(current), offer_plan.OFFER_KEY,
-                                 offer_plan.survivor_order())
-    store.offer.write(best_new, batch_id)
-    fresh.unpersist()
-    if store.compact_every and (batch_id + 1) % store.compact_every == 0:
-        # Lines whose id is already published can never be candidates again;
-        # the snapshot keeps only the others.
-        waiting = store.lines.since_snapshot(spark, before=batch_id + 1, base_before=batch_id).join(
-            store.published.read(spark, before=batch_id + 1), "id_log_cupo", "left_anti")
-        store.lines.write_snapshot(waiting, batch_id)
-
-
-def read_offer(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current offer table: one row per course with its seats."""
-    cur = OfferStore(store_path).offer.read(spark)
-    return cur.select(*offer_plan.OFFER_KEY, F.col("cupos").cast("long").alias("total_cupos"))
+    lines = offer_plan.participating(lines, coles, rules, rows=sizes["coles"]).select(
+        *offer_plan.OFFER_KEY, "id_log_cupo", F.col("cupos").cast("long").alias("total_cupos"), ORDINAL)
+    found = lines.join(ids, "id_log_cupo").select(*spark.createDataFrame([], PUBLISHED_LINE).columns)
+    return start(found.writeStream.format("parquet").option("path", published), checkpoint, available_now)
+
+
+def start_offer_stream(spark: SparkSession, published: str, table_path: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the offer table at ``table_path`` from the lines in ``published``."""
+    lines = spark.readStream.schema(PUBLISHED_LINE).parquet(published)
+    best = lines.groupBy(*offer_plan.OFFER_KEY).agg(
+        F.max_by("total_cupos", F.struct("id_log_cupo", ORDINAL)).alias("total_cupos"))
+    return keep_table(best, table_path, checkpoint, available_now)

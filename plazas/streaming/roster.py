@@ -3,43 +3,24 @@
 Each micro-batch of records goes through the same rules as the batch
 roster (stream-static joins with the fixed lookups), and a streaming
 aggregation keeps, per student, the best candidate seen so far: latest
-enrolment date, then highest target school, then the record that arrived
-first. Only students whose best place changed are written, into the roster
-table keyed by student id.
+enrolment date, then highest target school, then the record stored first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
-from plazas.streaming.files import start, stream_files
-from plazas.streaming.keyed import KeyedTable
+from plazas.sources.tables import ORDINAL
+from plazas.streaming.files import keep_table, stream_files
 
-ARRIVAL = "_arrival"
 
-
-def arrival_order() -> Column:
-    """When a streamed row arrived: its file's time and name, then its
-    position in the file."""
-    return F.struct(F.col("_metadata.file_modification_time").alias("t"),
-                    F.col("_metadata.file_path").alias("f"),
-                    F.col("_metadata.row_index").alias("r"))
-
-
-def read_records(spark: SparkSession, folder: str, schema: StructType,
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of ``folder`` (declared schema), each row tagged with
-    its arrival order in ``_ord``."""
-    return stream_files(spark, folder, schema, files_per_batch).withColumn("_ord", arrival_order())
-
-
-def best_place_updates(records: DataFrame, codigos: DataFrame, fusiones: DataFrame,
-                       offer: DataFrame, rules: Rules = RULES) -> DataFrame:
+def best_place_so_far(records: DataFrame, codigos: DataFrame, fusiones: DataFrame,
+                      offer: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Streaming aggregation: per student id, the best candidate place so
     far. Building the candidates checks the level lookup before the stream
     starts."""
@@ -47,28 +28,18 @@ def best_place_updates(records: DataFrame, codigos: DataFrame, fusiones: DataFra
     school, level = rules.school_column, rules.level_column
     order = F.struct(F.col("fecha_incorporacion").isNull().alias("undated"),
                      (-F.unix_date("fecha_incorporacion")).alias("recency"),
-                     (-F.col(school)).alias("school"), F.col("_ord").alias("arrival"))
-    return cands.groupBy("sal_run").agg(
-        F.min_by(F.struct(F.col(school).alias(school), F.col(level).alias(level)), order).alias("_best"))
+                     (-F.col(school)).alias("school"), F.col(ORDINAL).alias("stored"))
+    best = cands.groupBy("sal_run").agg(F.min_by(F.struct(school, level), order).alias("_best"))
+    return best.select("sal_run", f"_best.{school}", f"_best.{level}")
 
 
 def start_roster_stream(spark: SparkSession, records_folder: str, schema: StructType,
                         codigos: DataFrame, fusiones: DataFrame, offer: DataFrame,
                         table_path: str, checkpoint: str, available_now: bool = True,
-                        files_per_batch: int | None = None, rules: Rules = RULES,
-                        compact_every: int = 50) -> StreamingQuery:
-    """Start maintaining the roster table at ``table_path`` from the
-    enrolment files arriving in ``records_folder``."""
-    table = KeyedTable(table_path, ["sal_run"], compact_every)
-    records = read_records(spark, records_folder, schema, files_per_batch).select(
-        *roster_plan.ROSTER_INPUT_COLUMNS, "_ord")
-    updates = best_place_updates(records, codigos, fusiones, offer, rules).select(
-        "sal_run", f"_best.{rules.school_column}", f"_best.{rules.level_column}")
-    writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: table.write(df, batch_id)))
-    return start(writer, checkpoint, available_now)
-
-
-def read_roster(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current roster: one row per student id."""
-    return KeyedTable(table_path, ["sal_run"]).read(spark)
+                        files_per_batch: int | None = None, rules: Rules = RULES) -> StreamingQuery:
+    """Keep the roster table at ``table_path`` from the enrolment files
+    arriving in ``records_folder``."""
+    records = stream_files(spark, records_folder, schema, files_per_batch).select(
+        *roster_plan.ROSTER_INPUT_COLUMNS, ORDINAL)
+    return keep_table(best_place_so_far(records, codigos, fusiones, offer, rules), table_path, checkpoint,
+                      available_now)

@@ -4,39 +4,18 @@ dated months later still updates its declaration."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from plazas.functions import parse_update_time
-from plazas.rules import RULES
-from plazas.streaming.files import start, stream_files
-from plazas.streaming.keyed import KeyedTable
-
-KEY = ["rbd", "id_log_cupo"]
+from plazas.plans.audits import latest_versions
+from plazas.streaming.files import keep_table, stream_files
 
 
 def start_version_stream(spark: SparkSession, log_folder: str, schema: StructType,
                          table_path: str, checkpoint: str, available_now: bool = True,
-                         files_per_batch: int | None = None, compact_every: int = 50) -> StreamingQuery:
-    """Aggregate published log rows per declaration: the latest parsed time
-    and whether any version has no time. Changed declarations are written
-    to the table at ``table_path``."""
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the table at ``table_path``: one row per published declaration, as
+    in the batch query."""
     log = stream_files(spark, log_folder, schema, files_per_batch)
-    pub = log.where(F.col("cargado_vitrina") == RULES.published_flag).select(
-        *KEY, parse_update_time("fecha_ultima_actualizacion").alias("t"))
-    agg = pub.groupBy(*KEY).agg(F.max("t").alias("_latest"),
-                                F.max(F.col("t").isNull().cast("int")).alias("_untimed"))
-    table = KeyedTable(table_path, KEY, compact_every)
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: table.write(df, batch_id)))
-    return start(writer, checkpoint, available_now)
-
-
-def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current latest version per declaration; NULL time when one of its
-    versions has no time."""
-    cur = KeyedTable(table_path, KEY).read(spark)
-    return cur.select(*KEY, F.when(F.col("_untimed") == 0, F.col("_latest"))
-                      .alias("fecha_ultima_actualizacion"))
+    return keep_table(latest_versions(log), table_path, checkpoint, available_now)

@@ -1,4 +1,4 @@
-"""Failures must not lose rows: snapshots, unreadable folders, malformed files."""
+"""Malformed files and settings must fail, not lose rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,33 +6,12 @@ from pyspark.sql import functions as F
 from plazas.functions import parse_date, parse_number, parse_update_time
 from plazas.session import checkpoint_dir
 from plazas.sources.delimited import preview, read_delimited, write_delimited
-from plazas.streaming.keyed import KeyedTable
 
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_snapshot_cut_short_and_replayed(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), ["k"], compact_every=2)
-    one, two = (spark.createDataFrame(r, "k long, v long") for r in ([(1, 1), (2, 1)], [(2, 2), (3, 2)]))
-    table.write(one, 0)
-    # A snapshot without its success marker, as a failure leaves it.
-    broken = tmp_path / "snapshots" / "1-broken"
-    spark.createDataFrame([(3, 2)], "k long, v long").write.parquet(str(broken))
-    (broken / "_SUCCESS").unlink()
-    for _ in range(2):
-        table.write(two, 1)
-        assert rows(table.read(spark)) == [(1, 1), (2, 2), (3, 2)]
-    assert table.latest_snapshot(spark)[0] == 1
-
-
-def test_missing_table_is_empty_but_unreadable_one_fails(spark, tmp_path):
-    assert not KeyedTable(str(tmp_path / "none"), ["k"]).exists(spark)
-    with pytest.raises(Exception):
-        KeyedTable("nosuchstore://host/table", ["k"]).exists(spark)
-
-
 def test_quoted_line_breaks(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text('id|name\n1|"two\nlines"\n2|b\n')

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.llm.samples import fold, labelled_sample
-from plazas.llm.words import chunks, plain_texts
+from plazas.llm.words import chunks, plain_texts, release_memory
 from plazas.sources.tables import TableFolder
 
 # ISO 639-1 codes by language family; a code not listed is a family of its own.
@@ -74,6 +74,8 @@ class LanguageModel:
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each profile."""
+        if not self.families:
+            return np.full(len(x), UNDETERMINED, object), np.zeros(len(x))
         x = np.hstack([x, np.ones((len(x), 1), np.float32)])
         squash = lambda margin: 1 / (1 + np.exp(-3 * margin))
         sure = squash(x @ self.family_weights.T)
@@ -96,7 +98,8 @@ class LanguageModel:
 
 def fit_languages(documents: DataFrame, sample: int = 800) -> LanguageModel:
     """Train on about ``sample`` documents of each ``lang``; rows without text
-    or ``lang`` are left out."""
+    or ``lang`` are left out, repeated rows count each. Without any row left, the
+    model knows no language and calls every text undetermined."""
     chosen = labelled_sample(documents.select("doc_id", "text", "lang").filter("text IS NOT NULL"),
                              "doc_id", "lang", sample)
 
@@ -108,7 +111,7 @@ def fit_languages(documents: DataFrame, sample: int = 800) -> LanguageModel:
 
     rows = chosen.select("text", "lang").mapInArrow(run, "lang string, row binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn languages from")
+        return LanguageModel([], {}, np.zeros((0, DIMENSIONS + 1), np.float32), {})
     x = np.frombuffer(b"".join(rows["row"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     lang = np.array(rows["lang"].to_pylist(), object)
     languages: dict[str, list[str]] = {}
@@ -120,8 +123,10 @@ def fit_languages(documents: DataFrame, sample: int = 800) -> LanguageModel:
         for a, b in combinations(members, 2):
             own = (lang == a) | (lang == b)
             pairs[a, b] = fit_margin(x[own], sign(lang[own] == a))
-    return LanguageModel(list(languages), languages, np.stack(
-        [fit_margin(x, sign(np.isin(lang, members))) for members in languages.values()]), pairs)
+    families = np.stack([fit_margin(x, sign(np.isin(lang, members))) for members in languages.values()])
+    del rows, x
+    release_memory()
+    return LanguageModel(list(languages), languages, families, pairs)
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

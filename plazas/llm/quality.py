@@ -50,7 +50,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 8_000) -> Trees:
     """Train on about ``sample`` labelled documents of each class. ``labels``
-    has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are ignored)."""
+    has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are ignored).
+    Repeated rows count each. Without any labelled text, all scores are 0.5."""
     chosen = labelled_sample(labels.filter("quality IN (0, 1)"), "doc_id", "quality", sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 8_000) ->
             .join(F.broadcast(chosen.select("doc_id", F.col("quality").cast("int"))), "doc_id")
             .select("text", "quality").mapInArrow(run, "quality int, row binary").toArrow())
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn quality from")
+        return fit_trees(statistics(pa.array([""])), np.array([0.5]))
     x = np.frombuffer(b"".join(rows["row"].to_pylist()), np.float32).reshape(rows.num_rows, -1)
     return fit_trees(x, rows["quality"].to_numpy().astype(float))
 

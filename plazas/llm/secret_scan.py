@@ -53,9 +53,13 @@ def fit_randomness(samples: DataFrame) -> list[float]:
 
     ``samples`` has ``value`` and ``random`` (boolean). Each model is mixed with
     even chance for all characters, in the shares ``EVEN`` at any number of
-    samples; without samples every ratio is 0."""
+    samples; without samples every ratio is 0. Ordinary words count in capitals
+    and joined as in class names, too. Marks and runs of digits say nothing either
+    way, as ruled lines, paths and phone numbers are made of them."""
     size = len(ALPHABET)
-    pairs = (samples.filter(F.length("value") > 1)
+    title = F.initcap("value")
+    forms = F.when(F.col("random"), F.array("value")).otherwise(F.array("value", F.upper("value"), F.concat(title, title)))
+    pairs = (samples.filter(F.length("value") > 1).select("random", F.explode(forms).alias("value"))
              .select("random", F.explode(F.transform(
                  F.sequence(F.lit(1), F.length("value") - 1),
                  lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
@@ -73,7 +77,9 @@ def fit_randomness(samples: DataFrame) -> list[float]:
         return [math.log((1 - even) * (n + 10 * overall[i % size]) / (after[i // size] + 10) + even / size)
                 for i, n in enumerate(own)]
 
-    return [r - o for r, o in zip(*(logs(count[kind], EVEN[kind]) for kind in (True, False)), strict=True)]
+    telling = [a.isalnum() and b.isalnum() and not (a.isdigit() and b.isdigit()) for a in ALPHABET for b in ALPHABET]
+    return [(r - o) * own for r, o, own in zip(
+        *(logs(count[kind], EVEN[kind]) for kind in (True, False)), telling, strict=True)]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:

@@ -136,6 +136,14 @@ def test_quality_and_language_on_held_out_documents(spark, data_root):
     assert [found[i] for i in (0, 1, 2)] == ["und"] * 3 and "und" not in (found[3], found[4])
 
 
+def test_nothing_to_learn_from(spark, documents):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.score for r in score_quality(documents, fit_quality(documents, labels)).collect()} == {0.5}
+    found = predict_languages(documents, fit_languages(empty(spark))).collect()
+    assert len(found) == documents.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0)}
+    assert score_quality(empty(spark), fit_quality(empty(spark), labels)).count() == 0
+
+
 def test_contamination(spark, documents):
     item = " ".join(texts(7, 1, 61)[0].split() * 3).split()[:40]
     edited = [w for i, w in enumerate(item) if i % 9] + ["tail"]
@@ -192,6 +200,25 @@ def test_random_strings_of_characters_that_no_sample_holds(spark):
     assert len(found & set(range(400))) >= 396 and not found - set(range(400))
 
 
+def test_ruled_lines_paths_and_names_are_no_secrets(spark):
+    """Learned from plain words and hexadecimal keys, both made up for the test."""
+    pick = random.Random(8)
+    keys = spark.createDataFrame([("".join(pick.choices("0123456789abcdef", k=40)), True) for _ in range(500)],
+                                 "value string, random boolean")
+    words = ("the of request session factory abstract filter apache commons string utils header images uploads local share "
+             "document element class name java thread pool executor server context handler public static void main "
+             "content background python example maximum connection size limit proxy default service manager").split()
+    ratios = fit_randomness(keys.unionAll(spark.createDataFrame([(w, False) for w in words * 20], keys.schema)))
+    plain = ["=" * 36, "-" * 32, "+-" * 20, "call 0034600123456789012345", "org/apache/commons/StringUtilsHeader",
+             "https://example.org/content/images/2019/03/background-1234567", "AbstractSessionFactoryContextHandler",
+             "java_thread_pool_executor_service", "MAXIMUM_CONNECTION_POOL_SIZE", "/local/share/document/python3/examples"]
+    hidden = ["".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=32)) for _ in range(50)]
+    got = {r.doc_id: r.added for r in find_secrets(spark.createDataFrame(
+        list(enumerate(plain + hidden)), "doc_id long, text string"), ratios).collect()}
+    assert [plain[i] for i in range(len(plain)) if got[i]] == []
+    assert sum(bool(got[i]) for i in range(len(plain), len(got))) >= 49
+
+
 def test_assigned_values_are_samples_of_random_strings(spark):
     """The key is made up for the test."""
     docs = spark.createDataFrame([(1, "api_key = Zq8Rt5Lw2X and token: abc"), (2, "plain words")], "doc_id long, text string")
@@ -233,14 +260,55 @@ def test_chat_parts_are_bounded_whatever_the_turn_numbers(spark):
     got = participant_views(spark.createDataFrame(
         turns, "conv_id long, turn long, role string, text string").repartition(5), 16).collect()
     assert max(r.n_turns for r in got) == 16
+    # Each part is shown to those who speak in it, so together the views hold all parts.
+    parts = {r.part: r.text for r in got if r.conv_id is None}
+    assert sorted(parts) == list(range(63))
+    assert re.findall(r"text \d+", "".join(parts[i] for i in range(63))) == [
+        t[3] for t in sorted(turns[:1000], key=lambda t: (t[1] is None, t[2], t[3]))]
     for view in ("ana", "bo"):
-        parts = sorted((r for r in got if r.view == view), key=lambda r: r.part)
-        assert [r.part for r in parts] == list(range(63))
-        assert re.findall(r"text \d+", "".join(r.text for r in parts)) == [
-            t[3] for t in sorted(turns[:1000], key=lambda t: (t[1] is None, t[2], t[3]))]
+        own = "".join(r.text for r in got if r.view == view)
+        assert set(re.findall(r"assistant\n(text \d+)", own)) == {t[3] for t in turns[:1000] if t[2] == view}
     assert [(r.part, r.n_turns) for r in got if r.view == "cy"] == [(0, 2)]
 
 
+def test_chat_parts_open_with_the_system_turn_and_lose_none(spark):
+    """The dialogue is made up for the test; three of its turns have no number
+    and the same words."""
+    turns = [(1, 0, "system", "be kind"), *[(1, i, "ana" if i < 5 else "bo", f"t{i}") for i in range(1, 9)],
+             *[(1, None, "cy", "yes")] * 3, (1, 8, "bo", "t8")]
+    got = {(r.view, r.part): r.text for r in participant_views(spark.createDataFrame(
+        turns, "conv_id long, turn long, role string, text string"), 4).collect()}
+    assert set(got) == {("ana", 0), ("ana", 1), ("bo", 1), ("bo", 2), ("cy", 2)}
+    assert all(text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") for text in got.values())
+    assert all(text.count("be kind") == 1 for text in got.values())
+    assert got["cy", 2].count("assistant\nyes") == 3 and got["bo", 2].count("t8") == 1
+
+
+def chat_views_one_by_one(turns):
+    """Whole dialogues rendered turn by turn in plain Python."""
+    views = {}
+    for conv in {t[0] for t in turns}:
+        own = sorted({t for t in turns if t[0] == conv}, key=lambda t: t[1])
+        for view in {t[2] for t in own} - {"system"}:
+            text, learned = "", []
+            for _, _, speaker, words in own:
+                text += f"<|im_start|>{'system' if speaker == 'system' else 'assistant' if speaker == view else f'user name={speaker}'}\n"
+                if speaker == view:
+                    learned.append((len(text), len(text) + len(words) + len("<|im_end|>\n")))
+                text += f"{words}<|im_end|>\n"
+            views[conv, view] = text, learned
+    return views
+
+
+def test_chat_views_equal_plain_python(spark):
+    pick = random.Random(6)
+    turns = [(c, i, pick.choice(["system", "ana", "bo", "cy"]), pick.choice(["é", "", "two words", "\U0001f600 x"]))
+             for c in range(20) for i in range(pick.randrange(1, 12))]
+    got = participant_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.view): (r.text, [tuple(s) for s in r.learned]) for r in got} == chat_views_one_by_one(turns)
+    assert participant_views(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_language_model_scores(spark, documents):
     got = score_texts(documents, F.col("doc_id") % 4 != 0).toPandas()
     assert len(got) == documents.count()

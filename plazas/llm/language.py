@@ -6,6 +6,7 @@ pick the family; within it, one machine per pair of languages votes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -107,12 +108,13 @@ def fit_languages(documents: DataFrame, sample: int = 800) -> LanguageModel:
         for batch in chunks(batches):
             rows = letter_profile(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"], pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "row"])
+                [batch["lang"], pa.array([zlib.compress(r.tobytes(), 1) for r in rows], pa.binary())], ["lang", "row"])
 
     rows = chosen.select("text", "lang").mapInArrow(run, "lang string, row binary").toArrow()
     if not rows.num_rows:
         return LanguageModel([], {}, np.zeros((0, DIMENSIONS + 1), np.float32), {})
-    x = np.frombuffer(b"".join(rows["row"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    # Profiles are mostly zeros, so they reach the driver compressed.
+    x = np.frombuffer(b"".join(map(zlib.decompress, rows["row"].to_pylist())), np.float32).reshape(-1, DIMENSIONS)
     lang = np.array(rows["lang"].to_pylist(), object)
     languages: dict[str, list[str]] = {}
     for name in sorted(set(lang)):

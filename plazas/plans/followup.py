@@ -1,11 +1,12 @@
-"""What becomes of guaranteed places: whether they are taken the next year,
-and whether the school's courses admit the student at all."""
+"""What becomes of students and their guaranteed places: who takes them up,
+who is promoted, who changes school, and whom the offered courses admit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plazas.functions import parse_date
 from plazas.operators import checked_lookup, null_safe_join
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
@@ -16,6 +17,14 @@ from plazas.sources.tables import TableFolder
 UPTAKE = ("tomados", "otro_nivel", "otro_colegio", "sin_matricula")
 
 
+def schools_and_levels(later: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Distinct schools and levels of each student; the level is NULL for a
+    grade that has none."""
+    return checked_lookup(later.where("sal_run IS NOT NULL").select("sal_run", "rbd", "cod_ens", "cod_gra"),
+                          roster_plan.level_lookup(codigos), ["cod_ens", "cod_gra"], "codigos_nivel", how="left",
+                          max_bytes=rules.broadcast_max_bytes).select("sal_run", "rbd", "cod_nivel").distinct()
+
+
 def place_uptake(roster: DataFrame, later: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Guaranteed places per school and level, each in one class of ``UPTAKE``.
 
@@ -23,9 +32,7 @@ def place_uptake(roster: DataFrame, later: DataFrame, codigos: DataFrame, rules:
     schools and levels of each student before they meet the roster, so repeated
     records cost nothing. A grade without a level counts for the school alone. A
     place without a student id cannot be followed up and is left out."""
-    seen = checked_lookup(later.where("sal_run IS NOT NULL").select("sal_run", "rbd", "cod_ens", "cod_gra"),
-                          roster_plan.level_lookup(codigos), ["cod_ens", "cod_gra"], "codigos_nivel", how="left",
-                          max_bytes=rules.broadcast_max_bytes).select("sal_run", "rbd", "cod_nivel").distinct()
+    seen = schools_and_levels(later, codigos, rules)
     places = roster.where("sal_run IS NOT NULL")
     same_school = F.col("rbd") == F.col(rules.school_column)
     found = (F.when(same_school & (F.col("cod_nivel") == F.col(rules.level_column)), 0)
@@ -68,3 +75,36 @@ def gender_intake_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     roster = roster_plan.build_roster(**roster_plan.roster_inputs(t, extra=("gen_alu",)), extra=("gen_alu",))
     return places_without_course(roster, t["oferta_test"], t["admi_curso"])
+
+
+PROGRESS = ("promovidos", "repitentes", "otro_nivel", "ausentes")
+
+
+def level_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level, how many eligible students moved up, repeated or left by the
+    next year: the share that moved up tells how well the promotion rule holds."""
+    t = TableFolder(spark, folder)
+    students = roster_plan.eligible(t["matricula"], t["codigos_nivel"]).where("sal_run IS NOT NULL").select(
+        "sal_run", "cod_nivel").distinct()
+    later = schools_and_levels(t["matricula_2019"], t["codigos_nivel"]).select(
+        "sal_run", F.col("cod_nivel").alias("_later"), F.lit(True).alias("_found")).distinct()
+    found = (F.when(F.col("_later") == F.col("cod_nivel") + RULES.promotion, 0)
+             .when(F.col("_later") == F.col("cod_nivel"), 1).when(F.col("_found"), 2).otherwise(3))
+    best = students.join(later, "sal_run", "left").groupBy("sal_run", "cod_nivel").agg(F.min(found).alias("_class"))
+    return best.groupBy("cod_nivel").agg(
+        F.count(F.lit(1)).alias("estudiantes"),
+        *[F.count_if(F.col("_class") == i).alias(name) for i, name in enumerate(PROGRESS)]).withColumn(
+        "tasa_promocion", F.col("promovidos") / F.col("estudiantes"))
+
+
+def school_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Students who moved from one school to another during the year, per pair
+    of schools, by the dates of their enrolment records."""
+    entries = TableFolder(spark, folder)["matricula"].select(
+        "sal_run", parse_date("fecha_incorporacion").alias("_date"), F.col("rbd").alias("rbd_destino")).where(
+        "sal_run IS NOT NULL AND _date IS NOT NULL").distinct()
+    before = F.lag("rbd_destino").over(Window.partitionBy("sal_run").orderBy("_date", "rbd_destino"))
+    return entries.withColumn("rbd_origen", before).where("rbd_origen <> rbd_destino").groupBy(
+        "rbd_origen", "rbd_destino").agg(
+        F.count(F.lit(1)).alias("traslados"), F.count_distinct("sal_run").alias("estudiantes"),
+        F.min("_date").alias("primera"), F.max("_date").alias("ultima"))

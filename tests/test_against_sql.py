@@ -7,12 +7,12 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from plazas.plans import audits, estimates, files, followup, mergers, offer, reports, roster
+from plazas.plans import audits, estimates, files, followup, mergers, offer, planning, reports, roster
 
 SQL_FOLDER = Path(offer.__file__).parent / "sql"
 TABLES = ("matricula", "log_cupo", "ficha_cupo", "anexo_sede", "admi_curso", "codigos_nivel",
           "coles", "fusiones", "oferta_test", "matricula_2019")
-MODULES = (offer, roster, reports, audits, mergers, estimates, files, followup)
+MODULES = (offer, roster, reports, audits, mergers, estimates, files, followup, planning)
 RENAMED = {"candidate_places": roster.candidate_places_query}
 
 

@@ -21,6 +21,17 @@ class OutputKeyError(ValueError):
     """An output table repeats its key."""
 
 
+# Rows of whole tables that a task holds at once when they are dealt out by key.
+ROWS_PER_TASK = 500_000
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """Partitions in which to deal out all rows of ``tables`` by key, so that
+    what a task holds stays the same however large they are. Left to itself,
+    Spark sizes partitions by compressed bytes, of which ids need few."""
+    return 1 + sum(t.count() for t in tables) // ROWS_PER_TASK
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str], count_name: str = "n") -> DataFrame:
     """One row per key value (NULL equal to NULL) held by two or more rows,
     with the number of rows. Empty when the key is unique. One partial

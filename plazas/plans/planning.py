@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plazas.operators import checked_lookup, first_per_key
+from plazas.operators.checks import partitions_for
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
 from plazas.session import materialise
@@ -56,15 +57,28 @@ def merger_list_review(spark: SparkSession, folder: str) -> DataFrame:
     later: mergers confirmed, not seen, and seen (more than half of the students
     at one other school) but not listed."""
     t = TableFolder(spark, folder)
-    later = t["matricula_2019"].where("sal_run IS NOT NULL").select("sal_run", F.col("rbd").alias("rbd_destino")).distinct()
-    students = roster_plan.active_regular(t["matricula"]).where("sal_run IS NOT NULL").select("sal_run", "rbd").distinct()
-    moves = students.join(later, "sal_run").groupBy("rbd", "rbd_destino").agg(F.count(F.lit(1)).alias("trasladados"))
-    schools = students.join(later, "sal_run", "left_semi").groupBy("rbd").agg(F.count(F.lit(1)).alias("estudiantes"))
-    stayed = moves.where("rbd = rbd_destino").select("rbd", F.col("trasladados").alias("quedan"))
-    listed = t["fusiones"].where("rbd <> rbd_principal").select(
+    return school_moves(roster_plan.active_regular(t["matricula"]), t["matricula_2019"], t["fusiones"],
+                        partitions_for(t["matricula"], t["matricula_2019"]))
+
+
+def school_moves(active: DataFrame, following: DataFrame, fusiones: DataFrame, partitions: int = 1) -> DataFrame:
+    """The review of ``merger_list_review`` from active regular records, those
+    of the ``following`` year and the merger list.
+
+    Both years meet once, dealt by student over ``partitions``. Neither is ever broadcast: their
+    ids take few bytes in a file, but many in memory."""
+    # Besides a row per school, each student has one without a school, which counts the students.
+    later = following.where("sal_run IS NOT NULL").select("sal_run", "rbd").repartition(partitions, "sal_run").select(
+        "sal_run", F.explode(F.array("rbd", F.lit(None))).alias("rbd_destino")).distinct()
+    students = active.where("sal_run IS NOT NULL").select("sal_run", "rbd").repartition(partitions, "sal_run").distinct()
+    moves = students.join(later.hint("merge"), "sal_run").groupBy("rbd", "rbd_destino").agg(
+        F.count(F.lit(1)).alias("trasladados"))
+    listed = fusiones.where("rbd <> rbd_principal").select(
         "rbd", F.col("rbd_principal").alias("rbd_destino"), F.lit(True).alias("_listed")).distinct()
-    pairs = moves.where("rbd <> rbd_destino").join(listed, ["rbd", "rbd_destino"], "full").join(
-        schools, "rbd", "left").join(stayed, "rbd", "left").fillna(0, ["estudiantes", "trasladados", "quedan"])
+    of_school = lambda which: F.coalesce(F.max(F.when(which, F.col("trasladados"))).over(Window.partitionBy("rbd")), F.lit(0))
+    pairs = moves.join(listed, ["rbd", "rbd_destino"], "full").withColumns({
+        "estudiantes": of_school(F.col("rbd_destino").isNull()),
+        "quedan": of_school(F.col("rbd_destino") == F.col("rbd"))}).where("rbd <> rbd_destino").fillna(0, ["trasladados"])
     seen = F.col("trasladados") * 2 > F.col("estudiantes")
     state = (F.when(F.col("_listed") & seen, "confirmada").when(F.col("_listed"), "no_observada")
              .when(seen, "no_listada"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plazas.functions import parse_date
 from plazas.operators import checked_lookup, null_safe_join
+from plazas.operators.checks import partitions_for
 from plazas.plans import roster as roster_plan
 from plazas.rules import RULES, Rules
 from plazas.sources.tables import TableFolder
@@ -17,12 +18,12 @@ from plazas.sources.tables import TableFolder
 UPTAKE = ("tomados", "otro_nivel", "otro_colegio", "sin_matricula")
 
 
-def schools_and_levels(later: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Distinct schools and levels of each student; the level is NULL for a
+def with_later_level(later: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """School and level of each record with a student; the level is NULL for a
     grade that has none."""
     return checked_lookup(later.where("sal_run IS NOT NULL").select("sal_run", "rbd", "cod_ens", "cod_gra"),
                           roster_plan.level_lookup(codigos), ["cod_ens", "cod_gra"], "codigos_nivel", how="left",
-                          max_bytes=rules.broadcast_max_bytes).select("sal_run", "rbd", "cod_nivel").distinct()
+                          max_bytes=rules.broadcast_max_bytes).select("sal_run", "rbd", "cod_nivel")
 
 
 def place_uptake(roster: DataFrame, later: DataFrame, codigos: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -32,7 +33,7 @@ def place_uptake(roster: DataFrame, later: DataFrame, codigos: DataFrame, rules:
     schools and levels of each student before they meet the roster, so repeated
     records cost nothing. A grade without a level counts for the school alone. A
     place without a student id cannot be followed up and is left out."""
-    seen = schools_and_levels(later, codigos, rules)
+    seen = with_later_level(later, codigos, rules).distinct()
     places = roster.where("sal_run IS NOT NULL")
     same_school = F.col("rbd") == F.col(rules.school_column)
     found = (F.when(same_school & (F.col("cod_nivel") == F.col(rules.level_column)), 0)
@@ -82,15 +83,18 @@ PROGRESS = ("promovidos", "repitentes", "otro_nivel", "ausentes")
 
 def level_progression(spark: SparkSession, folder: str) -> DataFrame:
     """Per level, how many eligible students moved up, repeated or left by the
-    next year: the share that moved up tells how well the promotion rule holds."""
+    next year: the share that moved up tells how well the promotion rule holds.
+    Both years are dealt by student once, which serves every step up to the
+    counts; neither is broadcast."""
     t = TableFolder(spark, folder)
+    partitions = partitions_for(t["matricula"], t["matricula_2019"])
     students = roster_plan.eligible(t["matricula"], t["codigos_nivel"]).where("sal_run IS NOT NULL").select(
-        "sal_run", "cod_nivel").distinct()
-    later = schools_and_levels(t["matricula_2019"], t["codigos_nivel"]).select(
-        "sal_run", F.col("cod_nivel").alias("_later"), F.lit(True).alias("_found")).distinct()
+        "sal_run", "cod_nivel").repartition(partitions, "sal_run").distinct()
+    later = with_later_level(t["matricula_2019"], t["codigos_nivel"]).select(
+        "sal_run", F.col("cod_nivel").alias("_later"), F.lit(True).alias("_found")).repartition(partitions, "sal_run")
     found = (F.when(F.col("_later") == F.col("cod_nivel") + RULES.promotion, 0)
              .when(F.col("_later") == F.col("cod_nivel"), 1).when(F.col("_found"), 2).otherwise(3))
-    best = students.join(later, "sal_run", "left").groupBy("sal_run", "cod_nivel").agg(F.min(found).alias("_class"))
+    best = students.join(later.hint("merge"), "sal_run", "left").groupBy("sal_run", "cod_nivel").agg(F.min(found).alias("_class"))
     return best.groupBy("cod_nivel").agg(
         F.count(F.lit(1)).alias("estudiantes"),
         *[F.count_if(F.col("_class") == i).alias(name) for i, name in enumerate(PROGRESS)]).withColumn(

@@ -7,7 +7,7 @@ import pytest
 
 from plazas.operators import LookupKeyError
 from plazas.operators.near_matches import nearly_equal
-from plazas.plans.followup import place_uptake, places_without_course
+from plazas.plans.followup import level_progression, place_uptake, places_without_course
 
 
 def test_near_matches_equal_comparing_every_pair(spark):
@@ -66,3 +66,8 @@ def test_places_whose_courses_admit_nobody_of_that_gender(spark):
         spark.createDataFrame([(*k, c) for k, own in offer.items() for c in own], "rbd long, cod_nivel long, cod_curso long"),
         spark.createDataFrame(catalogue, "cod_curso long, cod_genero long"))
     assert {tuple(r) for r in found.collect()} == expected and len(expected) == 4
+
+
+def test_level_progression_broadcasts_no_students(spark, sf001):
+    plan = level_progression(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [sal_run" in plan and "BroadcastHashJoin [sal_run" not in plan

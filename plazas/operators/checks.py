@@ -98,8 +98,13 @@ def require_unique_output(df: DataFrame, keys: Sequence[str], name: str) -> None
 
 def count_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row, ``duplicates``: rows beyond the first for each key (all
-    columns when ``keys`` is None), NULL equal to NULL."""
+    columns when ``keys`` is None), NULL equal to NULL.
+
+    Whole rows are dealt out before they are counted: most differ, so counting
+    them where they are read would hold a large part of a file in memory."""
     cols = list(keys) if keys else df.columns
+    if not keys:
+        df = df.repartition(partitions_for(df), *cols)
     return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicates")))
 

@@ -260,9 +260,10 @@ def test_chat_parts_are_bounded_whatever_the_turn_numbers(spark):
     got = participant_views(spark.createDataFrame(
         turns, "conv_id long, turn long, role string, text string").repartition(5), 16).collect()
     assert max(r.n_turns for r in got) == 16
-    # Each part is shown to those who speak in it, so together the views hold all parts.
+    # Both speakers see every part.
     parts = {r.part: r.text for r in got if r.conv_id is None}
     assert sorted(parts) == list(range(63))
+    assert sorted(r.part for r in got if r.conv_id is None) == sorted([*range(63)] * 2)
     assert re.findall(r"text \d+", "".join(parts[i] for i in range(63))) == [
         t[3] for t in sorted(turns[:1000], key=lambda t: (t[1] is None, t[2], t[3]))]
     for view in ("ana", "bo"):
@@ -278,7 +279,7 @@ def test_chat_parts_open_with_the_system_turn_and_lose_none(spark):
              *[(1, None, "cy", "yes")] * 3, (1, 8, "bo", "t8")]
     got = {(r.view, r.part): r.text for r in participant_views(spark.createDataFrame(
         turns, "conv_id long, turn long, role string, text string"), 4).collect()}
-    assert set(got) == {("ana", 0), ("ana", 1), ("bo", 1), ("bo", 2), ("cy", 2)}
+    assert set(got) == {(view, part) for view in ("ana", "bo", "cy") for part in range(3)}
     assert all(text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") for text in got.values())
     assert all(text.count("be kind") == 1 for text in got.values())
     assert got["cy", 2].count("assistant\nyes") == 3 and got["bo", 2].count("t8") == 1

@@ -31,8 +31,6 @@ from plazas.session import materialise
 from plazas.sources.tables import TableFolder
 
 ENCODED = "block long, bucket int, payload binary, docs binary, ids binary, sizes binary"
-# One in so many windows of the training texts trains the attention model; all of them are counted.
-TRAINED_SHARE = 16
 # What a block asks of a bucket: the hash of a word and its count in the block.
 ASKED = np.dtype([("word", "<u8"), ("count", "<u4")])
 
@@ -94,7 +92,8 @@ def _block(row: dict) -> tuple[np.ndarray, ...]:
 
 
 def train_model(blocks: DataFrame, start: Training) -> Attention:
-    """Train a copy of ``start`` in every task, and join the copies."""
+    """Train a copy of ``start`` in every task on all training texts of its
+    blocks, and join the copies."""
     end = len(start.seen) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +106,7 @@ def train_model(blocks: DataFrame, start: Training) -> Attention:
                 if len(ids):
                     own.seen += np.bincount(ids, minlength=end + 1)
                     at, counted, _ = windows(lengths)
-                    chosen = random.permutation(len(at))[:-(-len(at) // TRAINED_SHARE)]
+                    chosen = random.permutation(len(at))
                     own.learn(ids, at[chosen], counted[chosen])
         release_memory()
         rows, seen, weight, values = own.parameters()

@@ -79,6 +79,23 @@ def test_parts_join_to_their_mean():
     assert model.writes.shape == (IDS, WIDTH) and np.allclose(model.writes.sum(axis=0), 1, atol=1e-4)
 
 
+def test_every_training_token_trains_the_model(spark, monkeypatch):
+    """The texts are made up for the test."""
+    texts = [(i, " ".join(f"w{(i * j) % 97}" for j in range(1, 200))) for i in range(12)]
+    words = spark.createDataFrame(texts, "doc_id long, text string")
+    totals = []
+    joined = attention.Training.joined
+
+    def watched(self, rows, seen, weight, values):
+        # Each predicted id adds one to the expected counts; all ids but the first of each text are predicted.
+        totals.append((values[rows >= 0, WIDTH:].sum(), seen.sum() - len(texts)))
+        return joined(self, rows, seen, weight, values)
+
+    monkeypatch.setattr(attention.Training, "joined", watched)
+    assert score_texts(words, F.lit(True)).count() == len(texts)
+    assert totals[0][0] == pytest.approx(totals[0][1], rel=1e-3)
+
+
 def test_no_training_texts_and_no_texts(spark):
     rows = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
     got = score_texts(rows, F.lit(False)).toPandas()

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.llm.tokens import WordTokens
-from plazas.llm.words import chunks
+from plazas.llm.words import chunks, release_memory
 from plazas.sources.tables import TableFolder
 
-CHUNK = 2 << 20
+CHUNK = 4 << 20
 PIECE = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
          "sequence_id long, offset long")
 
@@ -165,7 +165,7 @@ def pack_documents(documents: DataFrame, size: int = 4096, end_id: int = 2,
                 yield flush()
         if held:
             yield flush()
-        words.forget()
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, PIECE)

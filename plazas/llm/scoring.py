@@ -76,7 +76,7 @@ def begin_model(documents: DataFrame, tokenizer: str | None = None, sample: int
             ids, lengths = _sequences(words.codes, np.diff(words.starts), *_spelling(words, tokens), end)
             parts = np.split(ids.astype(np.int32), np.cumsum(lengths)[:-1])
             yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary())], ["ids"])
-        tokens.forget()
+        release_memory()
 
     chosen = labelled_sample(documents.select("doc_id", "text", F.lit(1).alias("any")), "doc_id", "any", sample)
     parts = [np.frombuffer(v, np.int32) for v in chosen.select("text").mapInArrow(
@@ -161,7 +161,7 @@ def score_texts(documents: DataFrame, training: Column, tokenizer: str | None =
                     docs.astype(np.int64).tobytes(), _short(ids), _short(sizes[order])))],
                 ["block", "bucket", "payload", "docs", "ids", "sizes"])
             block += 1
-        tokens.forget()
+        release_memory()
 
     def add(table: pa.Table) -> pa.Table:
         asked = [np.frombuffer(v, ASKED) for v in table["payload"].to_pylist()]

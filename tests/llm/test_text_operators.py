@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,16 @@ def test_word_tokens_equal_whole_text_tokens():
         assert ids[starts[i]:starts[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_are_tokenised_without_the_punctuation_around_them():
+    tokens = WordTokens(tokenizer_file(None))
+    whole, encoded_whole = tokens.tokenizer, []
+    text = 'One (two), "Été" one. one; don\'t x<y ÷a'
+    tokens.tokenizer = SimpleNamespace(
+        encode_batch_fast=lambda part, **k: encoded_whole.extend(part) or whole.encode_batch_fast(part, **k))
+    assert tokens.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert {w for w in encoded_whole if re.search(r"\w", w)} == {"don't", "x<y", "÷a"}
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return set(zip(*(words[k:] for k in range(5)))) if len(words) >= 5 else {tuple(words)} - {()}

@@ -129,8 +129,8 @@ def inspect_file(spark: SparkSession, path: str, rules: Rules = RULES, single_co
     # One header line per file, counted per file first.
     n, is_open, unclear, ragged = seen.groupBy("file").agg(
         (F.count("*") - 1).alias("n"), F.max("open").alias("open"), F.max("unclear").alias("unclear"),
-        F.min(F.when(F.col("ragged") & ~F.col("unclear"), F.col("line"))).alias("ragged")).agg(
-        F.sum("n"), F.max("open"), F.max("unclear"), F.min("ragged")).first()
+        F.max(F.col("ragged") & ~F.col("unclear")).alias("ragged")).agg(
+        F.sum("n"), F.max("open"), F.max("unclear"), F.max("ragged")).first()
     if is_open or unclear:
         whole = _reader(spark, sep, rules.input_encoding, True, is_open).option("mode", "FAILFAST").option(
             "columnPruning", False).csv(path)
@@ -138,8 +138,10 @@ def inspect_file(spark: SparkSession, path: str, rules: Rules = RULES, single_co
             n = whole.count()
         except Exception as e:
             raise DelimitedFileError(f"{path} has a row that does not fit its header: {e}") from e
-    elif ragged is not None:
-        raise DelimitedFileError(f"{path} has a row without exactly {len(header)} fields: {ragged[:200]}")
+    elif ragged:
+        # Looked up only now: carrying lines along would have them all sorted.
+        shown = seen.where("ragged").agg(F.min("line")).first()[0]
+        raise DelimitedFileError(f"{path} has a row without exactly {len(header)} fields: {shown[:200]}")
     return Layout(path, sep, tuple(header), bool(is_open), n)
 
 
@@ -160,11 +162,15 @@ def null_tokens(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
-def strict_integer(c: Column, column: str, source: str) -> Column:
-    """Integer text to bigint; NULL stays NULL and any other text raises."""
-    return (F.when(c.isNull(), F.lit(None).cast("long"))
-            .when(c.rlike(INTEGER_PATTERN), F.regexp_extract(c, r"^([+-]?\d+)", 1).cast("long"))
-            .otherwise(F.raise_error(F.concat(
+def strict_integer(c: Column, column: str, source: str, missing: Iterable[str] = ()) -> Column:
+    """Integer text to bigint; NULL and the ``missing`` tokens become NULL and any
+    other text raises. Only text that is no integer is compared with the tokens,
+    unless one of them looks like an integer itself."""
+    missing = list(missing)
+    if any(re.match(INTEGER_PATTERN, token) for token in missing):
+        c = null_tokens(c, missing)
+    return (F.when(c.rlike(INTEGER_PATTERN), F.substring_index(c, ".", 1).cast("long"))
+            .when(null_tokens(c, missing).isNotNull(), F.raise_error(F.concat(
                 F.lit(f"non-integer text in column {column} of {source}: "), c)).cast("long")))
 
 
@@ -206,14 +212,14 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
         df = with_file_rank(spark, df, input_files(raw)).withColumn(ORDINAL, F.struct(
             F.col("_file_rank").alias("file"), F.col("_split").alias("split"),
             F.col("_line").alias("line"))).drop("_file_rank", "_split", "_line")
-    ints = set(integers)
+    ints, tokens = set(integers), list(missing_tokens or ())
     out = []
     for c in wanted:
         col = F.col(f"`{c}`")
-        if missing_tokens is not None:
-            col = null_tokens(col, missing_tokens)
         if c in ints:
-            col = strict_integer(col, c, path)
+            col = strict_integer(col, c, path, tokens)
+        elif tokens:
+            col = null_tokens(col, tokens)
         out.append(col.alias(c))
     if ordered:
         out.append(F.col(ORDINAL))

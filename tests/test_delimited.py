@@ -229,3 +229,14 @@ def test_file_ordinal_is_compact(spark, folder):
     path = write(folder, "o.csv", "a|b\n1|x\n2|y\n")
     df = read_delimited(spark, path, ordered=True)
     assert dict(df.dtypes)[ORDINAL] == "struct<file:bigint,split:bigint,line:bigint>"
+
+
+def test_integers_are_matched_once_and_before_the_missing_tokens(spark, folder):
+    path = write(folder, "a.csv", "a|b\n12.0|x\n-1|x\nNA|x\n+7|x\n|x\n")
+    df = read_delimited(spark, path, columns=["a"], integers=["a"])
+    assert [r.a for r in df.collect()] == [12, -1, None, 7, None]
+    # Each repetition costs time on every field of a large file.
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("RLIKE"), plan.count("INSET"), plan.count("regexp")) == (1, 1, 0)
+    coded = read_delimited(spark, path, columns=["a"], integers=["a"], missing_tokens=["-1", "NA", ""])
+    assert [r.a for r in coded.collect()] == [12, None, None, 7, None]

@@ -69,6 +69,23 @@ def test_funnel_stream_counts_once(spark):
     assert got == [r["registros"] for r in reports.funnel(**frames).orderBy("stage").collect()]
 
 
+def test_funnel_state_grows_by_blocks_of_students(spark):
+    base = tempfile.mkdtemp(prefix="plazas-stream-")
+    frames = golden.roster_frames(spark)
+    # Every made-up student, among them one without an id, has the same records, and arrives twice.
+    records = as_table(spark, golden.MATRICULA, golden.MATRICULA_SCHEMA, "matricula")
+    students = spark.range(-64, 576).union(spark.sql("SELECT CAST(NULL AS bigint)")).toDF("student")
+    mat = students.crossJoin(records).withColumn("sal_run", F.col("student")).drop("student")
+    for _ in range(2):
+        land(mat, f"{base}/in")
+    query = start_funnel_stream(spark, f"{base}/in", schemas.MATRICULA, frames["codigos"], frames["fusiones"],
+                                frames["offer"], f"{base}/funnel", f"{base}/ck", files_per_batch=1)
+    query.awaitTermination()
+    got = [r["registros"] for r in spark.read.parquet(f"{base}/funnel").orderBy("stage").collect()]
+    assert got == [2 * 641 * n for n in (len(golden.MATRICULA), *golden.EXPECTED_FUNNEL[1:3])] + [641]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 11
+
+
 def test_version_stream_keeps_late_rows(spark):
     base = tempfile.mkdtemp(prefix="plazas-stream-")
     log = golden.LOG + [(100, 2, "2019-02-10 08:00:00", 1), (None, 9, "2018-06-01", 1),

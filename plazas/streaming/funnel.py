@@ -46,4 +46,4 @@ def start_funnel_stream(spark: SparkSession, records_folder: str, schema: Struct
     active = F.coalesce(roster_plan.is_active_regular(rules), F.lit(False))
     each = counts(roster_plan.with_parsed_dates(records, rules), 1, active, 0).unionByName(
         counts(roster_plan.candidate_places(records, codigos, fusiones, offer, rules), 0, 0, 1))
-    return keep_table(by_id_block(each), table_path, checkpoint, available_now, stage_rows)
+    return keep_table(by_id_block(each), records_folder, table_path, checkpoint, available_now, stage_rows)

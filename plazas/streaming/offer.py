@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from plazas.plans import offer as offer_plan
 from plazas.rules import RULES, Rules
 from plazas.sources.tables import ORDINAL
-from plazas.streaming.files import keep_table, start, stream_files
+from plazas.streaming.files import growing_state, keep_table, start, stream_files
 
 PUBLISHED_LINE = "rbd long, cod_nivel long, cod_curso long, id_log_cupo long, total_cupos long, _ord long"
 
@@ -41,7 +41,8 @@ def start_published_lines(spark: SparkSession, log_folder: str, log_schema: Stru
     lines = offer_plan.participating(lines, coles, rules, rows=sizes["coles"]).select(
         *offer_plan.OFFER_KEY, "id_log_cupo", F.col("cupos").cast("long").alias("total_cupos"), ORDINAL)
     found = lines.join(ids, "id_log_cupo").select(*spark.createDataFrame([], PUBLISHED_LINE).columns)
-    return start(found.writeStream.format("parquet").option("path", published), checkpoint, available_now)
+    with growing_state(spark, log_folder, lines_folder):
+        return start(found.writeStream.format("parquet").option("path", published), checkpoint, available_now)
 
 
 def start_offer_stream(spark: SparkSession, published: str, table_path: str, checkpoint: str,
@@ -50,4 +51,4 @@ def start_offer_stream(spark: SparkSession, published: str, table_path: str, che
     lines = spark.readStream.schema(PUBLISHED_LINE).parquet(published)
     best = lines.groupBy(*offer_plan.OFFER_KEY).agg(
         F.max_by("total_cupos", F.struct("id_log_cupo", ORDINAL)).alias("total_cupos"))
-    return keep_table(best, table_path, checkpoint, available_now)
+    return keep_table(best, published, table_path, checkpoint, available_now)

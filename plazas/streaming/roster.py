@@ -41,5 +41,5 @@ def start_roster_stream(spark: SparkSession, records_folder: str, schema: Struct
     arriving in ``records_folder``."""
     records = stream_files(spark, records_folder, schema, files_per_batch).select(
         *roster_plan.ROSTER_INPUT_COLUMNS, ORDINAL)
-    return keep_table(best_place_so_far(records, codigos, fusiones, offer, rules), table_path, checkpoint,
-                      available_now)
+    return keep_table(best_place_so_far(records, codigos, fusiones, offer, rules), records_folder, table_path,
+                      checkpoint, available_now)

@@ -18,4 +18,4 @@ def start_version_stream(spark: SparkSession, log_folder: str, schema: StructTyp
     """Keep the table at ``table_path``: one row per published declaration, as
     in the batch query."""
     log = stream_files(spark, log_folder, schema, files_per_batch)
-    return keep_table(latest_versions(log), table_path, checkpoint, available_now)
+    return keep_table(latest_versions(log), log_folder, table_path, checkpoint, available_now)

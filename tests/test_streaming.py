@@ -10,6 +10,7 @@ from plazas import schemas
 from plazas.plans import offer as offer_plan
 from plazas.plans import reports
 from plazas.plans import roster as roster_plan
+from plazas.streaming import files
 from plazas.streaming.funnel import start_funnel_stream
 from plazas.streaming.offer import start_offer_stream, start_published_lines
 from plazas.streaming.roster import start_roster_stream
@@ -86,6 +87,29 @@ def test_funnel_state_grows_by_blocks_of_students(spark):
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 11
 
 
+def test_state_lies_on_disk_in_partitions_for_the_rows_that_arrived(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="plazas-stream-")
+    frames = golden.roster_frames(spark)
+    land(as_table(spark, golden.MATRICULA, golden.MATRICULA_SCHEMA, "matricula"), f"{base}/in")
+    settings = dict(spark.conf.getAll)
+    monkeypatch.setattr(files, "ROWS_PER_PARTITION", 1)
+
+    def run():
+        query = start_roster_stream(spark, f"{base}/in", schemas.MATRICULA, frames["codigos"], frames["fusiones"],
+                                    frames["offer"], f"{base}/roster", f"{base}/ck")
+        query.awaitTermination()
+        assert rows(spark.read.parquet(f"{base}/roster")) == expected(golden.EXPECTED_ROSTER)
+        return next(p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"])
+
+    state = run()
+    assert state["numShufflePartitions"] == len(golden.MATRICULA) > int(settings["spark.sql.shuffle.partitions"])
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert dict(spark.conf.getAll) == settings
+    # More rows later do not change the number of partitions.
+    land(as_table(spark, golden.MATRICULA, golden.MATRICULA_SCHEMA, "matricula", 1000), f"{base}/in")
+    assert run()["numShufflePartitions"] == len(golden.MATRICULA)
+
+
 def test_version_stream_keeps_late_rows(spark):
     base = tempfile.mkdtemp(prefix="plazas-stream-")
     log = golden.LOG + [(100, 2, "2019-02-10 08:00:00", 1), (None, 9, "2018-06-01", 1),
